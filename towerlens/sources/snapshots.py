@@ -28,7 +28,7 @@ def dated_snapshot(
     chosen = candidates.agg(
         F.coalesce(F.max(F.when(F.col(column) == F.lit(run_date), F.col(column))), F.lit(fallback)).alias(column)
     )
-    return candidates.join(F.broadcast(chosen), column, "left_semi")
+    return candidates.join(F.broadcast(chosen), column, "left_semi").select(*df.columns)
 
 
 def download_version(name: Column, pattern: str = FINANCIAL_FILE_PATTERN) -> Column:
@@ -45,4 +45,4 @@ def latest_snapshot(df: DataFrame, column: str = "source_file", pattern: str = F
     """
     versioned = df.withColumn("_version", download_version(F.col(column), pattern))
     newest = versioned.agg(F.max("_version").alias("_version"))
-    return versioned.join(F.broadcast(newest), "_version", "left_semi").drop("_version")
+    return versioned.join(F.broadcast(newest), "_version", "left_semi").select(*df.columns)
