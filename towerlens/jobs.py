@@ -459,3 +459,73 @@ def ingest_hrr_towers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         output_path(spark, tables_dir, "conformed/hrr_towers"),
         output_path(spark, tables_dir, "quarantine/hrr_towers"),
     )
+
+
+# Deal feed: batch upsert and streams -------------------------------------------------
+
+_STREAM_LAYOUT = "v1"  # bump when a stream's output layout changes, so old state is not resumed
+
+
+def _stream_paths(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
+    base = output_path(spark, tables_dir, f"streams/{_STREAM_LAYOUT}/{name}")
+    return f"{base}/table", f"{base}/_checkpoint"
+
+
+def merge_deal_updates_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
+    """Upsert the feed's versions up to the run date into a current-deals table."""
+    from towerlens.sources import deal_log
+
+    feed = deal_ops.versions_until(read_table(spark, tables_dir, DEALS).drop(ORDER_COL), export_date)
+    table = output_path(spark, tables_dir, f"current_deals/{export_date.isoformat()}")
+    batch_id = int(export_date.strftime("%Y%m%d"))
+    return deal_log.merge_deal_updates(spark, feed, table, batch_id)
+
+
+def deal_feed_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from towerlens.sources import deal_log
+    from towerlens.streaming import deals as streams
+
+    ensure_checkpoint_dir(spark)
+    table, checkpoint = _stream_paths(spark, tables_dir, "current_deals")
+    stream = streams.read_deal_stream(spark, f"{tables_dir.rstrip('/')}/{DEALS}.parquet")
+    streams.deal_feed_stream(spark, stream, table, checkpoint)
+    return deal_log.read_current(spark, table, schema=stream.schema)
+
+
+def open_deal_summary_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from towerlens.streaming import deals as streams
+
+    ensure_checkpoint_dir(spark)
+    base, checkpoint = _stream_paths(spark, tables_dir, "open_deal_summary")
+    stream = streams.read_deal_stream(spark, f"{tables_dir.rstrip('/')}/{DEALS}.parquet")
+    streams.open_deal_summary_stream(spark, stream, f"{base}/deals", f"{base}/summary", checkpoint)
+    return streams.read_summary(spark, f"{base}/summary")
+
+
+def deal_activity_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from towerlens.streaming import deals as streams
+
+    ensure_checkpoint_dir(spark)
+    base, checkpoint = _stream_paths(spark, tables_dir, "deal_activity")
+    stream = streams.read_deal_stream(spark, f"{tables_dir.rstrip('/')}/{DEALS}.parquet")
+    streams.deal_activity_stream(spark, stream, base, checkpoint)
+    return streams.read_activity(spark, base)
+
+
+def deal_dedup_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from towerlens.streaming import deals as streams
+
+    ensure_checkpoint_dir(spark)
+    table, checkpoint = _stream_paths(spark, tables_dir, "deal_versions")
+    stream = streams.read_deal_stream(spark, f"{tables_dir.rstrip('/')}/{DEALS}.parquet")
+    streams.deal_dedup_stream(spark, stream, table, checkpoint)
+    return spark.read.parquet(table).select(*deal_ops.DEAL_COLUMNS)
+
+
+def approx_distinct_deal_sites_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The exact counterpart of :func:`approx_distinct_deal_sites_job`, for accuracy checks."""
+    deals = read_table(spark, tables_dir, DEALS)
+    month = F.trunc(F.to_date("created_at"), "month").alias("month")
+    return deals.groupBy(month, "reporting_relationship").agg(
+        F.count_distinct("deal_id").alias("deals"), F.count_distinct("site_number").alias("sites")
+    )
