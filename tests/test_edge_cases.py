@@ -10,6 +10,8 @@ import math
 
 import pytest
 
+from tests.duck import rows_of
+
 from tests.tables import E, P, deal, decom, demand, financial, lease, site, tower, ts, write_exports
 from towerlens import jobs
 from towerlens.config import EARTH_RADIUS_MILES
@@ -275,7 +277,7 @@ def test_first_row_per_site_prefers_unknown_status_and_is_idempotent(spark):
     from towerlens.plans.report import first_row_per_site
 
     once = first_row_per_site(jobs.add_vacancy_time_job(spark, folder))
-    assert sorted(map(tuple, first_row_per_site(once).collect())) == sorted(map(tuple, once.collect()))
+    assert rows_of(first_row_per_site(once).collect()) == rows_of(once.collect())
 
 
 def test_dated_snapshot_falls_back_to_default_export(spark):
