@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -318,13 +319,15 @@ def _report_full(spark, tables_dir, export_date) -> DataFrame:
 
 def _publish_report(spark: SparkSession, tables_dir: str, export_date: dt.date) -> tuple[str, str]:
     """Build the report once, then write the search requests and the dated report partition."""
-    full = _report_full(spark, tables_dir, export_date).checkpoint(eager=True)
+    # Both writes read the same rows; keep them once. Lost blocks recompute from lineage.
+    full = _report_full(spark, tables_dir, export_date).persist(StorageLevel.MEMORY_AND_DISK)
     requests_dir = sinks.write_search_requests(
         report.search_requests_of(full), output_path(spark, tables_dir, "search_requests"), export_date
     )
     table = output_path(spark, tables_dir, "vacancy_report")
     view = report.report_view(full)
     sinks.write_report(view, table, export_date)
+    full.unpersist()
     return table, requests_dir
 
 
@@ -341,8 +344,16 @@ def write_report_job(spark: SparkSession, tables_dir: str, export_date: dt.date
 
 
 def search_requests_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
-    _, requests_dir = _publish_report(spark, tables_dir, export_date)
-    return sinks.read_search_requests(spark, requests_dir)
+    """Search requests of the report's sites, written as CSV for the export date and read back.
+
+    The report's rows depend on sites and leases only (enrichment never adds or drops
+    rows), so the requests are built without the enrichment joins.
+    """
+    rows = report.report_rows(_vacancies(spark, tables_dir, export_date))
+    folder = sinks.write_search_requests(
+        report.search_requests_of(rows), output_path(spark, tables_dir, "search_requests"), export_date
+    )
+    return sinks.read_search_requests(spark, folder)
 
 
 def _report_rows(spark, tables_dir, export_date) -> DataFrame:
