@@ -61,7 +61,11 @@ def test_radius_join_equals_brute_force(spark, seed, radius):
         assert got[k] == pytest.approx(want[k], abs=1e-9)
 
 
-def test_radius_join_splits_crowded_cells(spark):
+@pytest.mark.parametrize("broadcast_limit", [1_000_000, 0])
+def test_radius_join_splits_crowded_cells(spark, monkeypatch, broadcast_limit):
+    from towerlens.operators import proximity
+
+    monkeypatch.setattr(proximity, "MAX_BROADCAST_HOT_CELLS", broadcast_limit)
     rng = random.Random(7)
     towers = [(i, "ATT HRR", f"T{i}", 40.0 + rng.uniform(0, 0.001), -90.0 + rng.uniform(0, 0.001)) for i in range(300)]
     sites = [("A", 40.0005, -89.9995), ("B", 41.0, -90.0)]

@@ -11,6 +11,9 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import itertools
+import os
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -63,17 +66,34 @@ def load_exports(spark: SparkSession, tables_dir: str) -> report.Exports:
     )
 
 
-def output_path(spark: SparkSession, tables_dir: str, name: str) -> str:
-    """A stable table location for ``name`` under the shared checkpoint folder.
+def output_path(spark: SparkSession, tables_dir: str, name: str, fresh: bool = False) -> str:
+    """A table location for ``name`` under the shared checkpoint folder.
 
     The folder is specific to the input folder, so runs over different inputs never
-    share a table, and a rerun over the same input replaces its own output.
+    share a table. Stable locations serve tables that a rerun updates in place (the dated
+    report, the current deals, stream outputs with their checkpoints); ``fresh`` adds a
+    per-run folder for outputs that are written once, so nothing earlier is replaced.
     """
     root = ensure_checkpoint_dir(spark).rstrip("/")
     tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    if fresh:
+        return f"{root}/towerlens/{tag}/runs/{_RUN_ID}/{name}"
     return f"{root}/towerlens/{tag}/{name}"
 
 
+def _next_run_folder() -> str:
+    return f"{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S')}-{os.getpid()}-{uuid.uuid4().hex[:8]}"
+
+
+_RUN_ID = _next_run_folder()
+_WRITES = itertools.count()
+
+
+def _fresh(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """A folder no earlier write of this process used."""
+    return output_path(spark, tables_dir, f"{name}/{next(_WRITES)}", fresh=True)
+
+
 def _sites(spark, tables_dir, export_date=DEFAULT_EXPORT_DATE) -> DataFrame:
     return for_export(read_table(spark, tables_dir, SITES), export_date)
 
@@ -137,7 +157,7 @@ def vacant_sites_job(spark: SparkSession, tables_dir: str, export_date: dt.date
 
 def _vacancies(spark, tables_dir, export_date=DEFAULT_EXPORT_DATE, lease_pick="latest") -> DataFrame:
     sites, leases = _sites(spark, tables_dir, export_date), _leases(spark, tables_dir, export_date)
-    return vacancy.vacancy_list(sites, leases, export_date, lease_pick=lease_pick)
+    return vacancy.vacancy_list(sites, leases, export_date, lease_pick=lease_pick, keys=("site_no",))
 
 
 def add_vacancy_time_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE, lease_pick: str = "latest") -> DataFrame:
@@ -213,6 +233,28 @@ def vacancy_changes_job(
     return changes.vacancy_changes(previous, current)
 
 
+def vacancy_time_first_listed_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
+    """Vacancy time with each leased site dated by its first-listed lease termination.
+
+    Dates a previously leased site by the termination of its first lease row in the
+    export's storage order instead of the latest one, for reconciling with reports that
+    were made under that rule.
+    """
+    return without_order(_vacancies(spark, tables_dir, export_date, lease_pick="first"))
+
+
+def vacancy_time_per_lease_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
+    """Vacancy time with one row per lease of a previously leased site, each dated by that lease."""
+    return without_order(_vacancies(spark, tables_dir, export_date, lease_pick="all"))
+
+
+def vacancy_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per export date and status: vacant sites and how long they have been vacant."""
+    sites = read_table(spark, tables_dir, SITES)
+    leases = read_table(spark, tables_dir, LEASES)
+    return history.vacancy_trend(history.vacancy_history(sites, leases))
+
+
 def vacancy_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     sites = read_table(spark, tables_dir, SITES)
     leases = read_table(spark, tables_dir, LEASES)
@@ -322,7 +364,7 @@ def _publish_report(spark: SparkSession, tables_dir: str, export_date: dt.date)
     # Both writes read the same rows; keep them once. Lost blocks recompute from lineage.
     full = _report_full(spark, tables_dir, export_date).persist(StorageLevel.MEMORY_AND_DISK)
     requests_dir = sinks.write_search_requests(
-        report.search_requests_of(full), output_path(spark, tables_dir, "search_requests"), export_date
+        report.search_requests_of(full), _fresh(spark, tables_dir, "search_requests"), export_date
     )
     table = output_path(spark, tables_dir, "vacancy_report")
     view = report.report_view(full)
@@ -351,7 +393,7 @@ def search_requests_job(spark: SparkSession, tables_dir: str, export_date: dt.da
     """
     rows = report.report_rows(_vacancies(spark, tables_dir, export_date))
     folder = sinks.write_search_requests(
-        report.search_requests_of(rows), output_path(spark, tables_dir, "search_requests"), export_date
+        report.search_requests_of(rows), _fresh(spark, tables_dir, "search_requests"), export_date
     )
     return sinks.read_search_requests(spark, folder)
 
@@ -439,36 +481,36 @@ def dated_snapshot_job(spark: SparkSession, tables_dir: str, run_date: dt.date =
 
 
 def ingest_sites_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.ingest_sites(spark, tables_dir, output_path(spark, tables_dir, "conformed/tower_sites"))
+    return ingest.ingest_sites(spark, tables_dir, _fresh(spark, tables_dir, "conformed/tower_sites"))
 
 
 def ingest_leases_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.ingest_leases(spark, tables_dir, output_path(spark, tables_dir, "conformed/tenant_leases"))
+    return ingest.ingest_leases(spark, tables_dir, _fresh(spark, tables_dir, "conformed/tenant_leases"))
 
 
 def ingest_demand_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.ingest_demand(spark, tables_dir, output_path(spark, tables_dir, "conformed/carrier_demand"))
+    return ingest.ingest_demand(spark, tables_dir, _fresh(spark, tables_dir, "conformed/carrier_demand"))
 
 
 def ingest_decom_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.ingest_decom(
         spark,
         tables_dir,
-        output_path(spark, tables_dir, "conformed/decom_projects"),
-        output_path(spark, tables_dir, "quarantine/decom_projects"),
+        _fresh(spark, tables_dir, "conformed/decom_projects"),
+        _fresh(spark, tables_dir, "quarantine/decom_projects"),
     )
 
 
 def ingest_financials_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.ingest_financials(spark, tables_dir, output_path(spark, tables_dir, "conformed/site_financials"))
+    return ingest.ingest_financials(spark, tables_dir, _fresh(spark, tables_dir, "conformed/site_financials"))
 
 
 def ingest_hrr_towers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.ingest_hrr_towers(
         spark,
         tables_dir,
-        output_path(spark, tables_dir, "conformed/hrr_towers"),
-        output_path(spark, tables_dir, "quarantine/hrr_towers"),
+        _fresh(spark, tables_dir, "conformed/hrr_towers"),
+        _fresh(spark, tables_dir, "quarantine/hrr_towers"),
     )
 
 

@@ -10,6 +10,8 @@ Dense metro cells are the skew risk: a cell may hold a large share of all towers
 Cells whose tower count exceeds ``hot_cell_rows`` are split into several salted
 sub-cells: their towers spread over the salts and the sites that search them are
 copied once per salt, so no join task holds more than about ``hot_cell_rows`` towers.
+The hot cells are counted first (one small aggregate); when there are none, the join
+runs on the cell key alone.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ from towerlens.sources.tables import ORDER_COL
 
 # Towers per join task above which a grid cell is split into salted sub-cells.
 HOT_CELL_ROWS = 50_000
+# Hot cells are broadcast up to this many (three small fields each); beyond, they are joined by shuffle.
+MAX_BROADCAST_HOT_CELLS = 1_000_000
 
 
 def search_requests(sites: DataFrame, radius_miles: float = SEARCH_RADIUS_MILES, keys: Sequence[str] = ("site_no",)) -> DataFrame:
@@ -86,12 +90,20 @@ def radius_join(
         .where(F.col("_n") > F.lit(hot_cell_rows))
         .select("lat_cell", "lon_cell", F.ceil(F.col("_n") / F.lit(hot_cell_rows)).cast("int").alias("_salts"))
     )
-    t = t.join(salts, ["lat_cell", "lon_cell"], "left").withColumn(
-        "_salt", F.pmod(F.xxhash64("tower_id"), F.coalesce(F.col("_salts"), F.lit(1))).cast("int")
-    ).drop("_salts")
-    s = s.join(salts, ["lat_cell", "lon_cell"], "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1))
-    ).drop("_salts")
+    # At most towers / hot_cell_rows cells are hot; their number decides the plan.
+    hot = salts.count()
+    if hot == 0:
+        t = t.withColumn("_salt", F.lit(0))
+        s = s.withColumn("_salt", F.lit(0))
+    else:
+        if hot <= MAX_BROADCAST_HOT_CELLS:
+            salts = F.broadcast(salts)
+        t = t.join(salts, ["lat_cell", "lon_cell"], "left").withColumn(
+            "_salt", F.pmod(F.xxhash64("tower_id"), F.coalesce(F.col("_salts"), F.lit(1))).cast("int")
+        ).drop("_salts")
+        s = s.join(salts, ["lat_cell", "lon_cell"], "left").withColumn(
+            "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1))
+        ).drop("_salts")
 
     pairs = s.join(t, ["lat_cell", "lon_cell", "_salt"], "inner")
     dist = haversine_miles(F.col("s_lat"), F.col("s_lon"), F.col("t_lat"), F.col("t_lon"), earth_radius)

@@ -77,29 +77,40 @@ def _checks(table: str, df: DataFrame, checks: list[tuple[str, object]]) -> Data
     )
 
 
+def _weighted_checks(table: str, df: DataFrame, checks: list[tuple[str, object]]) -> DataFrame:
+    """Like :func:`_checks` over pre-counted rows: each row stands for ``_rows`` input rows."""
+    agg = df.agg(*[F.coalesce(F.sum(F.when(cond, F.col("_rows"))), F.lit(0)).alias(name) for name, cond in checks])
+    entries = F.array(*[F.struct(F.lit(name).alias("check_name"), F.col(name).alias("bad_rows")) for name, _ in checks])
+    return agg.select(F.lit(table).alias("table_name"), F.explode(entries).alias("e")).select(
+        "table_name", "e.check_name", F.col("e.bad_rows").cast("bigint").alias("bad_rows")
+    )
+
+
 def validate_exports(sites: DataFrame, leases: DataFrame, feeds: dict[str, DataFrame]) -> DataFrame:
     """Rows each export holds that the exact-match rules would silently mishandle."""
     keys = ["export_date", "site_no"]
-    site_counts = sites.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies"))
-    s = sites.join(site_counts, keys, "left")
+    site_counts = sites.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     status, web = F.col("status_of_progress"), F.col("display_on_web")
     lat, lon = F.col("latitude"), F.col("longitude")
     parts = [
+        _weighted_checks("tower_sites", site_counts, [("duplicate_site_rows", F.col("_rows") > 1)]),
         _checks(
             "tower_sites",
-            s,
+            sites,
             [
-                ("duplicate_site_rows", F.col("_copies") > 1),
                 ("near_built_status", ~status.eqNullSafe(F.lit(BUILT_STATUS)) & (normalized_flag(status) == F.lit(BUILT_STATUS.lower()))),
                 ("near_yes_web_flag", ~web.eqNullSafe(F.lit(WEB_LISTED)) & (normalized_flag(web) == F.lit(WEB_LISTED.lower()))),
                 ("missing_coordinates", lat.isNull() | lon.isNull() | ((lat == 0) & (lon == 0))),
             ],
-        )
+        ),
     ]
+    # Feeds are counted per key first (a map-side combine), so a key carrying a large share
+    # of a feed reaches the join as one row per task, not as all of its rows.
     export_keys = sites.select(*keys).distinct().withColumn("_known", F.lit(True))
-    l = leases.join(export_keys, keys, "left")
+    lease_counts = leases.groupBy(*keys, "is_active").agg(F.count(F.lit(1)).alias("_rows"))
+    l = lease_counts.join(export_keys, keys, "left")
     parts.append(
-        _checks(
+        _weighted_checks(
             "tenant_leases",
             l,
             [
@@ -112,8 +123,9 @@ def validate_exports(sites: DataFrame, leases: DataFrame, feeds: dict[str, DataF
     for table, key in FEED_KEYS[1:]:
         if table not in feeds:
             continue
-        f = feeds[table].select(F.col(key).alias("_key")).join(known, "_key", "left")
-        parts.append(_checks(table, f, [("unknown_site", F.col("_key").isNull() | F.col("_known").isNull())]))
+        counts = feeds[table].groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_rows"))
+        f = counts.join(known, "_key", "left")
+        parts.append(_weighted_checks(table, f, [("unknown_site", F.col("_key").isNull() | F.col("_known").isNull())]))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -16,3 +16,15 @@ def vacancy_history(sites: DataFrame, leases: DataFrame) -> DataFrame:
     """export_date, site_no, vacancy_status, vacancy_date and vacancy_days for every export."""
     rows = vacancy_list(sites, leases, as_of=None)
     return rows.select("export_date", "site_no", "vacancy_status", "vacancy_date", "vacancy_days")
+
+
+def vacancy_trend(history: DataFrame) -> DataFrame:
+    """Per export date and vacancy status: rows, distinct sites, mean and longest vacancy in days."""
+    from pyspark.sql import functions as F
+
+    return history.groupBy("export_date", "vacancy_status").agg(
+        F.count(F.lit(1)).alias("sites"),
+        F.count_distinct("site_no").alias("distinct_sites"),
+        F.avg("vacancy_days").alias("mean_vacancy_days"),
+        F.max("vacancy_days").alias("longest_vacancy_days"),
+    )

@@ -136,7 +136,8 @@ def vacancy_report(exports: Exports, export_date: dt.date = DEFAULT_EXPORT_DATE,
     """
     sites = for_export(exports.sites, export_date)
     leases = for_export(exports.leases, export_date)
-    vacancies = vacancy_list(sites, leases, export_date)
+    # One export: keyed by site alone, so the per-site pick reuses the join partitioning.
+    vacancies = vacancy_list(sites, leases, export_date, keys=("site_no",))
     rows = report_rows(vacancies)
     return enrich(rows, exports, export_date, sites, radius_miles)
 

@@ -116,7 +116,8 @@ def recent_sites_with_lease(
 ) -> DataFrame:
     """Eligible sites started after the cutoff whose key already carries a lease row."""
     recent = eligible_sites(sites, tokens).where(after_cutoff(F.col("date_start"), _as_of(as_of), months))
-    lease_keys = leases.select(*keys)
+    # Distinct keys combine map-side, so a site with many leases sends one key per task.
+    lease_keys = leases.select(*keys).distinct()
     return recent.join(lease_keys, _key_list(keys), "left_semi").select(*sites.columns)
 
 
@@ -131,7 +132,7 @@ def split_by_lease_history(vacant: DataFrame, leases: DataFrame, keys: Sequence[
 
 def exclude_open_ended(vacant: DataFrame, leases: DataFrame, keys: Sequence[str] = SNAPSHOT_KEYS) -> DataFrame:
     """Drop vacant rows whose site has any lease without a termination date."""
-    open_keys = leases.where(F.col("termination_date").isNull()).select(*keys)
+    open_keys = leases.where(F.col("termination_date").isNull()).select(*keys).distinct()
     return vacant.join(open_keys, _key_list(keys), "left_anti").select(*vacant.columns)
 
 

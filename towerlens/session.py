@@ -7,7 +7,6 @@ job never invents a machine-local folder on a cluster.
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -54,32 +53,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     scratch = tempfile.mkdtemp(prefix="towerlens-checkpoints-")
     sc.setCheckpointDir(scratch)
     return scratch
-
-
-def work_dir(spark: SparkSession, *parts: str) -> str:
-    """A path under the shared checkpoint folder for tables the jobs write."""
-    root = ensure_checkpoint_dir(spark).rstrip("/")
-    if not parts:
-        return root
-    return root + "/" + "/".join(p.strip("/") for p in parts)
-
-
-def run_scratch(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the shared work folder for one run of a job."""
-    base = work_dir(spark, "towerlens", name)
-    token = f"run-{os.getpid()}-{next(_RUN_COUNTER)}-{_random_suffix()}"
-    return f"{base}/{token}"
-
-
-def _random_suffix() -> str:
-    return os.urandom(4).hex()
-
-
-def _counter():
-    n = 0
-    while True:
-        n += 1
-        yield n
-
-
-_RUN_COUNTER = _counter()

@@ -42,10 +42,10 @@ def read_report(spark: SparkSession, table_path: str, report_date: dt.date | Non
     return df
 
 
-def write_search_requests(requests: DataFrame, folder: str, export_date: dt.date) -> str:
+def write_search_requests(requests: DataFrame, folder: str, export_date: dt.date, mode: str = "errorifexists") -> str:
     """Write headered CSV request files into the export date's own folder; returns it."""
     path = f"{folder.rstrip('/')}/export_date={export_date.isoformat()}"
-    requests.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    requests.write.mode(mode).options(**_CSV_OPTIONS).csv(path)
     return path
 
 

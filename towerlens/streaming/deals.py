@@ -123,6 +123,13 @@ def open_deal_summary_stream(
 # Daily activity with late versions set aside ----------------------------------------
 
 
+def _ntz_literal(value: dt.datetime | None):
+    """A naive timestamp as a literal, built from text so no time zone is applied."""
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def deal_activity_stream(
     spark: SparkSession,
     stream: DataFrame,
@@ -152,7 +159,7 @@ def deal_activity_stream(
         earlier = exclusive_running_max(batch, "ingested_at", "modified_at", "_before")
         judged = (
             batch.join(earlier, "ingested_at", "left")
-            .withColumn("_seen_max", F.greatest(F.col("_before"), F.lit(prior_max).cast("timestamp_ntz")))
+            .withColumn("_seen_max", F.greatest(F.col("_before"), _ntz_literal(prior_max)))
             .withColumn(
                 "late",
                 F.coalesce(F.col("_seen_max") > F.col("modified_at") + F.expr(f"INTERVAL {late_seconds} SECONDS"), F.lit(False)),
