@@ -336,3 +336,25 @@ def test_search_requests_round_trip_odd_text(spark, tmp_path):
     df = spark.createDataFrame(rows, "site_number string, site_name string, latitude double, longitude double, radius double")
     path = write_search_requests(df, str(tmp_path / "requests"), E)
     assert sorted(read_search_requests(spark, path).collect()) == sorted(df.collect())
+
+
+def test_ingest_fails_before_writing_on_a_bad_schema(spark, tmp_path):
+    from towerlens.sources import ingest
+    from towerlens.sources.tables import MissingColumnsError
+
+    folder = write_exports(spark, sites=[site("A")], leases=[lease(1, "A")])
+    # Made-up broken exports: a missing flag column and a date stored as text.
+    spark.read.parquet(f"{folder}/tower_sites.parquet").drop("display_on_web").write.parquet(str(tmp_path / "t1/tower_sites.parquet"))
+    spark.read.parquet(f"{folder}/tenant_leases.parquet").withColumn(
+        "termination_date", __import__("pyspark.sql.functions", fromlist=["col"]).col("termination_date").cast("string")
+    ).write.parquet(str(tmp_path / "t2/tenant_leases.parquet"))
+    with pytest.raises(MissingColumnsError, match="display_on_web"):
+        ingest.ingest_sites(spark, str(tmp_path / "t1"), str(tmp_path / "out1"))
+    with pytest.raises(MissingColumnsError, match="termination_date"):
+        ingest.ingest_leases(spark, str(tmp_path / "t2"), str(tmp_path / "out2"))
+    assert not (tmp_path / "out1").exists() and not (tmp_path / "out2").exists()
+
+
+def test_no_download_name_fits_gives_no_rows(spark):
+    folder = write_exports(spark, financials=[financial("report.xlsx", "X"), financial("data (x).xlsx", "X")])
+    assert jobs.latest_snapshot_job(spark, folder).count() == 0
