@@ -51,35 +51,52 @@ _DATE_LAYOUTS: tuple[tuple[str, tuple[int, int, int, int | None, int | None, int
 )
 
 
-def _layout_timestamp(text: Column, pattern: str, groups: tuple) -> Column:
-    def part(idx: int | None) -> Column:
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _sql_name(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _layout_sql(name: str, pattern: str, groups: tuple) -> str:
+    def part(idx: int | None) -> str:
         if idx is None:
-            return F.lit(0)
-        return F.regexp_extract(text, pattern, idx).cast("int")
+            return "0"
+        return f"CAST(regexp_extract({name}, {_sql_text(pattern)}, {idx}) AS INT)"
 
-    year, month, day, hour, minute, second = groups
-    built = F.try_make_timestamp_ntz(part(year), part(month), part(day), part(hour), part(minute), part(second))
-    return F.when(text.rlike(pattern), built)
+    args = ", ".join(part(g) for g in groups)
+    return f"CASE WHEN {name} RLIKE {_sql_text(pattern)} THEN try_make_timestamp_ntz({args}) END"
 
 
-def is_null_token(text: Column, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
-    """True for null text or text exactly equal to a null token."""
+def is_null_token(text: Column | str, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
+    """True for null text or text exactly equal to a null token (``text`` a column or its name)."""
+    if isinstance(text, str):
+        name = _sql_name(text)
+        listed = ", ".join(_sql_text(t) for t in tokens)
+        return F.expr(f"({name} IS NULL OR {name} IN ({listed}))")
     return text.isNull() | text.isin(*tokens)
 
 
-def try_parse_mixed_timestamp(text: Column) -> Column:
-    """Parse month-first mixed-format text; null when no layout fits or the date is impossible."""
-    parsed = [_layout_timestamp(text, p, g) for p, g in _DATE_LAYOUTS]
-    return F.coalesce(*parsed)
+def try_parse_mixed_timestamp(text: Column | str) -> Column:
+    """Parse month-first mixed-format text; null when no layout fits or the date is impossible.
+
+    ``text`` is a column name (one SQL expression) or a Column.
+    """
+    if isinstance(text, str):
+        name = _sql_name(text)
+        return F.expr("coalesce(" + ", ".join(_layout_sql(name, p, g) for p, g in _DATE_LAYOUTS) + ")")
+    raise TypeError("try_parse_mixed_timestamp takes the column name")
 
 
-def parse_mixed_timestamp(text: Column, tokens: tuple[str, ...] = NULL_TOKENS, label: str = "created_date") -> Column:
-    """Parse mixed-format text; null or a null token gives null, anything unreadable fails the job."""
+def parse_mixed_timestamp(text: str, tokens: tuple[str, ...] = NULL_TOKENS, label: str = "created_date") -> Column:
+    """Parse the named mixed-format text column; null or a null token gives null, anything
+    unreadable fails the job."""
     parsed = try_parse_mixed_timestamp(text)
     return (
         F.when(is_null_token(text, tokens), F.lit(None).cast("timestamp_ntz"))
         .when(parsed.isNotNull(), parsed)
-        .otherwise(F.raise_error(F.concat(F.lit(f"unreadable {label}: '"), text, F.lit("'"))).cast("timestamp_ntz"))
+        .otherwise(F.raise_error(F.concat(F.lit(f"unreadable {label}: '"), F.col(text), F.lit("'"))).cast("timestamp_ntz"))
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from towerlens.config import CARRIER_DEAL_FLAGS, CLOSED_DEAL_STATUSES
+from towerlens.operators.dedup import struct_of
 from towerlens.operators.filters import is_open_deal
 from towerlens.sources.tables import ORDER_COL
 
@@ -46,11 +47,11 @@ def current_deals(deals: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     are kept.
     """
     rows = versions_until(deals, as_of).drop(ORDER_COL)
-    payload_cols = [c for c in rows.columns if c != "deal_id"]
-    latest = rows.groupBy("deal_id").agg(
-        F.max_by(F.struct(*[F.col(c) for c in payload_cols]), F.col("modified_at")).alias("_v")
-    )
-    return latest.select("deal_id", *[F.col("_v").getField(c).alias(c) for c in payload_cols])
+    columns = rows.columns
+    payload_cols = [c for c in columns if c != "deal_id"]
+    latest = rows.groupBy("deal_id").agg(F.max_by(struct_of(payload_cols), F.col("modified_at")).alias("_v"))
+    out = latest.select("deal_id", "_v.*")
+    return out if ["deal_id", *payload_cols] == columns else out.select(*columns)
 
 
 def open_deals(deals: DataFrame, as_of: dt.date | None = None, closed: tuple[str, ...] = CLOSED_DEAL_STATUSES) -> DataFrame:

@@ -13,13 +13,13 @@ from towerlens.sources.tables import ORDER_COL
 
 def with_created_at(decom: DataFrame, tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
     """Add created_at parsed from created_date; unreadable text fails the job."""
-    return decom.withColumn("created_at", parse_mixed_timestamp(F.col("created_date"), tokens))
+    return decom.withColumn("created_at", parse_mixed_timestamp("created_date", tokens))
 
 
 def split_readable_dates(decom: DataFrame, tokens: tuple[str, ...] = NULL_TOKENS) -> tuple[DataFrame, DataFrame]:
     """(readable rows with created_at, quarantined rows whose created_date cannot be read)."""
-    parsed = decom.withColumn("created_at", try_parse_mixed_timestamp(F.col("created_date")))
-    blank = is_null_token(F.col("created_date"), tokens)
+    parsed = decom.withColumn("created_at", try_parse_mixed_timestamp("created_date"))
+    blank = is_null_token("created_date", tokens)
     readable = parsed.where(blank | F.col("created_at").isNotNull()).withColumn(
         "created_at", F.when(~blank, F.col("created_at"))
     )

@@ -14,19 +14,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def struct_of(columns: Sequence[str]) -> Column:
+    """struct(...) of the named columns, built as one SQL expression."""
+    return F.expr("struct(" + ", ".join(quoted(c) for c in columns) + ")")
+
+
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """For each key, the whole row that sorts first by ``order`` (ascending, nulls first).
 
     ``order`` must make rows unique within a key (end it with the storage order) for a
     deterministic result. Output columns keep their names and order.
     """
-    payload_cols = [c for c in df.columns if c not in keys]
-    payload = F.struct(*[F.col(c) for c in payload_cols])
+    columns = df.columns
+    payload_cols = [c for c in columns if c not in keys]
     rank = F.struct(*[o.alias(f"_k{i}") for i, o in enumerate(order)])
-    picked = df.groupBy(*keys).agg(F.min_by(payload, rank).alias("_picked"))
-    return picked.select(*[F.col(k) for k in keys], *[F.col("_picked").getField(c).alias(c) for c in payload_cols]).select(
-        *df.columns
-    )
+    picked = df.groupBy(*keys).agg(F.min_by(struct_of(payload_cols), rank).alias("_picked"))
+    out = picked.select(*keys, "_picked.*")
+    if [*keys, *payload_cols] != columns:
+        out = out.select(*columns)
+    return out
 
 
 def nulls_last_desc(value: Column) -> list[Column]:

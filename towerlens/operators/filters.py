@@ -24,9 +24,9 @@ from towerlens.config import (
 from towerlens.functions.dates import after_cutoff, is_null_token
 
 
-def is_built(status: Column, tokens: tuple[str, ...] = NULL_TOKENS, built: str = BUILT_STATUS) -> Column:
-    """Construction status null, a null token, or exactly 'Built'."""
-    return is_null_token(status, tokens) | F.coalesce(status == F.lit(built), F.lit(False))
+def is_built(status: str, tokens: tuple[str, ...] = NULL_TOKENS, built: str = BUILT_STATUS) -> Column:
+    """The named status column is null, a null token, or exactly 'Built'."""
+    return is_null_token(status, tokens) | F.coalesce(F.col(status) == F.lit(built), F.lit(False))
 
 
 def is_cluster_primary(site_no: Column, cluster: Column) -> Column:
@@ -35,12 +35,12 @@ def is_cluster_primary(site_no: Column, cluster: Column) -> Column:
 
 
 def is_eligible(df: DataFrame, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
-    return is_built(F.col("status_of_progress"), tokens) & is_cluster_primary(F.col("site_no"), F.col("site_cluster_name"))
+    return is_built("status_of_progress", tokens) & is_cluster_primary(F.col("site_no"), F.col("site_cluster_name"))
 
 
 def built_sites(sites: DataFrame, tokens: tuple[str, ...] = NULL_TOKENS, built: str = BUILT_STATUS) -> DataFrame:
     """Sites whose construction status is built or unknown."""
-    return sites.where(is_built(F.col("status_of_progress"), tokens, built))
+    return sites.where(is_built("status_of_progress", tokens, built))
 
 
 def cluster_primary_sites(sites: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ class Exports:
 
 def first_row_per_site(rows: DataFrame, tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
     """One row per site: a row of unknown status first, then the earliest in site storage order."""
-    order = [~is_null_token(F.col("status_of_progress"), tokens)]
+    order = [~is_null_token("status_of_progress", tokens)]
     if ORDER_COL in rows.columns:
         order.append(F.col(ORDER_COL))
     return first_per_key(rows, ["site_no"], order)
@@ -65,12 +65,19 @@ def report_columns(rows: DataFrame, dropped: tuple[str, ...] = REPORT_DROPPED_CO
 def attach_deals(rows: DataFrame, summary: DataFrame) -> DataFrame:
     """Add open-deal count and carrier flags; sites without open deals get 0 and false."""
     names = ["deals_in_progress", *[n for n, _ in CARRIER_DEAL_FLAGS]]
-    joined = rows.join(summary.select("site_no", *names), "site_no", "left")
-    return joined.select(
-        *rows.columns,
-        F.coalesce(F.col("deals_in_progress"), F.lit(0).cast("bigint")).alias("deals_in_progress"),
-        *[F.coalesce(F.col(n), F.lit(False)).alias(n) for n, _ in CARRIER_DEAL_FLAGS],
-    )
+    joined = _left_join(rows, summary.select("site_no", *names), names)
+    defaults = {"deals_in_progress": F.expr("coalesce(deals_in_progress, CAST(0 AS BIGINT))")}
+    defaults.update({n: F.expr(f"coalesce({n}, false)") for n, _ in CARRIER_DEAL_FLAGS})
+    return joined.withColumns(defaults)
+
+
+def _left_join(rows: DataFrame, per_site: DataFrame, added: list[str]) -> DataFrame:
+    """rows left-joined on site_no with one-row-per-site columns, keeping rows' column order."""
+    columns = rows.columns
+    joined = rows.join(per_site, "site_no", "left")
+    if columns and columns[0] == "site_no":
+        return joined
+    return joined.select(*columns, *added)
 
 
 def first_demand_per_site(demand: DataFrame) -> DataFrame:
@@ -82,14 +89,13 @@ def first_demand_per_site(demand: DataFrame) -> DataFrame:
 
 def attach_demand(rows: DataFrame, demand: DataFrame) -> DataFrame:
     """Add the six TLUP and need columns of the site's first demand row; nulls when none."""
-    first = first_demand_per_site(demand)
-    return rows.join(first, "site_no", "left").select(*rows.columns, *DEMAND_COLUMNS)
+    return _left_join(rows, first_demand_per_site(demand), list(DEMAND_COLUMNS))
 
 
 def attach_decom(rows: DataFrame, latest: DataFrame) -> DataFrame:
     """Add decom_status, decom_project_status and decom_date of the site's latest project."""
     cols = ["decom_status", "decom_project_status", "decom_date"]
-    return rows.join(latest.select("site_no", *cols), "site_no", "left").select(*rows.columns, *cols)
+    return _left_join(rows, latest.select("site_no", *cols), cols)
 
 
 def first_financials_per_site(latest_download: DataFrame) -> DataFrame:
@@ -105,14 +111,13 @@ def first_financials_per_site(latest_download: DataFrame) -> DataFrame:
 def attach_financials(rows: DataFrame, latest_download: DataFrame) -> DataFrame:
     """Add tcf_status and the fifteen measures of the site's first row in the newest download."""
     cols = ["tcf_status", *FINANCIAL_MEASURES]
-    first = first_financials_per_site(latest_download)
-    return rows.join(first, "site_no", "left").select(*rows.columns, *cols)
+    return _left_join(rows, first_financials_per_site(latest_download), cols)
 
 
 def attach_nearby(rows: DataFrame, pivot: DataFrame, owners=NEARBY_OWNER_COLUMNS) -> DataFrame:
     """Add the nearest tower names of the three major owner groups; nulls when none."""
     cols = [c for _, c in owners]
-    return rows.join(pivot.select("site_no", *cols), "site_no", "left").select(*rows.columns, *cols)
+    return _left_join(rows, pivot.select("site_no", *cols), cols)
 
 
 def nearby_towers(sites_of_export: DataFrame, towers: DataFrame, radius_miles: float = SEARCH_RADIUS_MILES) -> DataFrame:

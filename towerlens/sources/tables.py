@@ -131,9 +131,38 @@ def table_path(tables_dir: str, table: str) -> str:
     return f"{tables_dir.rstrip('/')}/{table}.parquet"
 
 
+# Inferred schemas by (path, modification time, size): an unchanged export is not re-inferred.
+_SCHEMAS: dict[tuple[str, int, int], T.StructType] = {}
+
+
+def _path_stamp(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return None
+    status = fs.getFileStatus(p)
+    if status.isFile():
+        return int(status.getModificationTime()), int(status.getLen())
+    # A folder's own time changes when files are added or removed; its size is the content's.
+    return int(status.getModificationTime()), int(fs.getContentSummary(p).getLength())
+
+
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Read Parquet, reusing the schema inferred earlier for the same unchanged path."""
+    stamp = _path_stamp(spark, path)
+    key = (path, *stamp) if stamp else None
+    if key is not None and key in _SCHEMAS:
+        return spark.read.schema(_SCHEMAS[key]).parquet(path)
+    df = spark.read.parquet(path)
+    if key is not None:
+        _SCHEMAS[key] = df.schema
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, table: str, validate: bool = True) -> DataFrame:
     """Read one export with its storage-order column; optionally validate required columns."""
-    df = spark.read.parquet(table_path(tables_dir, table))
+    df = read_parquet(spark, table_path(tables_dir, table))
     if validate and table in REQUIRED_COLUMNS:
         require_columns(df, table)
     return with_storage_order(df)
@@ -141,13 +170,7 @@ def read_table(spark: SparkSession, tables_dir: str, table: str, validate: bool
 
 def with_storage_order(df: DataFrame) -> DataFrame:
     """Add the storage-order struct (file path, row index within the file)."""
-    return df.withColumn(
-        ORDER_COL,
-        F.struct(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.row_index").alias("row"),
-        ),
-    )
+    return df.withColumn(ORDER_COL, F.expr("named_struct('file', _metadata.file_path, 'row', _metadata.row_index)"))
 
 
 def for_export(df: DataFrame, export_date: dt.date | str, column: str = "export_date") -> DataFrame:
