@@ -44,3 +44,25 @@ def test_per_site_picks_and_profiles_are_partial_aggregates(spark, small_dir):
     assert _partial_before_exchange(_plan(lease_profile(leases)), "count")
     demand = read_table(spark, small_dir, "carrier_demand")
     assert _partial_before_exchange(_plan(first_demand_per_site(demand)), "min_by")
+
+
+def test_previous_in_group_spreads_a_long_history_over_ranges(spark):
+    from collections import Counter
+
+    from towerlens.operators.scan import previous_in_group
+
+    # Made-up versions: one deal with 400 versions, others with a few, statuses cycling.
+    statuses = ["A", "B", None, "C"]
+    rows = [(1, i, statuses[i % 4]) for i in range(400)]
+    rows += [(d, i, statuses[(d + i) % 4]) for d in range(2, 60) for i in range(d % 5)]
+    df = spark.createDataFrame(rows, "deal_id bigint, t bigint, status string")
+    got = previous_in_group(df, "deal_id", "t", "status", "prev", ranges=9).where("has_previous")
+    want = Counter()
+    by_deal = {}
+    for d, t, s in rows:
+        by_deal.setdefault(d, []).append((t, s))
+    for versions in by_deal.values():
+        versions.sort()
+        for (_, a), (_, b) in zip(versions, versions[1:]):
+            want[(a, b)] += 1
+    assert Counter((r.prev, r.status) for r in got.collect()) == want

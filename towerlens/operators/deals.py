@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from towerlens.config import CARRIER_DEAL_FLAGS, CLOSED_DEAL_STATUSES
 from towerlens.operators.dedup import struct_of
 from towerlens.operators.filters import is_open_deal
+from towerlens.operators.scan import previous_in_group
 from towerlens.sources.tables import ORDER_COL
 
 DEAL_COLUMNS: tuple[str, ...] = (
@@ -80,19 +81,13 @@ def deal_summary(open_deal_rows: DataFrame, flags=CARRIER_DEAL_FLAGS) -> DataFra
 def deal_status_transitions(deals: DataFrame) -> DataFrame:
     """Counts of consecutive (from_status, to_status) pairs across each deal's versions.
 
-    Versions are ordered by modified_at within a deal; re-sent copies count once. A deal
-    spans a handful of versions, so the per-deal window stays small; the pair counts are
-    partial aggregates.
+    Versions are ordered by modified_at within a deal; re-sent copies count once. The
+    previous version is found by a range-partitioned scan, so a deal with a very long
+    history is spread over several tasks; the pair counts are partial aggregates.
     """
     versions = deals.select("deal_id", "modified_at", "deal_status").dropDuplicates(["deal_id", "modified_at"])
-    w = Window.partitionBy("deal_id").orderBy("modified_at")
-    pairs = versions.select(
-        "deal_id",
-        F.lag("deal_status").over(w).alias("from_status"),
-        F.col("deal_status").alias("to_status"),
-        (F.row_number().over(w) > 1).alias("_has_prev"),
-    ).where("_has_prev")
-    return pairs.groupBy("from_status", "to_status").agg(
+    pairs = previous_in_group(versions, "deal_id", "modified_at", "deal_status", "from_status").where("has_previous")
+    return pairs.groupBy("from_status", F.col("deal_status").alias("to_status")).agg(
         F.count(F.lit(1)).alias("transitions"),
         F.count_distinct("deal_id").alias("deals"),
     )

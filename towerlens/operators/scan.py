@@ -32,3 +32,38 @@ def exclusive_running_max(df: DataFrame, order_col: str, value_col: str, out_col
     # One row per range: a bounded broadcast.
     joined = local.join(F.broadcast(carried), "_range", "left")
     return joined.select(order_col, F.greatest(F.col("_local"), F.col("_carry")).alias(out_col))
+
+
+def previous_in_group(df: DataFrame, group_col: str, order_col: str, value_col: str, out_col: str, ranges: int | None = None) -> DataFrame:
+    """Add ``out_col``: ``value_col`` of the row before, within the group, in ``order_col`` order.
+
+    Also adds ``has_previous``. (group, order) must be unique. Rows are range-partitioned
+    on (group, order), so a group with very many rows is spread over several ranges
+    instead of one task. Inside a range a window finds each row's predecessor; the
+    first row of a group in a range takes the last row of the range before, which is
+    its predecessor when that row belongs to the same group (groups occupy consecutive
+    ranges). That carry table has one row per range and is broadcast.
+    """
+    spark = df.sparkSession
+    ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        df.repartitionByRange(ranges, group_col, order_col)
+        .withColumn("_range", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    in_range = Window.partitionBy("_range", group_col).orderBy(order_col)
+    local = ranged.withColumn("_prev", F.lag(value_col).over(in_range)).withColumn(
+        "_first_in_range", F.row_number().over(in_range) == 1
+    )
+    last = ranged.groupBy("_range").agg(
+        F.max_by(F.struct(F.col(group_col).alias("_g"), F.col(value_col).alias("_v")), F.struct(group_col, order_col)).alias("_last")
+    )
+    # One row per range: the last row of range r is offered to range r + 1.
+    carry = last.select((F.col("_range") + 1).alias("_range"), F.col("_last._g").alias("_carry_group"), F.col("_last._v").alias("_carry_value"))
+    joined = local.join(F.broadcast(carry), "_range", "left")
+    from_carry = F.col("_first_in_range") & F.coalesce(F.col("_carry_group") == F.col(group_col), F.lit(False))
+    return joined.select(
+        *df.columns,
+        F.when(from_carry, F.col("_carry_value")).otherwise(F.col("_prev")).alias(out_col),
+        (~F.col("_first_in_range") | from_carry).alias("has_previous"),
+    )
