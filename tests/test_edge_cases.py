@@ -358,3 +358,34 @@ def test_ingest_fails_before_writing_on_a_bad_schema(spark, tmp_path):
 def test_no_download_name_fits_gives_no_rows(spark):
     folder = write_exports(spark, financials=[financial("report.xlsx", "X"), financial("data (x).xlsx", "X")])
     assert jobs.latest_snapshot_job(spark, folder).count() == 0
+
+
+def test_positions_run_across_files_in_name_order(spark, tmp_path):
+    import os
+
+    import pyarrow.parquet as pq
+
+    from towerlens.sources import ingest
+
+    # Made-up exports split over three files each.
+    folder = write_exports(
+        spark,
+        sites=[site(f"S{i:03d}") for i in range(30)],
+        financials=[financial("data (2).xlsx" if i % 3 else "data.xlsx", f"S{i:03d}", f"{i}.00") for i in range(30)],
+    )
+    for name in ("tower_sites", "site_financials"):
+        spark.read.parquet(f"{folder}/{name}.parquet").repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+
+    def rows_in_storage_order(name):
+        path = tmp_path / f"{name}.parquet"
+        files = sorted(f for f in os.listdir(path) if f.endswith(".parquet"))
+        return [r for f in files for r in pq.read_table(path / f).to_pylist()]
+
+    sites = ingest.ingest_sites(spark, str(tmp_path), str(tmp_path / "out_sites"))
+    assert [r.site_no for r in sites.orderBy("src_ord").collect()] == [r["site_no"] for r in rows_in_storage_order("tower_sites")]
+    assert sorted(r.src_ord for r in sites.collect()) == list(range(30))
+
+    fin = ingest.ingest_financials(spark, str(tmp_path), str(tmp_path / "out_fin"))
+    kept = [r["tower_number"] for r in rows_in_storage_order("site_financials") if r["source_file"] == "data (2).xlsx"]
+    assert [r.site_no for r in fin.orderBy("src_ord").collect()] == kept
+    assert sorted(r.src_ord for r in fin.collect()) == list(range(len(kept)))
