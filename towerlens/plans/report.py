@@ -120,9 +120,20 @@ def attach_nearby(rows: DataFrame, pivot: DataFrame, owners=NEARBY_OWNER_COLUMNS
     return _left_join(rows, pivot.select("site_no", *cols), cols)
 
 
-def nearby_towers(sites_of_export: DataFrame, towers: DataFrame, radius_miles: float = SEARCH_RADIUS_MILES) -> DataFrame:
-    """pivot_nearby of every site of one export."""
+def nearby_towers(
+    sites_of_export: DataFrame,
+    towers: DataFrame,
+    radius_miles: float = SEARCH_RADIUS_MILES,
+    only_sites: DataFrame | None = None,
+) -> DataFrame:
+    """pivot_nearby of the sites of one export, optionally only of the keys in ``only_sites``.
+
+    Each site searches from its first row in storage order; restricting the requests to
+    the keys that need an answer leaves every answer unchanged and shrinks the join.
+    """
     requests = search_requests(sites_of_export, radius_miles)
+    if only_sites is not None:
+        requests = requests.join(only_sites.select("site_no").distinct(), "site_no", "left_semi")
     return pivot_nearby(nearest_per_owner(radius_join(requests, towers, radius_miles)))
 
 
@@ -153,7 +164,7 @@ def enrich(rows: DataFrame, exports: Exports, export_date: dt.date, sites_of_exp
     rows = rows.withColumn("carriers_with_need", carriers_with_need())
     rows = attach_decom(rows, latest_decom(exports.decom))
     rows = attach_financials(rows, latest_snapshot(exports.financials))
-    rows = attach_nearby(rows, nearby_towers(sites_of_export, exports.towers, radius_miles))
+    rows = attach_nearby(rows, nearby_towers(sites_of_export, exports.towers, radius_miles, only_sites=rows))
     return rows
 
 
