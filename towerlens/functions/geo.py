@@ -40,25 +40,38 @@ def lat_cell(lat: Column, cell_deg: float) -> Column:
     return F.floor(lat / F.lit(cell_deg)).cast("int")
 
 
+def band_lon_cells(band: Column, cell_deg: float) -> Column:
+    """Number of longitude cells in a latitude band: about 360 * cos(lat) / cell, at least 1.
+
+    Cells stay roughly square in miles, so a search touches a few cells at any latitude,
+    and each band's cells tile 360 degrees exactly.
+    """
+    edge = F.least(F.greatest(F.abs(band * F.lit(cell_deg)), F.abs((band + 1) * F.lit(cell_deg))), F.lit(90.0))
+    return F.greatest(F.floor(F.lit(360.0 / cell_deg) * F.cos(F.radians(edge))), F.lit(1)).cast("int")
+
+
+def lon_cell(lon: Column, band: Column, cell_deg: float) -> Column:
+    """Longitude cell of a point in its latitude band's grid."""
+    n = band_lon_cells(band, cell_deg)
+    return F.pmod(F.floor((lon + F.lit(180.0)) / (F.lit(360.0) / n)).cast("int"), n)
+
+
 def search_cells(
     lat: Column,
     lon: Column,
     radius_miles: float,
-    lon_width_deg: float,
+    cell_deg: float,
     earth_radius: float = EARTH_RADIUS_MILES,
-    lat_cell_deg: float | None = None,
 ) -> Column:
     """Array of (lat_cell, lon_cell) structs every point within the radius can fall in.
 
-    Latitude cells are ``lat_cell_deg`` tall (the radius in degrees by default);
-    longitude cells are ``lon_width_deg`` wide and must tile 360 degrees exactly. The
-    latitude span is the radius in degrees; the longitude span is asin(sin(d) / cos(lat))
-    taken at the box's most poleward latitude, wrapped at 180 degrees. A box that
-    reaches a pole covers every longitude cell.
+    Latitude cells are ``cell_deg`` tall; each latitude band has its own longitude grid
+    (:func:`band_lon_cells`). The latitude span is the radius in degrees; the longitude
+    span is asin(sin(d) / cos(lat)) taken at the box's most poleward latitude, wrapped at
+    180 degrees. A box that reaches a pole covers its bands' whole circles, which near
+    the pole hold a single cell or a few.
     """
     d = radius_miles / earth_radius  # angular radius, radians
-    lat_cell_deg = math.degrees(d) if lat_cell_deg is None else lat_cell_deg
-    n_lon = int(round(360.0 / lon_width_deg))
     dlat_deg = math.degrees(d) * (1 + 1e-9) + 1e-12
     lat_lo = lat - F.lit(dlat_deg)
     lat_hi = lat + F.lit(dlat_deg)
@@ -67,16 +80,16 @@ def search_cells(
     ratio = F.lit(math.sin(d)) / F.cos(far_lat)
     full_circle = reaches_pole | (ratio >= 1.0)
     dlon_deg = F.degrees(F.asin(F.least(ratio, F.lit(1.0)))) * F.lit(1 + 1e-9) + F.lit(1e-12)
-    lon_first = F.floor((lon - dlon_deg + F.lit(180.0)) / F.lit(lon_width_deg)).cast("int")
-    lon_last = F.floor((lon + dlon_deg + F.lit(180.0)) / F.lit(lon_width_deg)).cast("int")
-    raw_lon_cells = F.when(full_circle, F.sequence(F.lit(0), F.lit(n_lon - 1))).otherwise(
-        F.sequence(lon_first, F.least(lon_last, lon_first + F.lit(n_lon - 1)))
-    )
-    lon_cells = F.array_distinct(F.transform(raw_lon_cells, lambda c: F.pmod(c, F.lit(n_lon))))
-    lat_cells = F.sequence(lat_cell(lat_lo, lat_cell_deg), lat_cell(lat_hi, lat_cell_deg))
-    return F.flatten(
-        F.transform(
-            lat_cells,
-            lambda la: F.transform(lon_cells, lambda lo: F.struct(la.alias("lat_cell"), lo.alias("lon_cell"))),
-        )
-    )
+    first_band = lat_cell(F.greatest(lat_lo, F.lit(-90.0)), cell_deg)
+    last_band = lat_cell(F.least(lat_hi, F.lit(90.0)), cell_deg)
+
+    def cells_of(band: Column) -> Column:
+        n = band_lon_cells(band, cell_deg)
+        width = F.lit(360.0) / n
+        first = F.floor((lon - dlon_deg + F.lit(180.0)) / width).cast("int")
+        last = F.floor((lon + dlon_deg + F.lit(180.0)) / width).cast("int")
+        raw = F.when(full_circle, F.sequence(F.lit(0), n - 1)).otherwise(F.sequence(first, F.least(last, first + n - 1)))
+        lon_cells = F.array_distinct(F.transform(raw, lambda c: F.pmod(c, n)))
+        return F.transform(lon_cells, lambda lo: F.struct(band.alias("lat_cell"), lo.alias("lon_cell")))
+
+    return F.flatten(F.transform(F.sequence(first_band, last_band), cells_of))

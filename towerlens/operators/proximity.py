@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from towerlens.config import EARTH_RADIUS_MILES, NEARBY_OWNER_COLUMNS, SEARCH_RADIUS_MILES
-from towerlens.functions.geo import haversine_miles, lat_cell, search_cells, usable_coordinates
+from towerlens.functions.geo import haversine_miles, lat_cell, lon_cell, search_cells, usable_coordinates
 from towerlens.functions.text import owner_group
 from towerlens.operators.dedup import first_per_key
 from towerlens.sources.tables import ORDER_COL
@@ -45,10 +45,6 @@ def search_requests(sites: DataFrame, radius_miles: float = SEARCH_RADIUS_MILES,
     return first.withColumn("radius", F.lit(float(radius_miles)))
 
 
-def _lon_cells(cell_deg: float) -> int:
-    return int(math.ceil(360.0 / cell_deg))
-
-
 def radius_join(
     requests: DataFrame,
     towers: DataFrame,
@@ -64,23 +60,22 @@ def radius_join(
     distance_miles.
     """
     cell_deg = math.degrees(radius_miles / earth_radius)
-    n_lon = _lon_cells(cell_deg)
-    lon_w = 360.0 / n_lon  # cells tile the circle exactly, so wrapping is consistent
 
+    band = lat_cell(F.col("latitude"), cell_deg)
     t = towers.where(usable_coordinates(F.col("latitude"), F.col("longitude"))).select(
         "tower_id",
         "site_owner",
         "site_name",
         F.col("latitude").alias("t_lat"),
         F.col("longitude").alias("t_lon"),
-        lat_cell(F.col("latitude"), cell_deg).alias("lat_cell"),
-        F.pmod(F.floor((F.col("longitude") + F.lit(180.0)) / F.lit(lon_w)).cast("int"), F.lit(n_lon)).alias("lon_cell"),
+        band.alias("lat_cell"),
+        lon_cell(F.col("longitude"), band, cell_deg).alias("lon_cell"),
     )
     s = requests.where(usable_coordinates(F.col("latitude"), F.col("longitude"))).select(
         "site_no",
         F.col("latitude").alias("s_lat"),
         F.col("longitude").alias("s_lon"),
-        F.explode(search_cells(F.col("latitude"), F.col("longitude"), radius_miles, lon_w, earth_radius, cell_deg)).alias("cell"),
+        F.explode(search_cells(F.col("latitude"), F.col("longitude"), radius_miles, cell_deg, earth_radius)).alias("cell"),
     ).select("site_no", "s_lat", "s_lon", F.col("cell.lat_cell").alias("lat_cell"), F.col("cell.lon_cell").alias("lon_cell"))
 
     # Split crowded cells: count towers per cell (a partial aggregate), keep the hot ones.
