@@ -66,3 +66,13 @@ def test_previous_in_group_spreads_a_long_history_over_ranges(spark):
         for (_, a), (_, b) in zip(versions, versions[1:]):
             want[(a, b)] += 1
     assert Counter((r.prev, r.status) for r in got.collect()) == want
+
+
+def test_status_transitions_agree_on_both_paths(spark, odd_dir):
+    from tests.duck import rows_of
+    from towerlens.operators.deals import deal_status_transitions
+
+    deals = spark.read.parquet(f"{odd_dir}/leasing_deals.parquet")
+    windowed = deal_status_transitions(deals)
+    scanned = deal_status_transitions(deals, max_versions_per_task=1)
+    assert rows_of(windowed.collect()) == rows_of(scanned.collect())

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from towerlens.config import CARRIER_DEAL_FLAGS, CLOSED_DEAL_STATUSES
@@ -78,16 +78,31 @@ def deal_summary(open_deal_rows: DataFrame, flags=CARRIER_DEAL_FLAGS) -> DataFra
     )
 
 
-def deal_status_transitions(deals: DataFrame) -> DataFrame:
+# A deal history up to this many versions is ordered inside one task.
+MAX_VERSIONS_PER_TASK = 200_000
+
+
+def deal_status_transitions(deals: DataFrame, max_versions_per_task: int = MAX_VERSIONS_PER_TASK) -> DataFrame:
     """Counts of consecutive (from_status, to_status) pairs across each deal's versions.
 
     Versions are ordered by modified_at within a deal; re-sent copies count once. The
-    previous version is found by a range-partitioned scan, so a deal with a very long
-    history is spread over several tasks; the pair counts are partial aggregates.
+    longest history is measured first: when every deal fits in one task a per-deal window
+    finds each previous version; otherwise a range-partitioned scan spreads long histories
+    over several tasks. The pair counts are partial aggregates.
     """
     versions = deals.select("deal_id", "modified_at", "deal_status").dropDuplicates(["deal_id", "modified_at"])
-    pairs = previous_in_group(versions, "deal_id", "modified_at", "deal_status", "from_status").where("has_previous")
-    return pairs.groupBy("from_status", F.col("deal_status").alias("to_status")).agg(
+    longest = versions.groupBy("deal_id").count().agg(F.max("count")).first()[0] or 0
+    if longest <= max_versions_per_task:
+        w = Window.partitionBy("deal_id").orderBy("modified_at")
+        pairs = versions.select(
+            "deal_id",
+            "deal_status",
+            F.lag("deal_status").over(w).alias("from_status"),
+            (F.row_number().over(w) > 1).alias("has_previous"),
+        )
+    else:
+        pairs = previous_in_group(versions, "deal_id", "modified_at", "deal_status", "from_status")
+    return pairs.where("has_previous").groupBy("from_status", F.col("deal_status").alias("to_status")).agg(
         F.count(F.lit(1)).alias("transitions"),
         F.count_distinct("deal_id").alias("deals"),
     )
