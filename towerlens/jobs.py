@@ -367,7 +367,7 @@ def _publish_report(spark: SparkSession, tables_dir: str, export_date: dt.date)
         report.search_requests_of(full), _fresh(spark, tables_dir, "search_requests"), export_date
     )
     table = output_path(spark, tables_dir, "vacancy_report")
-    view = report.report_view(full)
+    view = report.report_view(full, ordered=False)
     sinks.write_report(view, table, export_date)
     full.unpersist()
     return table, requests_dir

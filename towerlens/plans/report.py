@@ -168,13 +168,19 @@ def enrich(rows: DataFrame, exports: Exports, export_date: dt.date, sites_of_exp
     return rows
 
 
-def report_view(report: DataFrame) -> DataFrame:
-    """The report's published columns: working columns removed, dates as MM/dd/yyyy text."""
+def report_view(report: DataFrame, ordered: bool = True) -> DataFrame:
+    """The report's published columns: working columns removed, dates as MM/dd/yyyy text.
+
+    ``ordered`` sorts by site_no; a table write does not need the order and skips it.
+    """
     out = report_columns(report).drop(ORDER_COL)
-    out = out.withColumn("tenant_termination_date", format_report_date(F.col("tenant_termination_date"))).withColumn(
-        "vacancy_date", format_report_date(F.col("vacancy_date"))
+    out = out.withColumns(
+        {
+            "tenant_termination_date": format_report_date(F.col("tenant_termination_date")),
+            "vacancy_date": format_report_date(F.col("vacancy_date")),
+        }
     )
-    return out.orderBy(F.col("site_no").asc_nulls_last())
+    return out.orderBy(F.col("site_no").asc_nulls_last()) if ordered else out
 
 
 def search_requests_of(report: DataFrame, radius_miles: float = SEARCH_RADIUS_MILES) -> DataFrame:
