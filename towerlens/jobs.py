@@ -255,6 +255,13 @@ def vacancy_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.vacancy_trend(history.vacancy_history(sites, leases))
 
 
+def vacancy_duration_bands_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per export date, status and duration band: how many sites have been vacant how long."""
+    sites = read_table(spark, tables_dir, SITES)
+    leases = read_table(spark, tables_dir, LEASES)
+    return history.vacancy_duration_bands(history.vacancy_history(sites, leases))
+
+
 def vacancy_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     sites = read_table(spark, tables_dir, SITES)
     leases = read_table(spark, tables_dir, LEASES)
@@ -273,6 +280,11 @@ def deal_summary_job(spark: SparkSession, tables_dir: str, export_date: dt.date
     return deal_ops.deal_summary(deal_ops.open_deals(deals, export_date))
 
 
+def stale_deal_audit_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
+    """Per carrier, open deals that have not moved for 180 days as of the run date."""
+    return deal_ops.stale_deal_audit(read_table(spark, tables_dir, DEALS), export_date)
+
+
 def attach_deals_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
     deals = read_table(spark, tables_dir, DEALS)
     summary = deal_ops.deal_summary(deal_ops.open_deals(deals, export_date))

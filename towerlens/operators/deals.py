@@ -78,6 +78,26 @@ def deal_summary(open_deal_rows: DataFrame, flags=CARRIER_DEAL_FLAGS) -> DataFra
     )
 
 
+# An open deal whose newest version is older than this many days counts as stale.
+STALE_AFTER_DAYS = 180
+
+
+def stale_deal_audit(deals: DataFrame, as_of: dt.date, stale_after_days: int = STALE_AFTER_DAYS) -> DataFrame:
+    """Per carrier: open deals whose newest version, as of ``as_of``, is older than the limit.
+
+    Columns: reporting_relationship (null a group of its own), stale_deals, sites (distinct
+    non-null site keys), oldest_modified_at. Deals that stopped moving are leasing work to
+    chase or close.
+    """
+    limit = F.lit(as_of - dt.timedelta(days=stale_after_days)).cast("timestamp_ntz")
+    stale = open_deals(deals, as_of).where(F.col("modified_at") < limit)
+    return stale.groupBy("reporting_relationship").agg(
+        F.count(F.lit(1)).alias("stale_deals"),
+        F.count_distinct("site_number").alias("sites"),
+        F.min("modified_at").alias("oldest_modified_at"),
+    )
+
+
 # A deal history up to this many versions is ordered inside one task.
 MAX_VERSIONS_PER_TASK = 200_000
 

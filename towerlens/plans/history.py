@@ -28,3 +28,36 @@ def vacancy_trend(history: DataFrame) -> DataFrame:
         F.avg("vacancy_days").alias("mean_vacancy_days"),
         F.max("vacancy_days").alias("longest_vacancy_days"),
     )
+
+
+# Duration bands of the vacancy trend, in whole years vacant: (label, lowest, highest).
+DURATION_BANDS: tuple[tuple[str, int | None, int | None], ...] = (
+    ("not yet vacant", None, -1),
+    ("under 1 year", 0, 0),
+    ("1 to 3 years", 1, 2),
+    ("3 to 5 years", 3, 4),
+    ("5 years or more", 5, None),
+)
+
+
+def vacancy_duration_bands(history: DataFrame) -> DataFrame:
+    """Per export date, status and duration band: vacant-site rows and distinct sites.
+
+    Bands follow whole years vacant (days / 365 truncated toward zero); a vacancy dated
+    after the export more than 364 days away falls in 'not yet vacant'.
+    """
+    from pyspark.sql import functions as F
+
+    years = F.expr("CAST(vacancy_days DIV 365 AS BIGINT)")
+    band = None
+    for label, low, high in DURATION_BANDS:
+        cond = F.lit(True)
+        if low is not None:
+            cond = cond & (years >= low)
+        if high is not None:
+            cond = cond & (years <= high)
+        band = F.when(cond, F.lit(label)) if band is None else band.when(cond, F.lit(label))
+    return history.withColumn("duration_band", band).groupBy("export_date", "vacancy_status", "duration_band").agg(
+        F.count(F.lit(1)).alias("sites"),
+        F.count_distinct("site_no").alias("distinct_sites"),
+    )
