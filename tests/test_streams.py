@@ -56,8 +56,9 @@ def test_deal_feed_stream_in_batches_equals_one_merge(spark, odd_dir, work):
     feed = f"{odd_dir}/leasing_deals.parquet"
     split_feed(feed, 5, f"{work}/feed")
     stream = streams.read_deal_stream(spark, f"{work}/feed", max_files_per_trigger=1)
-    streams.deal_feed_stream(spark, stream, f"{work}/table", f"{work}/ckpt")
+    streams.deal_feed_stream(spark, stream, f"{work}/table", f"{work}/ckpt", compact_every=2)
     assert len([p for p in os.listdir(f"{work}/table") if p.startswith("batch=")]) == 5
+    assert sorted(os.listdir(f"{work}/table/_compacted")) == ["upto=1", "upto=3"]
     result = deal_log.read_current(spark, f"{work}/table")
     assert_same_rows(result, duck_connection(odd_dir).sql(reference_sql("deal_feed_stream")), "deal_feed_stream")
 
@@ -144,3 +145,22 @@ def test_current_deals_ignore_arrival_order(spark, odd_dir):
     a = current_deals(feed)
     b = current_deals(feed.orderBy("ingested_at", ascending=False).repartition(5))
     assert rows_of(a.collect()) == rows_of(b.collect())
+
+
+def test_compaction_keeps_the_table_and_becomes_the_read_base(spark, odd_dir, work):
+    feed = spark.read.parquet(f"{odd_dir}/leasing_deals.parquet")
+    parts = feed.randomSplit([0.2] * 5, seed=11)
+    table = f"{work}/deals"
+    for k, part in enumerate(parts[:3]):
+        deal_log.merge_deal_updates(spark, part, table, k)
+    assert deal_log.compact(spark, table, 2)
+    assert not deal_log.compact(spark, table, 2)
+    for k, part in enumerate(parts[3:], start=3):
+        deal_log.merge_deal_updates(spark, part, table, k)
+    merged = deal_log.read_current(spark, table)
+    assert rows_of(merged.collect()) == rows_of(current_deals(feed).collect())
+    log = deal_log.read_log(spark, table)
+    assert sorted({r.batch for r in log.select("batch").distinct().collect()}) == [2, 3, 4]
+    # Reads before the compaction still see only their own batches.
+    early = deal_log.read_current(spark, table, upto_batch=1)
+    assert rows_of(early.collect()) == rows_of(current_deals(parts[0].unionByName(parts[1])).collect())

@@ -8,8 +8,10 @@ per deal, the version with the greatest modified_at over all batches. So:
 * rerunning a batch (after a stop) rewrites the same folder, so the table is unchanged;
 * an upsert writes only the batch's own deals, not the whole table.
 
-Tables like this grow with every batch; :func:`compact` writes the merged state as a
-new base folder that later reads start from, without removing earlier folders.
+Tables like this grow with every batch; :func:`compact` writes the merged state of all
+batches up to an id under ``_compacted/upto=<id>`` (a folder Spark's partition discovery
+skips). Reads start from the newest such base and add only later batches, so read cost
+stops growing with the table's age. Earlier folders are left in place.
 """
 
 from __future__ import annotations
@@ -21,6 +23,8 @@ from pyspark.sql.utils import AnalysisException
 from towerlens.operators.deals import DEAL_COLUMNS, current_deals
 
 BATCH_COL = "batch"
+# Folder of compacted bases; the leading underscore keeps it out of partition discovery.
+COMPACTED = "_compacted"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -43,18 +47,45 @@ def append_batch(versions: DataFrame, table_path: str, batch_id: int) -> None:
     reduced.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/{BATCH_COL}={int(batch_id)}")
 
 
+def _compactions(spark: SparkSession, table_path: str) -> list[int]:
+    """Batch ids of the finished compactions of a table, ascending."""
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(f"{table_path.rstrip('/')}/{COMPACTED}")
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(base):
+        return []
+    ids = []
+    for status in fs.listStatus(base):
+        name = status.getPath().getName()
+        done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+        if name.startswith("upto=") and fs.exists(done):
+            ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)
+
+
 def read_log(spark: SparkSession, table_path: str, upto_batch: int | None = None, before_batch: int | None = None) -> DataFrame | None:
-    """All logged versions (optionally of batches up to or before an id); None when empty."""
+    """Logged versions of batches up to or before an id (all when None); None when empty.
+
+    The newest compaction within the range replaces the batches it covers.
+    """
     if not path_exists(spark, table_path):
         return None
+    limit = upto_batch if upto_batch is not None else (None if before_batch is None else before_batch - 1)
+    bases = [k for k in _compactions(spark, table_path) if limit is None or k <= limit]
     try:
         log = spark.read.parquet(table_path)
     except AnalysisException:
-        return None
-    if upto_batch is not None:
-        log = log.where(F.col(BATCH_COL) <= F.lit(int(upto_batch)))
-    if before_batch is not None:
-        log = log.where(F.col(BATCH_COL) < F.lit(int(before_batch)))
+        log = None
+    if log is not None:
+        if limit is not None:
+            log = log.where(F.col(BATCH_COL) <= F.lit(int(limit)))
+        if bases:
+            log = log.where(F.col(BATCH_COL) > F.lit(bases[-1]))
+    if bases:
+        base = spark.read.parquet(f"{table_path.rstrip('/')}/{COMPACTED}/upto={bases[-1]}").withColumn(
+            BATCH_COL, F.lit(bases[-1])
+        )
+        log = base if log is None else base.unionByName(log.select(*base.columns))
     return log
 
 
@@ -74,11 +105,15 @@ def merge_deal_updates(spark: SparkSession, updates: DataFrame, table_path: str,
     return read_current(spark, table_path)
 
 
-def compact(spark: SparkSession, table_path: str, batch_id: int) -> None:
-    """Write the merged state of all batches up to ``batch_id`` as one batch folder.
+def compact(spark: SparkSession, table_path: str, batch_id: int) -> bool:
+    """Write the merged state of all batches up to ``batch_id`` as a new read base.
 
-    The compacted batch holds the newest version per deal, so reads that start from it
-    give the same table while scanning fewer rows.
+    Returns False when that compaction already exists; a half-written attempt (no
+    ``_SUCCESS`` marker) is ignored by readers.
     """
+    if int(batch_id) in _compactions(spark, table_path):
+        return False
     merged = read_current(spark, table_path, upto_batch=batch_id)
-    merged.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/{BATCH_COL}={int(batch_id)}")
+    target = f"{table_path.rstrip('/')}/{COMPACTED}/upto={int(batch_id)}"
+    merged.write.mode("overwrite").parquet(target)
+    return True

@@ -18,7 +18,7 @@ from towerlens.config import CLOSED_DEAL_STATUSES
 from towerlens.operators.deals import DEAL_COLUMNS, SUMMARY_COLUMNS, current_deals, deal_summary
 from towerlens.operators.filters import is_open_deal
 from towerlens.operators.scan import exclusive_running_max
-from towerlens.sources.deal_log import BATCH_COL, append_batch, is_file, read_current, read_log
+from towerlens.sources.deal_log import BATCH_COL, append_batch, compact, is_file, read_current, read_log
 
 # A version is late when an earlier-arrived version is this much newer.
 LATE_AFTER = dt.timedelta(days=31)
@@ -52,11 +52,24 @@ def _start(stream: DataFrame, handler, checkpoint: str, once: bool = True) -> St
 # Current deals ----------------------------------------------------------------------
 
 
-def deal_feed_stream(spark: SparkSession, stream: DataFrame, table_path: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Keep the current-deals table up to date from the streamed feed."""
+# The current-deals log is compacted after every this many micro-batches.
+COMPACT_EVERY = 50
+
+
+def deal_feed_stream(
+    spark: SparkSession,
+    stream: DataFrame,
+    table_path: str,
+    checkpoint: str,
+    once: bool = True,
+    compact_every: int = COMPACT_EVERY,
+) -> StreamingQuery:
+    """Keep the current-deals table up to date from the streamed feed, compacting it now and then."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         append_batch(batch, table_path, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact(spark, table_path, batch_id)
 
     query = _start(stream, upsert, checkpoint, once)
     if once:
