@@ -106,43 +106,53 @@ def _leases(spark, tables_dir, export_date=DEFAULT_EXPORT_DATE) -> DataFrame:
 
 
 def built_sites_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
+    """Sites of the export whose construction status is built or unknown."""
     return without_order(filters.built_sites(_sites(spark, tables_dir, export_date)))
 
 
 def cluster_primary_sites_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
+    """Sites of the export that are their own cluster's primary site."""
     return without_order(filters.cluster_primary_sites(_sites(spark, tables_dir, export_date)))
 
 
 def leases_by_activity_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE, flag: str = "Yes") -> DataFrame:
+    """Lease rows of the export whose active flag equals ``flag`` exactly."""
     return without_order(filters.leases_by_activity(_leases(spark, tables_dir, export_date), flag))
 
 
 def pending_leases_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
+    """Inactive leases without termination that commenced after the cutoff: planned tenants."""
     return without_order(filters.pending_leases(_leases(spark, tables_dir, export_date), export_date))
 
 
 def recent_sites_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
+    """Sites of the export started after the 18-month cutoff."""
     return without_order(filters.recent_sites(_sites(spark, tables_dir, export_date), export_date))
 
 
 def recently_stacked_sites_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
+    """Sites of the export with a tower-stacked notice after the cutoff."""
     return without_order(filters.recently_stacked_sites(_sites(spark, tables_dir, export_date), export_date))
 
 
 def unmarketable_sites_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
+    """Sites of the export not listed on the web, unknown flags included."""
     return without_order(filters.unmarketable_sites(_sites(spark, tables_dir, export_date)))
 
 
 def open_ended_leases_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
+    """Lease rows of the export without a termination date."""
     return without_order(filters.open_ended_leases(_leases(spark, tables_dir, export_date)))
 
 
 def open_deals_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
+    """Current deal versions as of the run date that are neither executed nor dead."""
     deals = read_table(spark, tables_dir, DEALS)
     return deal_ops.open_deals(deals, export_date).select(*deal_ops.DEAL_COLUMNS)
 
 
 def recent_sites_with_lease_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
+    """Eligible sites started after the cutoff that already carry a lease row."""
     sites, leases = _sites(spark, tables_dir, export_date), _leases(spark, tables_dir, export_date)
     return without_order(vacancy.recent_sites_with_lease(sites, leases, export_date))
 
@@ -151,6 +161,7 @@ def recent_sites_with_lease_job(spark: SparkSession, tables_dir: str, export_dat
 
 
 def vacant_sites_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
+    """Eligible sites of the export without any of the five exclusions."""
     sites, leases = _sites(spark, tables_dir, export_date), _leases(spark, tables_dir, export_date)
     return without_order(vacancy.vacant_sites(sites, leases, export_date))
 
@@ -161,26 +172,31 @@ def _vacancies(spark, tables_dir, export_date=DEFAULT_EXPORT_DATE, lease_pick="l
 
 
 def add_vacancy_time_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE, lease_pick: str = "latest") -> DataFrame:
+    """Vacant sites with status, termination and vacancy dates, and duration."""
     return without_order(_vacancies(spark, tables_dir, export_date, lease_pick))
 
 
 def lease_profile_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
+    """One row of lease facts per site of the export."""
     profile = lease_profile(_leases(spark, tables_dir, export_date), F.lit(export_date), LOOKBACK_MONTHS, keys=("site_no",))
     return profile.select("site_no", "n_leases", "has_active", "has_pending", "has_open_ended", "last_termination", "first_listed_termination")
 
 
 def latest_termination_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
+    """Each site's lease row with the latest termination date."""
     rows = latest_termination(_leases(spark, tables_dir, export_date))
     return rows.select("site_no", "lease_no", "is_active", "commencement_date", "termination_date")
 
 
 def split_by_lease_history_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
+    """Vacant sites labelled as vacant after a lease or never leased."""
     sites, leases = _sites(spark, tables_dir, export_date), _leases(spark, tables_dir, export_date)
     vacant = vacancy.vacant_sites(sites, leases, export_date)
     return without_order(vacancy.split_by_lease_history(vacant, leases))
 
 
 def exclude_open_ended_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
+    """Vacant sites without any open-ended lease."""
     sites, leases = _sites(spark, tables_dir, export_date), _leases(spark, tables_dir, export_date)
     vacant = vacancy.vacant_sites(sites, leases, export_date)
     return without_order(vacancy.exclude_open_ended(vacant, leases))
@@ -193,32 +209,39 @@ def _terminated(spark, tables_dir, export_date):
 
 
 def attach_termination_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
+    """Vacant sites without open-ended leases, with their latest lease termination."""
     rows, _ = _terminated(spark, tables_dir, export_date)
     return without_order(rows)
 
 
 def vacancy_date_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
+    """The date from which each vacant site counts as vacant."""
     rows, leases = _terminated(spark, tables_dir, export_date)
     return vacancy.vacancy_date(rows, leases)
 
 
 def format_dates_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
+    """The vacancy list's dates as MM/dd/yyyy report text."""
     return vacancy.format_dates(_vacancies(spark, tables_dir, export_date))
 
 
 def vacancy_duration_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE, as_of: dt.date | None = None) -> DataFrame:
+    """Vacancy length in days, months and years up to ``as_of`` (the run date by default)."""
     return vacancy.vacancy_duration(_vacancies(spark, tables_dir, export_date), as_of or export_date)
 
 
 def first_row_per_site_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
+    """One vacancy row per site, picked the way the report picks it."""
     return without_order(report.first_row_per_site(_vacancies(spark, tables_dir, export_date)))
 
 
 def report_columns_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
+    """Vacancy rows without working and contact columns."""
     return without_order(report.report_columns(_vacancies(spark, tables_dir, export_date)))
 
 
 def require_start_date_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
+    """Vacancy rows whose site has a start date."""
     return without_order(filters.require_start_date(_vacancies(spark, tables_dir, export_date)))
 
 
@@ -228,6 +251,7 @@ def vacancy_changes_job(
     previous_date: dt.date = PREVIOUS_EXPORT_DATE,
     current_date: dt.date = DEFAULT_EXPORT_DATE,
 ) -> DataFrame:
+    """Sites newly vacant and sites no longer vacant between two exports."""
     previous = _vacancies(spark, tables_dir, previous_date)
     current = _vacancies(spark, tables_dir, current_date)
     return changes.vacancy_changes(previous, current)
@@ -263,12 +287,14 @@ def vacancy_duration_bands_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def vacancy_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vacancy status and duration of every site at every export date, in one plan."""
     sites = read_table(spark, tables_dir, SITES)
     leases = read_table(spark, tables_dir, LEASES)
     return history.vacancy_history(sites, leases)
 
 
 def approx_vacancy_days_quantiles_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
+    """Approximate median and 90th percentile of vacancy days per status."""
     return stats.approx_vacancy_days_quantiles(_vacancies(spark, tables_dir, export_date))
 
 
@@ -276,6 +302,7 @@ def approx_vacancy_days_quantiles_job(spark: SparkSession, tables_dir: str, expo
 
 
 def deal_summary_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
+    """Per site: open deals as of the run date and which major carriers have one."""
     deals = read_table(spark, tables_dir, DEALS)
     return deal_ops.deal_summary(deal_ops.open_deals(deals, export_date))
 
@@ -286,40 +313,48 @@ def stale_deal_audit_job(spark: SparkSession, tables_dir: str, export_date: dt.d
 
 
 def attach_deals_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
+    """Vacancy rows with open-deal counts and carrier flags, defaulting to none."""
     deals = read_table(spark, tables_dir, DEALS)
     summary = deal_ops.deal_summary(deal_ops.open_deals(deals, export_date))
     return without_order(report.attach_deals(_vacancies(spark, tables_dir, export_date), summary))
 
 
 def attach_demand_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
+    """Vacancy rows with the carrier scores and need labels of the site's first demand row."""
     demand = read_table(spark, tables_dir, DEMAND)
     return without_order(report.attach_demand(_vacancies(spark, tables_dir, export_date), demand))
 
 
 def latest_decom_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each site's most recently created decommission project."""
     return latest_decom(read_table(spark, tables_dir, DECOM))
 
 
 def attach_decom_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
+    """Vacancy rows with the latest decommission project's status and date."""
     latest = latest_decom(read_table(spark, tables_dir, DECOM))
     return without_order(report.attach_decom(_vacancies(spark, tables_dir, export_date), latest))
 
 
 def latest_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the newest financial download, by the number in its file name."""
     return without_order(latest_snapshot(read_table(spark, tables_dir, FINANCIALS)))
 
 
 def attach_financials_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
+    """Vacancy rows with the site's measures from the newest financial download."""
     newest = latest_snapshot(read_table(spark, tables_dir, FINANCIALS))
     return without_order(report.attach_financials(_vacancies(spark, tables_dir, export_date), newest))
 
 
 def parse_dates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decommission created dates read from their mixed formats; unreadable text fails."""
     decom = read_table(spark, tables_dir, DECOM)
     return with_created_at(decom).select("project_id", "created_date", "created_at")
 
 
 def carriers_with_need_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many carriers show high need or new coverage on each demand row."""
     demand = read_table(spark, tables_dir, DEMAND)
     return demand.select("site_no", "att_overall_need", "vzw_overall_need", "tmo_overall_need", carriers_with_need().alias("carriers_with_need"))
 
@@ -334,31 +369,38 @@ def _pairs(spark, tables_dir, export_date=DEFAULT_EXPORT_DATE, radius: float = S
 
 
 def radius_join_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
+    """All site and high-rent tower pairs within half a mile, with distance."""
     return _pairs(spark, tables_dir, export_date)
 
 
 def nearest_per_owner_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
+    """The nearest high-rent tower per site and owner group."""
     return nearest_per_owner(_pairs(spark, tables_dir, export_date))
 
 
 def pivot_nearby_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
+    """Nearest ATT, T-Mobile and Verizon tower names per site."""
     return pivot_nearby(nearest_per_owner(_pairs(spark, tables_dir, export_date)))
 
 
 def nearby_hrr_report_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
+    """For every site with a near tower, the nearest tower of each major owner."""
     return pivot_nearby(nearest_per_owner(_pairs(spark, tables_dir, export_date)))
 
 
 def hrr_counts_within_radius_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
+    """Towers per site and owner group within half a mile, and the nearest distance."""
     return hrr_counts_within_radius(_pairs(spark, tables_dir, export_date))
 
 
 def attach_nearby_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
+    """Vacancy rows with the nearest major-owner tower names."""
     pivot = pivot_nearby(nearest_per_owner(_pairs(spark, tables_dir, export_date)))
     return without_order(report.attach_nearby(_vacancies(spark, tables_dir, export_date), pivot))
 
 
 def owner_name_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each tower's owner group: the owner text up to its first space."""
     towers = read_table(spark, tables_dir, HRR_TOWERS)
     return towers.select("tower_id", "site_owner", owner_group(F.col("site_owner")).alias("owner_group"))
 
@@ -393,6 +435,7 @@ def vacancy_report_job(spark: SparkSession, tables_dir: str, export_date: dt.dat
 
 
 def write_report_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
+    """The report written as its dated partition (replacing only that date), read back."""
     table, _ = _publish_report(spark, tables_dir, export_date)
     return sinks.read_report(spark, table, export_date)
 
@@ -415,14 +458,17 @@ def _report_rows(spark, tables_dir, export_date) -> DataFrame:
 
 
 def carrier_opportunities_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
+    """Report sites where a carrier shows need but has no open deal."""
     return report.carrier_opportunities(_report_rows(spark, tables_dir, export_date))
 
 
 def vacant_cost_by_market_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
+    """Operating cost and cash flow of vacant sites per state or province."""
     return report.vacant_cost_by_market(_report_rows(spark, tables_dir, export_date))
 
 
 def vacancy_summary_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
+    """Report sites by status and whole years vacant, with coverage counts."""
     return report.vacancy_summary(_report_rows(spark, tables_dir, export_date))
 
 
@@ -432,16 +478,19 @@ def vacancy_summary_job(spark: SparkSession, tables_dir: str, export_date: dt.da
 def site_attribute_changes_job(
     spark: SparkSession, tables_dir: str, previous_date: dt.date = PREVIOUS_EXPORT_DATE, current_date: dt.date = DEFAULT_EXPORT_DATE
 ) -> DataFrame:
+    """Site attributes that changed between two exports."""
     return changes.site_attribute_changes(_sites(spark, tables_dir, previous_date), _sites(spark, tables_dir, current_date))
 
 
 def lease_changes_job(
     spark: SparkSession, tables_dir: str, previous_date: dt.date = PREVIOUS_EXPORT_DATE, current_date: dt.date = DEFAULT_EXPORT_DATE
 ) -> DataFrame:
+    """Leases added, removed or changed between two exports."""
     return changes.lease_changes(_leases(spark, tables_dir, previous_date), _leases(spark, tables_dir, current_date))
 
 
 def duplicate_site_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sites listed more than once in one export, and whether the copies agree."""
     return audits.duplicate_site_audit(read_table(spark, tables_dir, SITES))
 
 
@@ -450,23 +499,28 @@ def _feeds(spark, tables_dir) -> dict[str, DataFrame]:
 
 
 def orphan_reference_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed site keys matching no site, and whether tidying would match."""
     return audits.orphan_reference_audit(read_table(spark, tables_dir, SITES), _feeds(spark, tables_dir))
 
 
 def validate_exports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per export that exact-match rules would silently mishandle."""
     feeds = _feeds(spark, tables_dir)
     return audits.validate_exports(read_table(spark, tables_dir, SITES), feeds[LEASES], feeds)
 
 
 def deal_status_transitions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of consecutive status pairs across deal versions."""
     return deal_ops.deal_status_transitions(read_table(spark, tables_dir, DEALS))
 
 
 def approx_distinct_deal_sites_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per creation month and carrier: distinct deals and approximate distinct sites."""
     return stats.approx_distinct_deal_sites(read_table(spark, tables_dir, DEALS))
 
 
 def cluster_roots_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
+    """Each site's cluster root and hop count, following cluster pointers."""
     ensure_checkpoint_dir(spark)
     return cluster_roots(_sites(spark, tables_dir, export_date))
 
@@ -475,17 +529,20 @@ def cluster_roots_job(spark: SparkSession, tables_dir: str, export_date: dt.date
 
 
 def lookback_cutoff_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 18-month cutoff of each export date."""
     days = read_table(spark, tables_dir, SITES).select("export_date").distinct()
     return days.select("export_date", date_fns.lookback_cutoff(F.col("export_date")).alias("cutoff"))
 
 
 def date_stamp_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The run-date stamps used in export, output and report names."""
     days = read_table(spark, tables_dir, SITES).select("export_date").distinct()
     stamps = date_fns.date_stamps(F.col("export_date"))
     return days.select("export_date", *[c.alias(n) for n, c in stamps.items()])
 
 
 def dated_snapshot_job(spark: SparkSession, tables_dir: str, run_date: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
+    """The site export of ``run_date``, or of the default export when that date has none."""
     return without_order(dated_snapshot(read_table(spark, tables_dir, SITES), run_date))
 
 
@@ -493,18 +550,22 @@ def dated_snapshot_job(spark: SparkSession, tables_dir: str, run_date: dt.date =
 
 
 def ingest_sites_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conformed site table partitioned by export date, with row positions."""
     return ingest.ingest_sites(spark, tables_dir, _fresh(spark, tables_dir, "conformed/tower_sites"))
 
 
 def ingest_leases_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conformed lease table partitioned by export date, with row positions."""
     return ingest.ingest_leases(spark, tables_dir, _fresh(spark, tables_dir, "conformed/tenant_leases"))
 
 
 def ingest_demand_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conformed carrier-demand table with row positions."""
     return ingest.ingest_demand(spark, tables_dir, _fresh(spark, tables_dir, "conformed/carrier_demand"))
 
 
 def ingest_decom_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conformed decommission table with parsed dates; unreadable dates quarantined."""
     return ingest.ingest_decom(
         spark,
         tables_dir,
@@ -514,10 +575,12 @@ def ingest_decom_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_financials_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest financial download as a conformed per-site table."""
     return ingest.ingest_financials(spark, tables_dir, _fresh(spark, tables_dir, "conformed/site_financials"))
 
 
 def ingest_hrr_towers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conformed high-rent towers with owner groups; unusable coordinates quarantined."""
     return ingest.ingest_hrr_towers(
         spark,
         tables_dir,
@@ -547,6 +610,7 @@ def merge_deal_updates_job(spark: SparkSession, tables_dir: str, export_date: dt
 
 
 def deal_feed_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current-deals table kept up to date from the deal feed read as a stream."""
     from towerlens.sources import deal_log
     from towerlens.streaming import deals as streams
 
@@ -558,6 +622,7 @@ def deal_feed_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def open_deal_summary_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-site open-deal summaries maintained as deal versions stream in."""
     from towerlens.streaming import deals as streams
 
     ensure_checkpoint_dir(spark)
@@ -568,6 +633,7 @@ def open_deal_summary_stream_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def deal_activity_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily deal updates per carrier from the streamed feed, late versions set aside."""
     from towerlens.streaming import deals as streams
 
     ensure_checkpoint_dir(spark)
@@ -578,6 +644,7 @@ def deal_activity_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def deal_dedup_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each deal version written once from the streamed feed."""
     from towerlens.streaming import deals as streams
 
     ensure_checkpoint_dir(spark)
