@@ -68,7 +68,7 @@ def orphan_reference_audit(sites: DataFrame, feeds: dict[str, DataFrame]) -> Dat
     return out
 
 
-def _checks(table: str, df: DataFrame, checks: list[tuple[str, object]]) -> DataFrame:
+def _check_counts(table: str, df: DataFrame, checks: list[tuple[str, object]]) -> DataFrame:
     """One row per check, even when its count is 0: a global aggregate, then unpivot."""
     agg = df.agg(*[F.count(F.when(cond, F.lit(1))).alias(name) for name, cond in checks])
     entries = F.array(*[F.struct(F.lit(name).alias("check_name"), F.col(name).alias("bad_rows")) for name, _ in checks])
@@ -77,8 +77,8 @@ def _checks(table: str, df: DataFrame, checks: list[tuple[str, object]]) -> Data
     )
 
 
-def _weighted_checks(table: str, df: DataFrame, checks: list[tuple[str, object]]) -> DataFrame:
-    """Like :func:`_checks` over pre-counted rows: each row stands for ``_rows`` input rows."""
+def _weighted_check_counts(table: str, df: DataFrame, checks: list[tuple[str, object]]) -> DataFrame:
+    """Like :func:`_check_counts` over pre-counted rows: each row stands for ``_rows`` input rows."""
     agg = df.agg(*[F.coalesce(F.sum(F.when(cond, F.col("_rows"))), F.lit(0)).alias(name) for name, cond in checks])
     entries = F.array(*[F.struct(F.lit(name).alias("check_name"), F.col(name).alias("bad_rows")) for name, _ in checks])
     return agg.select(F.lit(table).alias("table_name"), F.explode(entries).alias("e")).select(
@@ -93,8 +93,8 @@ def validate_exports(sites: DataFrame, leases: DataFrame, feeds: dict[str, DataF
     status, web = F.col("status_of_progress"), F.col("display_on_web")
     lat, lon = F.col("latitude"), F.col("longitude")
     parts = [
-        _weighted_checks("tower_sites", site_counts, [("duplicate_site_rows", F.col("_rows") > 1)]),
-        _checks(
+        _weighted_check_counts("tower_sites", site_counts, [("duplicate_site_rows", F.col("_rows") > 1)]),
+        _check_counts(
             "tower_sites",
             sites,
             [
@@ -110,7 +110,7 @@ def validate_exports(sites: DataFrame, leases: DataFrame, feeds: dict[str, DataF
     lease_counts = leases.groupBy(*keys, "is_active").agg(F.count(F.lit(1)).alias("_rows"))
     l = lease_counts.join(export_keys, keys, "left")
     parts.append(
-        _weighted_checks(
+        _weighted_check_counts(
             "tenant_leases",
             l,
             [
@@ -125,7 +125,7 @@ def validate_exports(sites: DataFrame, leases: DataFrame, feeds: dict[str, DataF
             continue
         counts = feeds[table].groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_rows"))
         f = counts.join(known, "_key", "left")
-        parts.append(_weighted_checks(table, f, [("unknown_site", F.col("_key").isNull() | F.col("_known").isNull())]))
+        parts.append(_weighted_check_counts(table, f, [("unknown_site", F.col("_key").isNull() | F.col("_known").isNull())]))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
