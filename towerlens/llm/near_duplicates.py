@@ -95,7 +95,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     places = described.where("node is not null").groupBy("node").agg(F.min("row_key").alias("row_key"), F.first("bands").alias("bands"))
     banded = places.select("node", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("nodes")).where("nodes > 1")
-    members = stored(banded.join(shared, "band"), "band-members")
+    # Stored before the join, so that Spark can split the rows of a band that very many share.
+    members = stored(banded.join(stored(shared, "shared-bands"), "band"), "band-members")
 
     pairs = stored(members.where("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct(), "near-pairs")
     links = _confirmed(pairs, keyed, places)

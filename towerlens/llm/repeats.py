@@ -132,12 +132,18 @@ def divided(step: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFra
 
 
 def _compared(parts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Of ``parts``: those whose strings all repeat, and one of each text left to divide."""
+    """Of ``parts``: those whose strings all repeat, and one of each text left to divide.
+
+    Sums by core and by text are stored before they are joined, so that Spark can split the
+    rows of a core or text that very many documents share.
+    """
     cores = parts.groupBy("core").agg(F.count(F.lit(1)).alias("times"), F.min("full").alias("_f1"), F.max("full").alias("_f2")).where("times > 1")
-    repeated = stored(parts.join(cores, "core").select("row_key", "start", "n", "trigger", "full", (F.col("_f1") != F.col("_f2")).alias("differ")), "repeated-parts")
+    repeated = parts.join(stored(cores, "repeated-cores"), "core")
+    repeated = stored(repeated.select("row_key", "start", "n", "trigger", "full", (F.col("_f1") != F.col("_f2")).alias("differ")), "repeated-parts")
     texts = repeated.groupBy("full").agg(
         F.count(F.lit(1)).alias("times"), F.min(F.struct("row_key", "start", "n", "trigger")).alias("one"), F.max("differ").alias("differ")
     )
+    texts = stored(texts, "repeated-texts")
     whole = repeated.join(texts.where("times > 1").select("full"), "full").select("row_key", "start", "n")
     return whole, texts.where("differ").select("one.*")
 
