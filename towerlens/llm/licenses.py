@@ -73,7 +73,8 @@ NAMES = (
     ("gpl-2.0", "general", r"(?:gnu )?general public licen[sc]e(?: version)? v?2(?: 0)?"),
     ("gpl-3.0", "general", r"(?:gnu )?general public licen[sc]e(?: version)? v?3(?: 0)?"),
     ("isc", "isc", r"isc"),
-    ("lgpl-2.1", "lesser", r"(?:gnu )?lesser general public(?: licen[sc]e(?: version)? v?2(?: 1)?)?"),
+    ("lgpl", "lesser", r"(?:gnu )?lesser general public"),
+    ("lgpl-2.1", "lesser", r"(?:gnu )?lesser general public licen[sc]e(?: version)? v?2(?: 1)?"),
     ("lgpl-3.0", "lesser", r"(?:gnu )?lesser general public licen[sc]e(?: version)? v?3(?: 0)?"),
     ("lppl", "latex", r"latex project public"),
     ("mit", "mit", r"mit"),
@@ -102,7 +103,7 @@ PHRASINGS = (
     (GRANT, r"(?:dual )?licen[sc]ed under(?: the)?(?: terms of)?(?: the)? {name}(?: licen[sc]e)?"),
     (GRANT, r"(?:released|distributed|available|published|provided|made available) under(?: the)?(?: terms of)?(?: the)? {name}(?: licen[sc]e)?"),
     (GRANT, r"spdx licen[sc]e identifier {name}"),
-    (MENTION, r"{name} licen[sc]e"),
+    (MENTION, r"{name}(?: licen[sc]e|(?<=[0-9]))"),
 )
 
 # Wordings that identify a notice by themselves: (label, keyword, pattern).

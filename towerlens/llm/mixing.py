@@ -112,10 +112,12 @@ def mix_sources(
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     thresholds = _thresholds(sized, source_targets(sizes, weights, budget_share, most_repeats))
     chosen = thresholds.select(F.col("source").alias("_s"), "source_size", "target", "whole", "prefix")
+    # The limit matters to documents without words, which add nothing to any sum.
+    copies = F.col("whole") + (F.col("hash") < F.col("prefix")).cast("bigint")
     return (
         _measured(docs, id_col, text_col, source_col)
         .join(chosen, F.col("source").eqNullSafe(F.col("_s")), "left")
-        .select("doc", "size", "source_size", "target", (F.col("whole") + (F.col("hash") < F.col("prefix")).cast("bigint")).alias("copies"))
+        .select("doc", "size", "source_size", "target", F.least(copies, F.ceil(F.lit(most_repeats))).alias("copies"))
     )
 
 

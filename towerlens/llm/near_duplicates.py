@@ -59,13 +59,13 @@ def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         texts = batch["text"].tolist()
         for start, end in slices(texts):
             sets = shingle_sets(texts[start:end])
-            part = batch.iloc[start:end][["row_key", "id"]].assign(n_shingles=[len(s) for s in sets], node=None, bands=None)
             full = [i for i, s in enumerate(sets) if len(s)]
+            nodes, bands = [None] * len(sets), [None] * len(sets)
             if full:
-                nodes = [int(mixed(s).sum().astype(np.int64)) for s in sets if len(s)]
-                keys = list(band_keys([sets[i] for i in full]).astype(np.int64))
-                part["node"] = pd.Series(nodes, part.index[full], dtype="Int64")
-                part["bands"] = pd.Series(keys, part.index[full], dtype=object)
+                for i, keys in zip(full, band_keys([sets[i] for i in full]).astype(np.int64), strict=True):
+                    nodes[i], bands[i] = int(mixed(sets[i]).sum().astype(np.int64)), keys
+            part = batch.iloc[start:end][["row_key", "id"]].assign(n_shingles=[len(s) for s in sets])
+            part["node"], part["bands"] = pd.array(nodes, "Int64"), pd.Series(bands, part.index, dtype=object)
             yield part
 
 
@@ -88,8 +88,8 @@ def _confirmed(pairs: DataFrame, keyed: DataFrame, places: DataFrame) -> DataFra
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: id, n_shingles and component_id, the least id among the documents
-    that links lead to."""
+    """One row per document: id, n_shingles, component_id (the least id among the documents that
+    links lead to), row_key (of its id and text) and kept_key, that of the group's first."""
     keyed = docs.select(F.xxhash64(id_col, text_col).alias("row_key"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     described = stored(keyed.mapInPandas(_describe, "row_key bigint, id bigint, n_shingles bigint, node bigint, bands array<bigint>"), "signatures")
     places = described.where("node is not null").groupBy("node").agg(F.min("row_key").alias("row_key"), F.first("bands").alias("bands"))
@@ -105,20 +105,28 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     several = split.groupBy("band").agg(F.min("component").alias("_c1"), F.max("component").alias("_c2")).where("_c1 != _c2").select("band")
     apart = split.join(several, "band").select("band", "node", "component", "first")
     other = apart.select("band", F.col("node").alias("b"), F.col("component").alias("component_b"))
-    more = apart.where("node != first").withColumnRenamed("node", "a").join(other.where("b is not null"), "band").where("a < b and component != component_b")
+    more = apart.where("node != first").withColumnRenamed("node", "a").join(other, "band").where("a < b and component != component_b")
     more = stored(more.select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti"), "near-pairs")
     if not more.isEmpty():
         found = connected_components(links.union(_confirmed(more, keyed, places)))
 
-    grouped = described.drop("bands", "row_key").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    least = grouped.where("component is not null").groupBy("component").agg(F.min("id").alias("component_id"))
-    return grouped.join(least, "component", "left").select("id", "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
+    grouped = described.drop("bands").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    least = (
+        grouped.where("component is not null")
+        .groupBy("component")
+        .agg(F.min("id").alias("component_id"), F.min_by("row_key", F.struct(F.col("id").isNull(), "id", "row_key")).alias("_kept"))
+    )
+    return grouped.join(least, "component", "left").select(
+        "id", "n_shingles", F.coalesce("component_id", "id").alias("component_id"), "row_key", F.coalesce("_kept", "row_key").alias("kept_key")
+    )
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document (of the least doc_id) left of each group."""
-    kept = near_duplicate_groups(docs).where("id <=> component_id").select("id").distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["id"]), "left_semi")
+    """``docs`` with one document (of the least doc_id) left of each group, and one of rows that
+    agree in id and text."""
+    kept = near_duplicate_groups(docs).where("row_key = kept_key").select("row_key").distinct()
+    whole = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    return whole.join(kept, "row_key").dropDuplicates(["row_key"]).select("doc.*")
 
 
 def duplicates_report(spark: SparkSession, tables_dir: str) -> DataFrame:
