@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+from pyspark.sql import functions as F
+
 from tests.conftest import data_root
 from towerlens import jobs
 
@@ -27,10 +29,10 @@ def test_vacancy_day_quantiles_are_values_within_one_percent_of_rank(spark):
 
 def test_distinct_deal_sites_within_five_percent(spark):
     tables = f"{data_root()}/sf0.01"
-    exact = {
-        (r.month, r.reporting_relationship): (r.deals, r.sites)
-        for r in jobs.approx_distinct_deal_sites_exact(spark, tables).collect()
-    }
+    month = F.trunc(F.to_date("created_at"), "month").alias("month")
+    counted = spark.read.parquet(f"{tables}/leasing_deals.parquet").groupBy(month, "reporting_relationship")
+    counted = counted.agg(F.count_distinct("deal_id").alias("deals"), F.count_distinct("site_number").alias("sites"))
+    exact = {(r.month, r.reporting_relationship): (r.deals, r.sites) for r in counted.collect()}
     rows = jobs.approx_distinct_deal_sites_job(spark, tables).collect()
     assert len(rows) == len(exact)
     close = 0

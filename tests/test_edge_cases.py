@@ -102,11 +102,11 @@ def test_lease_pick(spark):
     )
     latest = jobs.add_vacancy_time_job(spark, folder).collect()
     first = jobs.add_vacancy_time_job(spark, folder, lease_pick="first").collect()
-    every = jobs.add_vacancy_time_job(spark, folder, lease_pick="all").collect()
+    every = jobs.vacancy_time_per_lease_job(spark, folder).collect()
     assert [r.tenant_termination_date for r in latest] == [dt.date(2022, 6, 30)]
     assert latest[0].vacancy_status == "Naked" and latest[0].vacancy_date == dt.date(2022, 6, 30)
     assert [r.tenant_termination_date for r in first] == [dt.date(2018, 1, 1)]
-    assert sorted(r.tenant_termination_date for r in every) == [dt.date(2018, 1, 1), dt.date(2022, 6, 30)]
+    assert sorted((r.lease_no, r.vacancy_date) for r in every) == [(1, dt.date(2018, 1, 1)), (2, dt.date(2022, 6, 30))]
     attached = jobs.attach_termination_job(spark, folder).collect()
     assert attached[0].tenant_termination_date == ts("2022-06-30 15:00:00")
 

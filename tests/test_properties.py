@@ -61,20 +61,17 @@ def test_radius_join_equals_brute_force(spark, seed, radius):
         assert got[k] == pytest.approx(want[k], abs=1e-9)
 
 
-@pytest.mark.parametrize("broadcast_limit", [1_000_000, 0])
-def test_radius_join_splits_crowded_cells(spark, monkeypatch, broadcast_limit):
-    from towerlens.operators import proximity
-
-    monkeypatch.setattr(proximity, "MAX_BROADCAST_HOT_CELLS", broadcast_limit)
+@pytest.mark.parametrize("crowd", [1, 90])
+def test_radius_join_splits_crowded_cells(spark, crowd):
     rng = random.Random(7)
     towers = [(i, "ATT HRR", f"T{i}", 40.0 + rng.uniform(0, 0.001), -90.0 + rng.uniform(0, 0.001)) for i in range(300)]
-    sites = [("A", 40.0005, -89.9995), ("B", 41.0, -90.0)]
+    sites = [*((f"A{i}", 40.0005, -89.9995) for i in range(crowd)), ("B", 41.0, -90.0)]
     sdf = spark.createDataFrame(sites, "site_no string, latitude double, longitude double")
     tdf = spark.createDataFrame(towers, "tower_id bigint, site_owner string, site_name string, latitude double, longitude double")
-    split = radius_join(sdf, tdf, 0.5, hot_cell_rows=16)
+    split = radius_join(sdf, tdf, 0.5, block_rows=16)
     plain = radius_join(sdf, tdf, 0.5)
     assert sorted(split.select("site_no", "tower_id").collect()) == sorted(plain.select("site_no", "tower_id").collect())
-    assert split.count() == 300
+    assert split.count() == 300 * crowd
 
 
 @given(st.integers(min_value=-100_000, max_value=100_000))

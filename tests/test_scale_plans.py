@@ -68,11 +68,9 @@ def test_previous_in_group_spreads_a_long_history_over_ranges(spark):
     assert Counter((r.prev, r.status) for r in got.collect()) == want
 
 
-def test_status_transitions_agree_on_both_paths(spark, odd_dir):
-    from tests.duck import rows_of
-    from towerlens.operators.deals import deal_status_transitions
-
-    deals = spark.read.parquet(f"{odd_dir}/leasing_deals.parquet")
-    windowed = deal_status_transitions(deals)
-    scanned = deal_status_transitions(deals, max_versions_per_task=1)
-    assert rows_of(windowed.collect()) == rows_of(scanned.collect())
+def test_summaries_do_not_read_comments(spark, odd_dir):
+    from towerlens import jobs
+
+    for job in (jobs.deal_summary_job, jobs.stale_deal_audit_job):
+        plan = job(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
+        assert "ReadSchema" in plan and "comments:" not in plan

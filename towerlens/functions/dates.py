@@ -44,10 +44,10 @@ def after_cutoff(ts: Column, as_of: ColumnOrDate, months: int = LOOKBACK_MONTHS)
 # Created-date layouts of the decommission feed, tried in this order: month first.
 # Each regex captures year, month, day and optionally hour, minute, second.
 _DATE_LAYOUTS: tuple[tuple[str, tuple[int, int, int, int | None, int | None, int | None]], ...] = (
-    (r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$", (3, 1, 2, None, None, None)),  # M/d/yyyy
-    (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$", (1, 2, 3, None, None, None)),  # yyyy-MM-dd
-    (r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$", (3, 1, 2, 4, 5, None)),  # MM/dd/yyyy HH:mm
-    (r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$", (1, 2, 3, 4, 5, 6)),  # yyyy-MM-dd HH:mm:ss
+    (r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z", (3, 1, 2, None, None, None)),  # M/d/yyyy
+    (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z", (1, 2, 3, None, None, None)),  # yyyy-MM-dd
+    (r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{2}):([0-9]{2})\z", (3, 1, 2, 4, 5, None)),  # MM/dd/yyyy HH:mm
+    (r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])\z", (1, 2, 3, 4, 5, 6)),  # yyyy-MM-dd HH:mm:ss
 )
 
 

@@ -31,11 +31,6 @@ def usable_coordinates(lat: Column, lon: Column) -> Column:
     )
 
 
-def cell_size_degrees(radius_miles: float, earth_radius: float = EARTH_RADIUS_MILES) -> float:
-    """Grid cell edge in degrees: the latitude span of the search radius."""
-    return math.degrees(radius_miles / earth_radius)
-
-
 def lat_cell(lat: Column, cell_deg: float) -> Column:
     return F.floor(lat / F.lit(cell_deg)).cast("int")
 

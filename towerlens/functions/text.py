@@ -50,7 +50,7 @@ def carriers_with_need(*need_cols: Column | str, phrases: tuple[str, ...] = NEED
 
 def tidy_key(key: Column) -> Column:
     """A site key with outer white space removed and letters upper-cased."""
-    return F.upper(F.trim(key))
+    return F.upper(F.regexp_replace(key, r"^\s+|\s+\z", ""))
 
 
 def normalized_flag(text: Column) -> Column:

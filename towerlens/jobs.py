@@ -10,6 +10,7 @@ wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import hashlib
 import itertools
 import os
@@ -184,8 +185,8 @@ def lease_profile_job(spark: SparkSession, tables_dir: str, export_date: dt.date
 
 def latest_termination_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
     """Each site's lease row with the latest termination date."""
-    rows = latest_termination(_leases(spark, tables_dir, export_date))
-    return rows.select("site_no", "lease_no", "is_active", "commencement_date", "termination_date")
+    columns = ["site_no", "lease_no", "is_active", "commencement_date", "termination_date"]
+    return latest_termination(_leases(spark, tables_dir, export_date).select(*columns, ORDER_COL)).select(*columns)
 
 
 def split_by_lease_history_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
@@ -252,9 +253,9 @@ def vacancy_changes_job(
     current_date: dt.date = DEFAULT_EXPORT_DATE,
 ) -> DataFrame:
     """Sites newly vacant and sites no longer vacant between two exports."""
-    previous = _vacancies(spark, tables_dir, previous_date)
-    current = _vacancies(spark, tables_dir, current_date)
-    return changes.vacancy_changes(previous, current)
+    either = F.col("export_date").isin(previous_date, current_date)
+    sites, leases = (read_table(spark, tables_dir, name).where(either) for name in (SITES, LEASES))
+    return changes.vacancy_changes(vacancy.vacancy_list(sites, leases), previous_date, current_date)
 
 
 def vacancy_time_first_listed_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
@@ -269,7 +270,7 @@ def vacancy_time_first_listed_job(spark: SparkSession, tables_dir: str, export_d
 
 def vacancy_time_per_lease_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
     """Vacancy time with one row per lease of a previously leased site, each dated by that lease."""
-    return without_order(_vacancies(spark, tables_dir, export_date, lease_pick="all"))
+    return vacancy.vacancy_time_per_lease(_vacancies(spark, tables_dir, export_date), _leases(spark, tables_dir, export_date), export_date)
 
 
 def vacancy_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -304,7 +305,7 @@ def approx_vacancy_days_quantiles_job(spark: SparkSession, tables_dir: str, expo
 def deal_summary_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
     """Per site: open deals as of the run date and which major carriers have one."""
     deals = read_table(spark, tables_dir, DEALS)
-    return deal_ops.deal_summary(deal_ops.open_deals(deals, export_date))
+    return deal_ops.deal_summary(deal_ops.open_deals(deals, export_date, columns=deal_ops.COUNTED_COLUMNS))
 
 
 def stale_deal_audit_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
@@ -315,7 +316,7 @@ def stale_deal_audit_job(spark: SparkSession, tables_dir: str, export_date: dt.d
 def attach_deals_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
     """Vacancy rows with open-deal counts and carrier flags, defaulting to none."""
     deals = read_table(spark, tables_dir, DEALS)
-    summary = deal_ops.deal_summary(deal_ops.open_deals(deals, export_date))
+    summary = deal_ops.deal_summary(deal_ops.open_deals(deals, export_date, columns=deal_ops.COUNTED_COLUMNS))
     return without_order(report.attach_deals(_vacancies(spark, tables_dir, export_date), summary))
 
 
@@ -408,36 +409,56 @@ def owner_name_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # The report --------------------------------------------------------------------------
 
 
-def _report_full(spark, tables_dir, export_date) -> DataFrame:
+def _report_full(spark, tables_dir, export_date, lease_pick="latest") -> DataFrame:
     exports = load_exports(spark, tables_dir)
-    return report.vacancy_report(exports, export_date)
+    return report.vacancy_report(exports, export_date, lease_pick=lease_pick)
 
 
-def _publish_report(spark: SparkSession, tables_dir: str, export_date: dt.date) -> tuple[str, str]:
-    """Build the report once, then write the search requests and the dated report partition."""
+def _publish_report(
+    spark: SparkSession, tables_dir: str, export_date: dt.date, name: str = "vacancy_report", lease_pick: str = "latest"
+) -> DataFrame:
+    """Build the report once, write the search requests and the dated report partition, and
+    return that partition's rows. They are checkpointed, so that they stay readable when a
+    later run replaces the partition."""
     # Both writes read the same rows; keep them once. Lost blocks recompute from lineage.
-    full = _report_full(spark, tables_dir, export_date).persist(StorageLevel.MEMORY_AND_DISK)
-    requests_dir = sinks.write_search_requests(
+    full = _report_full(spark, tables_dir, export_date, lease_pick).persist(StorageLevel.MEMORY_AND_DISK)
+    sinks.write_search_requests(
         report.search_requests_of(full), _fresh(spark, tables_dir, "search_requests"), export_date
     )
-    table = output_path(spark, tables_dir, "vacancy_report")
+    table = output_path(spark, tables_dir, name)
     view = report.report_view(full, ordered=False)
     sinks.write_report(view, table, export_date)
     full.unpersist()
-    return table, requests_dir
+    return sinks.read_report(spark, table, export_date).checkpoint()
 
 
 def vacancy_report_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
     """The dated report, written with its search requests and read back in site order."""
-    table, _ = _publish_report(spark, tables_dir, export_date)
-    back = sinks.read_report(spark, table, export_date).drop("report_date")
-    return back.orderBy(F.col("site_no").asc_nulls_last())
+    return _publish_report(spark, tables_dir, export_date).drop("report_date").orderBy(F.col("site_no").asc_nulls_last())
+
+
+def vacancy_report_by_first_lease_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
+    """The report with vacancy dated by each site's first-listed lease, in a table of its own."""
+    rows = _publish_report(spark, tables_dir, export_date, "vacancy_report_by_first_lease", lease_pick="first")
+    return rows.drop("report_date").orderBy(F.col("site_no").asc_nulls_last())
+
+
+def saved_report_changes_job(
+    spark: SparkSession, tables_dir: str, previous_date: dt.date = PREVIOUS_EXPORT_DATE, current_date: dt.date = DEFAULT_EXPORT_DATE
+) -> DataFrame:
+    """Sites that joined or left the report between two saved reports."""
+    saved = [_publish_report(spark, tables_dir, day).select("site_no", "report_date") for day in sorted({previous_date, current_date})]
+    return changes.vacancy_changes(functools.reduce(DataFrame.union, saved), previous_date, current_date, "report_date")
+
+
+def decommission_prospects_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
+    """Long-vacant sites nobody wants or removes yet, ranked by cost within their state."""
+    return report.decommission_prospects(_report_rows(spark, tables_dir, export_date), read_table(spark, tables_dir, DECOM))
 
 
 def write_report_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
     """The report written as its dated partition (replacing only that date), read back."""
-    table, _ = _publish_report(spark, tables_dir, export_date)
-    return sinks.read_report(spark, table, export_date)
+    return _publish_report(spark, tables_dir, export_date)
 
 
 def search_requests_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
@@ -454,7 +475,7 @@ def search_requests_job(spark: SparkSession, tables_dir: str, export_date: dt.da
 
 
 def _report_rows(spark, tables_dir, export_date) -> DataFrame:
-    return report.report_view(_report_full(spark, tables_dir, export_date))
+    return report.report_view(_report_full(spark, tables_dir, export_date), ordered=False)
 
 
 def carrier_opportunities_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
@@ -604,9 +625,8 @@ def merge_deal_updates_job(spark: SparkSession, tables_dir: str, export_date: dt
     from towerlens.sources import deal_log
 
     feed = deal_ops.versions_until(read_table(spark, tables_dir, DEALS).drop(ORDER_COL), export_date)
-    table = output_path(spark, tables_dir, f"current_deals/{export_date.isoformat()}")
     batch_id = int(export_date.strftime("%Y%m%d"))
-    return deal_log.merge_deal_updates(spark, feed, table, batch_id)
+    return deal_log.merge_deal_updates(spark, feed, output_path(spark, tables_dir, "current_deals"), batch_id)
 
 
 def deal_feed_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -652,12 +672,3 @@ def deal_dedup_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream = streams.read_deal_stream(spark, f"{tables_dir.rstrip('/')}/{DEALS}.parquet")
     streams.deal_dedup_stream(spark, stream, table, checkpoint)
     return spark.read.parquet(table).select(*deal_ops.DEAL_COLUMNS)
-
-
-def approx_distinct_deal_sites_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The exact counterpart of :func:`approx_distinct_deal_sites_job`, for accuracy checks."""
-    deals = read_table(spark, tables_dir, DEALS)
-    month = F.trunc(F.to_date("created_at"), "month").alias("month")
-    return deals.groupBy(month, "reporting_relationship").agg(
-        F.count_distinct("deal_id").alias("deals"), F.count_distinct("site_number").alias("sites")
-    )

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from towerlens.config import CARRIER_DEAL_FLAGS, CLOSED_DEAL_STATUSES
@@ -29,6 +31,9 @@ DEAL_COLUMNS: tuple[str, ...] = (
     "comments",
 )
 
+# What summaries per site or carrier need of a deal.
+COUNTED_COLUMNS: tuple[str, ...] = ("deal_id", "site_number", "deal_status", "reporting_relationship", "modified_at")
+
 SUMMARY_COLUMNS: tuple[str, ...] = ("deals_in_progress", *[name for name, _ in CARRIER_DEAL_FLAGS])
 
 
@@ -55,9 +60,19 @@ def current_deals(deals: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     return out if ["deal_id", *payload_cols] == columns else out.select(*columns)
 
 
-def open_deals(deals: DataFrame, as_of: dt.date | None = None, closed: tuple[str, ...] = CLOSED_DEAL_STATUSES) -> DataFrame:
-    """Current deals that are neither fully executed nor dead; a null status stays open."""
-    return current_deals(deals, as_of).where(is_open_deal(F.col("deal_status"), closed))
+def open_deals(
+    deals: DataFrame,
+    as_of: dt.date | None = None,
+    closed: tuple[str, ...] = CLOSED_DEAL_STATUSES,
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
+    """Current deals that are neither fully executed nor dead; a null status stays open.
+
+    The newest version of a deal travels as a whole, so name the ``columns`` a caller uses
+    where that spares long ones, such as the free-text comments.
+    """
+    kept = deals if columns is None else deals.select(*columns)
+    return current_deals(kept, as_of).where(is_open_deal(F.col("deal_status"), closed))
 
 
 def deal_summary(open_deal_rows: DataFrame, flags=CARRIER_DEAL_FLAGS) -> DataFrame:
@@ -90,7 +105,7 @@ def stale_deal_audit(deals: DataFrame, as_of: dt.date, stale_after_days: int = S
     chase or close.
     """
     limit = F.lit(as_of - dt.timedelta(days=stale_after_days)).cast("timestamp_ntz")
-    stale = open_deals(deals, as_of).where(F.col("modified_at") < limit)
+    stale = open_deals(deals, as_of, columns=COUNTED_COLUMNS).where(F.col("modified_at") < limit)
     return stale.groupBy("reporting_relationship").agg(
         F.count(F.lit(1)).alias("stale_deals"),
         F.count_distinct("site_number").alias("sites"),
@@ -98,30 +113,15 @@ def stale_deal_audit(deals: DataFrame, as_of: dt.date, stale_after_days: int = S
     )
 
 
-# A deal history up to this many versions is ordered inside one task.
-MAX_VERSIONS_PER_TASK = 200_000
-
-
-def deal_status_transitions(deals: DataFrame, max_versions_per_task: int = MAX_VERSIONS_PER_TASK) -> DataFrame:
+def deal_status_transitions(deals: DataFrame) -> DataFrame:
     """Counts of consecutive (from_status, to_status) pairs across each deal's versions.
 
-    Versions are ordered by modified_at within a deal; re-sent copies count once. The
-    longest history is measured first: when every deal fits in one task a per-deal window
-    finds each previous version; otherwise a range-partitioned scan spreads long histories
-    over several tasks. The pair counts are partial aggregates.
+    Versions are ordered by modified_at within a deal; re-sent copies count once. A
+    range-partitioned scan finds each previous version, so a deal with a very long history
+    is spread over several tasks. The pair counts are partial aggregates.
     """
     versions = deals.select("deal_id", "modified_at", "deal_status").dropDuplicates(["deal_id", "modified_at"])
-    longest = versions.groupBy("deal_id").count().agg(F.max("count")).first()[0] or 0
-    if longest <= max_versions_per_task:
-        w = Window.partitionBy("deal_id").orderBy("modified_at")
-        pairs = versions.select(
-            "deal_id",
-            "deal_status",
-            F.lag("deal_status").over(w).alias("from_status"),
-            (F.row_number().over(w) > 1).alias("has_previous"),
-        )
-    else:
-        pairs = previous_in_group(versions, "deal_id", "modified_at", "deal_status", "from_status")
+    pairs = previous_in_group(versions, "deal_id", "modified_at", "deal_status", "from_status")
     return pairs.where("has_previous").groupBy("from_status", F.col("deal_status").alias("to_status")).agg(
         F.count(F.lit(1)).alias("transitions"),
         F.count_distinct("deal_id").alias("deals"),

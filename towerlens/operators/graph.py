@@ -27,7 +27,7 @@ def site_pointers(sites: DataFrame) -> DataFrame:
     return first_per_key(slim, ["site_no"], order).drop(ORDER_COL)
 
 
-def cluster_roots(sites: DataFrame, max_rounds: int = 64) -> DataFrame:
+def cluster_roots(sites: DataFrame) -> DataFrame:
     """One row per distinct site_no: cluster_root (first root reached) and hops, or nulls when
     the chain meets a null pointer, an unknown site or a rootless cycle."""
     spark = sites.sparkSession
@@ -48,9 +48,7 @@ def cluster_roots(sites: DataFrame, max_rounds: int = 64) -> DataFrame:
         .checkpoint()
     )
     pending = state.where(F.col("state") == _PENDING).count()
-    for _ in range(max_rounds):
-        if pending == 0:
-            break
+    while pending:
         look = state.select(
             F.col("site_no").alias("_t"),
             F.col("target").alias("_t_target"),

@@ -6,12 +6,12 @@ degrees), and the two sides meet in an equi-join on the cell key. The haversine
 then keeps the pairs within the radius. Candidate pairs per true pair stay bounded
 because a cell is as wide as the radius.
 
-Dense metro cells are the skew risk: a cell may hold a large share of all towers.
-Cells whose tower count exceeds ``hot_cell_rows`` are split into several salted
-sub-cells: their towers spread over the salts and the sites that search them are
-copied once per salt, so no join task holds more than about ``hot_cell_rows`` towers.
-The hot cells are counted first (one small aggregate); when there are none, the join
-runs on the cell key alone.
+Dense metro cells are the skew risk: a cell may hold a large share of all towers and of
+all sites. A cell whose towers times searching sites exceed the square of
+``block_rows`` is split into blocks of up to ``block_rows`` towers by as many sites:
+each tower goes to one row of blocks and each site to one column, so no key of the join
+stands for more comparisons than that. Other cells are one block. All of it is one lazy
+plan, the same for every input.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from towerlens.config import EARTH_RADIUS_MILES, NEARBY_OWNER_COLUMNS, SEARCH_RADIUS_MILES
@@ -28,10 +28,8 @@ from towerlens.functions.text import owner_group
 from towerlens.operators.dedup import first_per_key
 from towerlens.sources.tables import ORDER_COL
 
-# Towers per join task above which a grid cell is split into salted sub-cells.
-HOT_CELL_ROWS = 50_000
-# Hot cells are broadcast up to this many (three small fields each); beyond, they are joined by shuffle.
-MAX_BROADCAST_HOT_CELLS = 1_000_000
+# Towers and sites that meet in one block of a crowded grid cell.
+BLOCK_ROWS = 5_000
 
 
 def search_requests(sites: DataFrame, radius_miles: float = SEARCH_RADIUS_MILES, keys: Sequence[str] = ("site_no",)) -> DataFrame:
@@ -50,7 +48,7 @@ def radius_join(
     towers: DataFrame,
     radius_miles: float = SEARCH_RADIUS_MILES,
     earth_radius: float = EARTH_RADIUS_MILES,
-    hot_cell_rows: int = HOT_CELL_ROWS,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """All (site, tower) pairs within ``radius_miles``, with their haversine distance.
 
@@ -78,29 +76,23 @@ def radius_join(
         F.explode(search_cells(F.col("latitude"), F.col("longitude"), radius_miles, cell_deg, earth_radius)).alias("cell"),
     ).select("site_no", "s_lat", "s_lon", F.col("cell.lat_cell").alias("lat_cell"), F.col("cell.lon_cell").alias("lon_cell"))
 
-    # Split crowded cells: count towers per cell (a partial aggregate), keep the hot ones.
-    salts = (
-        t.groupBy("lat_cell", "lon_cell")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > F.lit(hot_cell_rows))
-        .select("lat_cell", "lon_cell", F.ceil(F.col("_n") / F.lit(hot_cell_rows)).cast("int").alias("_salts"))
+    cell = ["lat_cell", "lon_cell"]
+    crowded = (
+        t.groupBy(*cell)
+        .agg(F.count(F.lit(1)).alias("_towers"))
+        .join(s.groupBy(*cell).agg(F.count(F.lit(1)).alias("_sites")), cell)
+        .where(F.col("_towers") * F.col("_sites") > F.lit(block_rows * block_rows))
+        .select(*cell, F.ceil(F.col("_towers") / block_rows).alias("_rows"), F.ceil(F.col("_sites") / block_rows).alias("_columns"))
     )
-    # At most towers / hot_cell_rows cells are hot; their number decides the plan.
-    hot = salts.count()
-    if hot == 0:
-        t = t.withColumn("_salt", F.lit(0))
-        s = s.withColumn("_salt", F.lit(0))
-    else:
-        if hot <= MAX_BROADCAST_HOT_CELLS:
-            salts = F.broadcast(salts)
-        t = t.join(salts, ["lat_cell", "lon_cell"], "left").withColumn(
-            "_salt", F.pmod(F.xxhash64("tower_id"), F.coalesce(F.col("_salts"), F.lit(1))).cast("int")
-        ).drop("_salts")
-        s = s.join(salts, ["lat_cell", "lon_cell"], "left").withColumn(
-            "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1))
-        ).drop("_salts")
-
-    pairs = s.join(t, ["lat_cell", "lon_cell", "_salt"], "inner")
+    rows, columns = F.coalesce(F.col("_rows"), F.lit(1)), F.coalesce(F.col("_columns"), F.lit(1))
+
+    def every(n: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("bigint"), n - 1))
+
+    t = t.join(crowded, cell, "left").withColumn("_row", F.pmod(F.xxhash64("tower_id"), rows)).withColumn("_column", every(columns))
+    s = s.join(crowded, cell, "left").withColumn("_column", F.pmod(F.xxhash64("site_no"), columns)).withColumn("_row", every(rows))
+
+    pairs = s.drop("_rows", "_columns").join(t.drop("_rows", "_columns"), [*cell, "_row", "_column"], "inner")
     dist = haversine_miles(F.col("s_lat"), F.col("s_lon"), F.col("t_lat"), F.col("t_lon"), earth_radius)
     return (
         pairs.select("site_no", "tower_id", "site_owner", "site_name", dist.alias("distance_miles"))

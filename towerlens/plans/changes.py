@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -31,15 +32,18 @@ def key_difference(left: DataFrame, right: DataFrame, key: str = "site_no") -> D
     return left.join(right_keys, left[key].eqNullSafe(right_keys["_rk"]), "left_anti")
 
 
-def vacancy_changes(previous: DataFrame, current: DataFrame, key: str = "site_no") -> DataFrame:
-    """(site_no, change): 'New naked site' for current rows whose site was not vacant before,
-    'No longer naked' for previous rows whose site is no longer vacant.
+def vacancy_changes(vacancies: DataFrame, previous_date: dt.date, current_date: dt.date, date_col: str = "export_date") -> DataFrame:
+    """(site_no, change): 'New naked site' for rows of the current date whose site was not vacant
+    before, 'No longer naked' for rows of the previous date whose site is no longer vacant.
 
-    Sites in both lists give no row, even if their attributes changed.
+    ``vacancies`` holds both dates. Sites in both give no row, even if their attributes
+    changed. Rows are counted per site on the map side, so nothing is joined.
     """
-    added = key_difference(current.select(key), previous.select(key), key).withColumn("change", F.lit(CHANGE_NEW))
-    gone = key_difference(previous.select(key), current.select(key), key).withColumn("change", F.lit(CHANGE_GONE))
-    return added.unionByName(gone)
+    of_date = [F.count(F.when(F.col(date_col) == F.lit(day), 1)) for day in (previous_date, current_date)]
+    counted = vacancies.groupBy("site_no").agg(of_date[0].alias("_before"), of_date[1].alias("_now"))
+    change = F.when(F.col("_before") == 0, F.lit(CHANGE_NEW)).otherwise(F.lit(CHANGE_GONE))
+    one_sided = counted.where("(_before = 0) != (_now = 0)")
+    return one_sided.select("site_no", change.alias("change"), F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_before") + F.col("_now")))).drop("col")
 
 
 def _as_text(c: Column, dtype: T.DataType) -> Column:

@@ -43,12 +43,12 @@ DURATION_BANDS: tuple[tuple[str, int | None, int | None], ...] = (
 def vacancy_duration_bands(history: DataFrame) -> DataFrame:
     """Per export date, status and duration band: vacant-site rows and distinct sites.
 
-    Bands follow whole years vacant (days / 365 truncated toward zero); a vacancy dated
-    after the export more than 364 days away falls in 'not yet vacant'.
+    Bands follow whole years vacant (days / 365); every vacancy dated after the export is
+    'not yet vacant'.
     """
     from pyspark.sql import functions as F
 
-    years = F.expr("CAST(vacancy_days DIV 365 AS BIGINT)")
+    years = F.floor(F.col("vacancy_days") / 365)
     band = None
     for label, low, high in DURATION_BANDS:
         cond = F.lit(True)

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from towerlens.config import (
@@ -26,7 +26,7 @@ from towerlens.config import (
 )
 from towerlens.functions.dates import format_report_date, is_null_token
 from towerlens.functions.text import carriers_with_need, shows_need
-from towerlens.operators.deals import deal_summary, open_deals
+from towerlens.operators.deals import COUNTED_COLUMNS, deal_summary, open_deals
 from towerlens.operators.decom import latest_decom
 from towerlens.operators.dedup import first_per_key
 from towerlens.operators.filters import require_start_date
@@ -142,24 +142,27 @@ def report_rows(vacancies: DataFrame, tokens: tuple[str, ...] = NULL_TOKENS) ->
     return require_start_date(first_row_per_site(vacancies, tokens))
 
 
-def vacancy_report(exports: Exports, export_date: dt.date = DEFAULT_EXPORT_DATE, radius_miles: float = SEARCH_RADIUS_MILES) -> DataFrame:
+def vacancy_report(
+    exports: Exports, export_date: dt.date = DEFAULT_EXPORT_DATE, radius_miles: float = SEARCH_RADIUS_MILES, lease_pick: str = "latest"
+) -> DataFrame:
     """The dated vacancy report of one export, ordered by site_no.
 
     Vacant sites with duration, cut to one row per site and to sites with a start date;
     then open deals, carrier need, the latest decommission project, the newest
-    financials and the nearest high-rent towers. The hidden storage-order column is
-    kept for :func:`search_requests_of`; :func:`report_view` removes it.
+    financials and the nearest high-rent towers. Long working columns go before anything is
+    joined; the site name stays for :func:`search_requests_of`, and :func:`report_view`
+    removes it. ``lease_pick`` is that of :func:`towerlens.plans.vacancy.vacancy_list`.
     """
     sites = for_export(exports.sites, export_date)
     leases = for_export(exports.leases, export_date)
     # One export: keyed by site alone, so the per-site pick reuses the join partitioning.
-    vacancies = vacancy_list(sites, leases, export_date, keys=("site_no",))
-    rows = report_rows(vacancies)
+    vacancies = vacancy_list(sites, leases, export_date, lease_pick=lease_pick, keys=("site_no",))
+    rows = report_rows(vacancies.drop(*[c for c in REPORT_DROPPED_COLUMNS if c != "site_name"]))
     return enrich(rows, exports, export_date, sites, radius_miles)
 
 
 def enrich(rows: DataFrame, exports: Exports, export_date: dt.date, sites_of_export: DataFrame, radius_miles: float = SEARCH_RADIUS_MILES) -> DataFrame:
-    rows = attach_deals(rows, deal_summary(open_deals(exports.deals, export_date)))
+    rows = attach_deals(rows, deal_summary(open_deals(exports.deals, export_date, columns=COUNTED_COLUMNS)))
     rows = attach_demand(rows, exports.demand)
     rows = rows.withColumn("carriers_with_need", carriers_with_need())
     rows = attach_decom(rows, latest_decom(exports.decom))
@@ -221,6 +224,26 @@ def carrier_opportunities(report: DataFrame) -> DataFrame:
     )
 
 
+# Whole years after which a vacant site may be worth removing.
+PROSPECT_YEARS = 5
+
+
+def decommission_prospects(report: DataFrame, projects: DataFrame, least_years: int = PROSPECT_YEARS) -> DataFrame:
+    """Report sites long vacant, with no open deal, no carrier need and no decommission project
+    of any status, ranked by monthly operating cost within their state (unknown cost last)."""
+    known = projects.select(F.col("site_number").alias("site_no")).distinct()
+    idle = report.where((F.col("vacancy_years") >= least_years) & (F.col("deals_in_progress") == 0) & (F.col("carriers_with_need") == 0))
+    by_cost = Window.partitionBy("state_province").orderBy(F.col("monthly_site_operating_expenses").desc_nulls_last())
+    return idle.join(known, "site_no", "left_anti").select(
+        "state_province",
+        F.rank().over(by_cost).cast("bigint").alias("cost_rank"),
+        "site_no",
+        "monthly_site_operating_expenses",
+        "vacancy_date",
+        "vacancy_years",
+    )
+
+
 def vacant_cost_by_market(report: DataFrame) -> DataFrame:
     """Monthly operating cost and cash flow tied up in vacant sites, per state or province."""
     opex = F.col("monthly_site_operating_expenses")

@@ -35,8 +35,10 @@ from towerlens.functions.dates import (
     vacancy_years,
 )
 from towerlens.functions.dates import vacancy_date as vacancy_date_expr
+from towerlens.operators.dedup import first_per_key
 from towerlens.operators.filters import eligible_sites, is_unmarketable
 from towerlens.operators.leases import SNAPSHOT_KEYS, lease_profile
+from towerlens.sources.tables import ORDER_COL
 
 VACANCY_COLUMNS: tuple[str, ...] = (
     "vacancy_status",
@@ -48,6 +50,12 @@ VACANCY_COLUMNS: tuple[str, ...] = (
 )
 
 
+# Reasons for which a site isn't vacant.
+EXCLUSIONS: tuple[str, ...] = ("active", "pending", "recent_with_lease", "unmarketable", "stacked")
+# Lease facts that vacancy time is taken from.
+LEASE_FACTS: tuple[str, ...] = ("n_leases", "has_open_ended", "last_termination", "first_listed_termination")
+
+
 def _as_of(as_of: dt.date | Column | None) -> Column:
     if as_of is None:
         return F.col("export_date")
@@ -69,6 +77,14 @@ def eligible_exclusions(
     keys: Sequence[str] = SNAPSHOT_KEYS,
 ) -> DataFrame:
     """Keys of eligible sites removed by one of the five exclusions, with the reason flags."""
+    flagged = _site_facts(sites, profile, as_of, months, tokens, keys)
+    return flagged.select(*keys, *EXCLUSIONS).where(" OR ".join(EXCLUSIONS))
+
+
+def _site_facts(
+    sites: DataFrame, profile: DataFrame, as_of: dt.date | Column | None, months: int, tokens: tuple[str, ...], keys: Sequence[str]
+) -> DataFrame:
+    """Per eligible site: whether each exclusion applies, and its lease facts."""
     eligible = eligible_sites(sites, tokens)
     site_flags = eligible.groupBy(*keys).agg(
         F.bool_or(after_cutoff(F.col("date_start"), _as_of(as_of), months)).alias("recent"),
@@ -84,7 +100,8 @@ def eligible_exclusions(
         (F.col("recent") & leased).alias("recent_with_lease"),
         F.col("unmarketable"),
         F.col("stacked"),
-    ).where("active OR pending OR recent_with_lease OR unmarketable OR stacked")
+        *LEASE_FACTS,
+    )
 
 
 def vacant_sites(
@@ -169,27 +186,28 @@ def add_vacancy_time(
 
     ``lease_pick`` chooses the termination date of a previously leased site:
     ``'latest'`` the greatest (one row per input row), ``'first'`` the termination of
-    the site's first lease row in storage order, ``'all'`` one output row per lease.
+    the site's first lease row in storage order.
     Columns added: vacancy_status, tenant_termination_date, vacancy_date, vacancy_days,
     vacancy_months, vacancy_years.
     """
-    if lease_pick not in ("latest", "first", "all"):
-        raise ValueError(f"lease_pick must be 'latest', 'first' or 'all', not {lease_pick!r}")
+    if lease_pick not in ("latest", "first"):
+        raise ValueError(f"lease_pick must be 'latest' or 'first', not {lease_pick!r}")
     as_of_col = _as_of(as_of)
     profile = lease_profile(leases, as_of_col, months, keys) if profile is None else profile
-    facts = profile.select(*keys, "n_leases", "has_open_ended", "last_termination", "first_listed_termination")
-    joined = vacant.join(facts, _key_list(keys), "left").where(~F.coalesce(F.col("has_open_ended"), F.lit(False)))
+    joined = vacant.join(profile.select(*keys, *LEASE_FACTS), _key_list(keys), "left")
+    return _timed(joined, vacant.columns, as_of_col, lease_pick, default)
+
+
+def _timed(joined: DataFrame, columns: Sequence[str], as_of_col: Column, lease_pick: str, default: dt.date) -> DataFrame:
+    """``columns`` and vacancy time of site rows that carry their lease facts."""
+    joined = joined.where(~F.coalesce(F.col("has_open_ended"), F.lit(False)))
     after_lease = F.coalesce(F.col("n_leases"), F.lit(0)) > 0
-    if lease_pick == "all":
-        per_lease = leases.select(*keys, F.col("termination_date").alias("_lease_termination"))
-        joined = joined.join(per_lease, _key_list(keys), "left")
-        termination = F.col("_lease_termination")
-    elif lease_pick == "first":
+    if lease_pick == "first":
         termination = F.col("first_listed_termination")
     else:
         termination = F.col("last_termination")
     with_dates = joined.select(
-        *vacant.columns,
+        *columns,
         F.when(after_lease, F.lit(STATUS_AFTER_LEASE)).otherwise(F.lit(STATUS_NEVER_LEASED)).alias("vacancy_status"),
         F.when(after_lease, F.to_date(termination)).alias("tenant_termination_date"),
         vacancy_date_expr(after_lease, termination, F.col("date_start"), F.col("othvr_date"), default).alias("vacancy_date"),
@@ -233,7 +251,26 @@ def vacancy_list(
     keys: Sequence[str] = SNAPSHOT_KEYS,
     default: dt.date = DEFAULT_VACANCY_DATE,
 ) -> DataFrame:
-    """Vacant sites with vacancy time, sharing one lease profile between both steps."""
+    """Vacant sites with vacancy time. Leases are read once: the facts that decide whether a
+    site is vacant and since when are joined to its rows together."""
+    if lease_pick not in ("latest", "first"):
+        raise ValueError(f"lease_pick must be 'latest' or 'first', not {lease_pick!r}")
     profile = lease_profile(leases, _as_of(as_of), months, keys)
-    vacant = vacant_sites(sites, leases, as_of, months, tokens, keys, profile=profile)
-    return add_vacancy_time(vacant, leases, as_of, lease_pick, keys, default, months, profile=profile)
+    facts = _site_facts(sites, profile, as_of, months, tokens, keys)
+    rows = eligible_sites(sites, tokens).join(facts, _key_list(keys), "left")
+    excluded = F.coalesce(F.expr(" OR ".join(EXCLUSIONS)), F.lit(False))
+    return _timed(rows.where(~excluded), sites.columns, _as_of(as_of), lease_pick, default)
+
+
+def vacancy_time_per_lease(vacancies: DataFrame, leases: DataFrame, as_of: dt.date | Column | None = None) -> DataFrame:
+    """Vacancy time of previously leased vacant sites, one row per lease and dated by it.
+
+    A lease or site listed more than once counts once: a lease by its first row in storage
+    order. Leases are the larger side of an inner join, which Spark can split where one site
+    has very many.
+    """
+    sites = vacancies.where(F.col("vacancy_status") == F.lit(STATUS_AFTER_LEASE)).select("site_no", "vacancy_status").distinct()
+    columns = ["lease_no", "site_no", "termination_date", ORDER_COL]
+    once = first_per_key(leases.select(*columns), ["lease_no"], [F.col(ORDER_COL)])
+    dated = once.join(sites, "site_no").select("lease_no", "site_no", "vacancy_status", F.to_date("termination_date").alias("vacancy_date"))
+    return with_duration(dated, as_of)

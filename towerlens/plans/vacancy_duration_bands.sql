@@ -38,7 +38,7 @@ history AS (
   FROM dated
 )
 SELECT export_date, vacancy_status,
-       CASE WHEN vacancy_days // 365 <= -1 THEN 'not yet vacant'
+       CASE WHEN vacancy_days < 0 THEN 'not yet vacant'
             WHEN vacancy_days // 365 = 0 THEN 'under 1 year'
             WHEN vacancy_days // 365 <= 2 THEN '1 to 3 years'
             WHEN vacancy_days // 365 <= 4 THEN '3 to 5 years'

@@ -100,9 +100,10 @@ def read_current(spark: SparkSession, table_path: str, upto_batch: int | None =
 
 
 def merge_deal_updates(spark: SparkSession, updates: DataFrame, table_path: str, batch_id: int) -> DataFrame:
-    """Upsert a batch of deal versions into the current-deals table; returns the merged table."""
+    """Upsert a batch of deal versions into the current-deals table; returns the table as of
+    that batch, so batches may arrive in any order."""
     append_batch(updates, table_path, batch_id)
-    return read_current(spark, table_path)
+    return read_current(spark, table_path, upto_batch=batch_id)
 
 
 def compact(spark: SparkSession, table_path: str, batch_id: int) -> bool:

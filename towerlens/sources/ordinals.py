@@ -2,8 +2,8 @@
 
 Positions come from the storage-order column: each file's row count (one aggregate row
 per file) gives the file's offset, and a row's position is its file's offset plus its
-index inside the file. The offset table has one row per input file, a bound known from
-the file listing, so it is broadcast only when that listing is small enough. When only
+index inside the file. The offset table has one row per input file; Spark
+decides from its size how to join it. When only
 some rows of the files are kept, positions are counted among those rows by a
 range-partitioned scan instead.
 """
@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 
 from towerlens.sources.tables import ORDER_COL
 
-# Broadcast the per-file offsets only below this many input files.
-MAX_BROADCAST_FILES = 200_000
-
 
 def with_positions(df: DataFrame, name: str = "src_ord", subset: bool = False) -> DataFrame:
     """Add ``name``: the row's position in storage order among the rows of ``df``.
@@ -32,8 +29,6 @@ def with_positions(df: DataFrame, name: str = "src_ord", subset: bool = False) -
     counts = df.groupBy(file_col.alias("_file")).agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_file", F.coalesce(F.sum("_rows").over(before), F.lit(0)).cast("bigint").alias("_offset"))
-    if len(df.inputFiles()) <= MAX_BROADCAST_FILES:
-        offsets = F.broadcast(offsets)
     out = df.join(offsets, file_col == F.col("_file"), "inner")
     return out.withColumn(name, F.col("_offset") + row_col.cast("bigint")).drop("_file", "_offset")
 

@@ -18,9 +18,17 @@ SEARCH_REQUEST_SCHEMA = T.StructType(
     ]
 )
 
-# CSV dialect of the search requests: quotes doubled inside quoted fields, so any text
-# survives the round trip.
-_CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
+# CSV dialect of the search requests: quotes doubled inside quoted fields, outer spaces kept,
+# and different marks for null and empty text, so any text survives the round trip.
+_CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "nullValue": r"\N",
+}
 
 
 def write_report(report: DataFrame, table_path: str, report_date: dt.date) -> None:
