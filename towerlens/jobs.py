@@ -35,9 +35,9 @@ from towerlens.operators.proximity import (
     radius_join,
     search_requests,
 )
-from towerlens.plans import audits, changes, history, report, stats, vacancy
+from towerlens.plans import audits, changes, history, leasing, report, stats, vacancy
 from towerlens.session import ensure_checkpoint_dir
-from towerlens.sources import ingest, sinks
+from towerlens.sources import deal_exports, ingest, sinks
 from towerlens.sources.snapshots import dated_snapshot, latest_snapshot
 from towerlens.sources.tables import (
     DEALS,
@@ -48,8 +48,11 @@ from towerlens.sources.tables import (
     LEASES,
     ORDER_COL,
     SITES,
+    TRACKER_DOWNLOADS,
     for_export,
+    read_parquet,
     read_table,
+    table_path,
     without_order,
 )
 
@@ -493,6 +496,34 @@ def vacancy_summary_job(spark: SparkSession, tables_dir: str, export_date: dt.da
     return report.vacancy_summary(_report_rows(spark, tables_dir, export_date))
 
 
+# Leasing -----------------------------------------------------------------------------
+
+
+def vacancy_exclusions_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
+    """Whether each site of the export is on the vacancy report, and every reason that keeps it off."""
+    return leasing.vacancy_exclusions(_sites(spark, tables_dir, export_date), _leases(spark, tables_dir, export_date), export_date)
+
+
+def upcoming_vacancies_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
+    """Leased sites whose last lease ends within the next 18 months, and the rent at risk."""
+    return leasing.upcoming_vacancies(_sites(spark, tables_dir, export_date), _leases(spark, tables_dir, export_date), export_date)
+
+
+def vacancy_periods_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
+    """Every past gap between tenants at a site, to learn how long re-leasing takes."""
+    return leasing.vacancy_periods(_leases(spark, tables_dir, export_date))
+
+
+def relocation_leads_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
+    """For each high-rent tower near a vacant site, the nearest one its carrier could move to."""
+    rows = report.report_rows(_vacancies(spark, tables_dir, export_date))
+    leads = leasing.relocation_leads(rows, read_table(spark, tables_dir, HRR_TOWERS))
+    open_deals = deal_ops.open_deals(read_table(spark, tables_dir, DEALS), export_date, columns=deal_ops.COUNTED_COLUMNS)
+    return report.attach_deals(leads, deal_ops.deal_summary(open_deals)).select(
+        "tower_id", "tower_name", "owner_group", "site_no", "distance_miles", "deals_in_progress", "vacant_sites_near"
+    )
+
+
 # Changes and audits ------------------------------------------------------------------
 
 
@@ -595,6 +626,16 @@ def ingest_decom_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def ingest_deal_exports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The deals of all leasing-project CSV downloads; unreadable records and files quarantined."""
+    return deal_exports.ingest_deal_exports(
+        spark,
+        read_parquet(spark, table_path(tables_dir, TRACKER_DOWNLOADS)),
+        _fresh(spark, tables_dir, "conformed/deal_exports"),
+        _fresh(spark, tables_dir, "quarantine/deal_exports"),
+    )
+
+
 def ingest_financials_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest financial download as a conformed per-site table."""
     return ingest.ingest_financials(spark, tables_dir, _fresh(spark, tables_dir, "conformed/site_financials"))

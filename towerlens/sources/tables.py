@@ -24,6 +24,7 @@ DEMAND = "carrier_demand"
 DECOM = "decom_projects"
 FINANCIALS = "site_financials"
 HRR_TOWERS = "hrr_towers"
+TRACKER_DOWNLOADS = "tracker_downloads"
 
 # Columns each rule needs, with their type.
 REQUIRED_COLUMNS: dict[str, dict[str, T.DataType]] = {
