@@ -51,6 +51,15 @@ def test_mix_meets_targets_and_nests(odd_documents):
     assert all(smaller[i] <= larger[i] for i in smaller)
 
 
+def test_ids_decode_to_the_bytes_of_the_text(odd_documents):
+    path = bpe.default_rank_path()
+    with open(path, "rb") as file:
+        encoding = bpe.encoding_of(file.read())
+    for row in bpe.decode_ids(bpe.encode_texts(odd_documents, path), path).collect():
+        assert bytes(row["decoded"]) == (row["text"] or "").encode()
+        assert b"".join(bpe.decoded_parts(encoding, row["token_ids"], 3)) == bytes(row["decoded"])
+
+
 def test_targets_fill_up_to_the_limit(spark):
     sizes = spark.createDataFrame([("a", 100), ("b", 1000), ("c", 10), (None, 0)], "source string, source_size bigint")
     target = {r["source"]: r["target"] for r in mixing.source_targets(sizes).collect()}
