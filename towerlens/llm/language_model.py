@@ -110,7 +110,7 @@ def _subtree(strings: pd.DataFrame) -> pd.DataFrame:
             below = sample
         mixed_bits[:, bit] = chance
         tops.append(pd.DataFrame({"kind": TOP, "key": prefix[below], "log_weighted": log_weighted, "bits": None}))
-    return pd.concat([pd.DataFrame({"kind": STRING, "key": key, "log_weighted": 0.0, "bits": list(mixed_bits)}), *tops])
+    return pd.concat([pd.DataFrame({"kind": STRING, "key": key, "log_weighted": 0.0, "bits": list(mixed_bits.astype(np.float32))}), *tops])
 
 
 def _top_of_tree(counts: DataFrame, subtrees: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -136,14 +136,14 @@ def string_scores(counts: DataFrame) -> DataFrame:
     """(key, value): log10 probability of the last byte of each string after its other bytes."""
     by_last = counts.withColumn("last", F.shiftright("key", 8).bitwiseAND(255))
     subtrees = stored(
-        by_last.groupBy("last").applyInPandas(lambda strings: _subtree(strings), "kind int, key bigint, log_weighted double, bits array<double>"), "context-trees"
+        by_last.groupBy("last").applyInPandas(lambda strings: _subtree(strings), "kind int, key bigint, log_weighted double, bits array<float>"), "context-trees"
     )
     share, chance_of_one = _top_of_tree(counts, subtrees)
 
     def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             key, total = batch["key"].to_numpy(), np.zeros(len(batch))
-            bits = np.stack(batch["bits"]) if len(batch) else np.empty((0, 8))
+            bits = np.stack(batch["bits"]).astype(float) if len(batch) else np.empty((0, 8))
             for bit in range(8):
                 prefix, value = ((key & 255) | 256) >> (8 - bit), (key >> (7 - bit)) & 1
                 own = np.where(value == 1, chance_of_one[prefix], 1 - chance_of_one[prefix])
