@@ -92,6 +92,20 @@ def test_shards_are_even_and_slots_gapless(spark, odd_documents):
     assert sharding.shard_documents(odd_documents).count() == odd_documents.count()
 
 
+def test_equal_texts_share_a_shard_that_can_hold_them(spark):
+    # Copies from a twentieth of a shard to nearly a whole one, and a line with more rows than a shard.
+    copies = [prose(5000 + i, 40) for i in range(12) for _ in range(10 + 15 * i)]
+    texts = [prose(i, 5 + i % 90) for i in range(1500)] + copies + ["the same line for all"] * 800
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    rows, shards, sizes = sharding.shard_documents(docs, 8).collect(), defaultdict(set), Counter()
+    for row in rows:
+        shards[texts[row["id"]]].add(row["shard"])
+        sizes[row["shard"]] += row["size"]
+    assert all(len(shards[text]) == 1 for text in copies)
+    assert len(shards["the same line for all"]) > 1
+    assert max(sizes.values()) < 1.05 * min(sizes.values())
+
+
 def test_event_log_folds_to_final_messages(spark):
     # A made-up log: streamed text, an edit, and an answer started anew.
     log = [

@@ -6,9 +6,11 @@ placed by vector bin packing: largest first, each into the shard where the dot p
 fixed by the number of shards, not by the corpus, so placing them is quick at any size while
 the sums behind them are ordinary aggregates.
 
-A group that is large against a shard is a cell of its own; one too large for balanced shards
-(such as a third of all rows) is dealt into several cells. Cells of ordinary groups hold texts
-of like length, which gives the packing many shapes to even out the three sums with.
+A group that is large against a shard has cells of its own. They are placed together, as one,
+unless the group holds more than a shard's equal part of the bytes, words or rows (such as a
+third of all rows): only then are they dealt out. So equal texts share a shard whenever one can
+hold them, at any size of the corpus. Cells of ordinary groups hold texts of like length, which
+gives the packing many shapes to even out the three sums with.
 
 Defined results: null text has no bytes or words, and equals the empty text; rows that agree
 in id and text stay in one cell; an empty table gives an empty result; other columns of the
@@ -18,6 +20,7 @@ input are ignored.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,8 +31,8 @@ from towerlens.llm.tables import read_corpus, stored
 ROW_BYTES = 16
 # Ordinary cells for each shard and length class, and the number of length classes.
 CELLS_PER_SHARD, LENGTH_CLASSES = 16, 12
-# A group over this part of a shard, in any measure, is a cell of its own; cells are at most
-# this part of a shard where equal rows don't prevent it.
+# A group over this part of a shard, in any measure, has cells of its own; cells are at most
+# this part of a shard where equal rows don't prevent it, so numbering their rows stays even.
 LARGE_PART = 1 / 32
 MEASURES = ("size", "words", "rows")
 
@@ -46,6 +49,18 @@ def place_cells(cells: np.ndarray, shards: int) -> np.ndarray:
     return placed
 
 
+def place_groups(cells: np.ndarray, groups: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of each cell; cells of one group (-1: none) share it if a shard can hold them."""
+    _, group = np.unique(groups, return_inverse=True)
+    sums = np.zeros((len(cells), cells.shape[1]))
+    np.add.at(sums, group, cells)
+    fits = (sums * shards <= cells.sum(0)).all(1)[group] & (groups >= 0)
+    _, unit = np.unique(np.where(fits, group, len(cells) + np.arange(len(cells))), return_inverse=True)
+    units = np.zeros((unit.max(initial=-1) + 1, cells.shape[1]))
+    np.add.at(units, unit, cells)
+    return place_cells(units, shards)[unit]
+
+
 def shard_documents(docs: DataFrame, shards: int = 40, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, size, text_crc32, shard and slot (its place in the shard)."""
     spark = docs.sparkSession
@@ -77,7 +92,8 @@ def shard_documents(docs: DataFrame, shards: int = 40, id_col: str = "doc_id", t
     celled = sized.join(F.broadcast(large), "text_hash", "left").withColumn("cell", F.when(F.col("pieces").isNull(), ordinary).otherwise(own)).drop("pieces")
     # One row per cell, of which there is a fixed number for each shard.
     cells = celled.groupBy("cell").agg(*sums).orderBy("cell").toPandas()
-    cells["shard"] = place_cells(cells[list(MEASURES)].to_numpy(float).reshape(-1, len(MEASURES)), shards)
+    groups = pd.factorize(pd.Series([c["group"] for c in cells["cell"]], dtype="Int64"))[0]
+    cells["shard"] = place_groups(cells[list(MEASURES)].to_numpy(float).reshape(-1, len(MEASURES)), groups, shards)
     cells["first_slot"] = cells.groupby("shard")["rows"].cumsum() - cells["rows"]
     rows = [(c["group"], int(c["piece"]), int(s), int(f)) for c, s, f in zip(cells["cell"], cells["shard"], cells["first_slot"], strict=True)]
     places = spark.createDataFrame(rows, "`group` bigint, piece bigint, shard int, first_slot bigint").select(F.struct("group", "piece").alias("cell"), "shard", "first_slot")
