@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tests.llm.conftest import prose
 from towerlens.llm import bpe, chat, embeddings, language_model, licenses, mixing, near_duplicates, quality, repeats, sharding
 from towerlens.llm.components import connected_components
@@ -187,22 +188,31 @@ def test_bit_estimates_follow_the_textbook():
     assert np.exp(language_model.log_estimate(zeros, ones))[0] == pytest.approx(kt)
 
 
-def test_repeats_match_brute_force(spark, odd_documents):
+@pytest.mark.parametrize("length", [400, 250])
+def test_repeats_match_brute_force(spark, odd_documents, length):
     extra = [(1000 + i, prose(7, 300)[i * 37 : i * 37 + 600] + str(i) + prose(8, 300)[i * 11 : i * 11 + 450]) for i in range(20)]
     docs = odd_documents.select("doc_id", "text").union(spark.createDataFrame(extra, "doc_id bigint, text string"))
-    found = repeats.remove_repeats(docs).collect()
+    found = repeats.remove_repeats(docs, length=length).collect()
     data = [(r["doc"]["text"] or "").encode() for r in found]
-    times = Counter(d[i : i + 400] for d in data for i in range(len(d) - 399))
+    times = Counter(d[i : i + length] for d in data for i in range(len(d) - length + 1))
     for row, text in zip(found, data, strict=True):
         gone = np.zeros(len(text) + 1, bool)
-        for i in range(len(text) - 399):
-            if times[text[i : i + 400]] > 1:
-                gone[i : i + 400] = True
+        for i in range(len(text) - length + 1):
+            if times[text[i : i + length]] > 1:
+                gone[i : i + length] = True
         assert row["repeats"]["kept"] == bytes(b for b, g in zip(text, gone, strict=False) if not g)
         assert (row["repeats"]["n_bytes"], row["repeats"]["n_removed"]) == (len(text), gone.sum())
         assert row["repeats"]["n_spans"] == np.count_nonzero(gone[:-1] > np.concatenate([[False], gone[:-1]])[: len(text)])
 
 
+def test_pipeline_cuts_repeated_passages_of_51_words(spark):
+    passage = prose(3, 51)
+    assert len(passage) < 400
+    docs = spark.createDataFrame([(i, f"{prose(10 + i)}\n{passage}\n{prose(20 + i)}") for i in range(2)], "doc_id bigint, text string")
+    for row in corpus_pipeline.repeated_passages(spark, docs, "").collect():
+        assert passage not in row["text"] and prose(10 + row["doc_id"]) in row["text"] and prose(20 + row["doc_id"]) in row["text"]
+
+
 def test_quality_statistics_and_held_out_accuracy(spark):
     # Made-up labels: texts full of symbols or capitals are poor.
     rows = [(i, prose(i), 1) if i % 3 else (i, prose(i).upper() if i % 2 else prose(i).replace(" ", "$$ "), 0) for i in range(400)]

@@ -1,9 +1,9 @@
 """Removing passages that occur more than once in a corpus, to the byte.
 
-A byte goes if a string of ``LENGTH`` bytes that covers it also starts anywhere else, in the same
+A byte goes if a string of ``length`` bytes that covers it also starts anywhere else, in the same
 document or another.
 
-Texts are parsed by rolling hashes: every string of ``LENGTH`` bytes has one trigger, the place
+Texts are parsed by rolling hashes: every string of ``length`` bytes has one trigger, the place
 inside it where the rolling hash is least. Neighbouring strings mostly share their trigger, so a
 text falls into parts, each the starts of strings with one trigger. As the trigger depends on the
 string alone, equal strings have their triggers at the same place. For each part two hashes are
@@ -16,7 +16,7 @@ compared over the whole corpus:
 Only parts between the two (edges of repeated passages) are divided, first into parts of up to 16
 strings and then into single strings, where core and full text are the same. Of equal parts one
 stands for all, so thousands of copies cost no more than two. This gives what neighbours in a
-suffix array of the corpus would: whether any other suffix shares ``LENGTH`` bytes.
+suffix array of the corpus would: whether any other suffix shares ``length`` bytes.
 
 Defined results: null text is empty; shorter texts repeat nothing; repeated rows remove each
 other's bytes; bytes are removed even inside a character, and ``without_repeats`` drops what is
@@ -37,6 +37,7 @@ from pyspark.sql.types import BinaryType, LongType, StringType, StructField, Str
 from towerlens.llm.tables import read_corpus, stored
 from towerlens.llm.text_hashes import INVERSE, powers, running_sums, slices, span_hashes
 
+# Bytes of a repeated string, unless another length is given.
 LENGTH = 400
 # Bytes that the rolling hash spans.
 TRIGGER = 64
@@ -47,12 +48,12 @@ PART = "row_key bigint, start bigint, n bigint, trigger bigint, core bigint, ful
 REMOVED = StructType([*(StructField(c, LongType()) for c in ("n_bytes", "n_removed", "n_spans")), StructField("kept", BinaryType())])
 
 
-def triggers(sums: np.ndarray) -> np.ndarray:
-    """For each string of LENGTH bytes the place of its trigger, the last one if several are
+def triggers(sums: np.ndarray, length: int) -> np.ndarray:
+    """For each string of ``length`` bytes the place of its trigger, the last one if several are
     equal. Least values in a sliding window come from running minima of blocks, from the left
     and from the right."""
     places = len(sums) - TRIGGER
-    width = LENGTH - TRIGGER + 1
+    width = length - TRIGGER + 1
     rolling = (sums[TRIGGER:] - sums[:-TRIGGER]) * powers(INVERSE, places)
     rolling = (rolling ^ (rolling >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     ranked = (rolling & np.uint64(0xFFFFFFFF00000000)) | (np.uint64(0xFFFFFFFF) - np.arange(places, dtype=np.uint64))
@@ -64,40 +65,47 @@ def triggers(sums: np.ndarray) -> np.ndarray:
     return 0xFFFFFFFF - (np.minimum(from_left, from_right) & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
 
-def text_parts(text: str | None) -> np.ndarray:
+def text_parts(text: str | None, length: int) -> np.ndarray:
     """The first parts of a text: rows of start, n, trigger (from the start), core and full."""
     data = np.frombuffer((text or "").encode(), np.uint8)
-    if len(data) < LENGTH:
+    if len(data) < length:
         return np.empty((0, 5), np.int64)
     sums = running_sums(data)
-    place = triggers(sums)
+    place = triggers(sums, length)
     starts = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
     n = np.diff(starts, append=len(place))
     place = place[starts]
-    core, full = span_hashes(sums, place, place + TRIGGER), span_hashes(sums, starts, starts + n - 1 + LENGTH)
+    core, full = span_hashes(sums, place, place + TRIGGER), span_hashes(sums, starts, starts + n - 1 + length)
     return np.stack([starts, n, place - starts, core.view(np.int64), full.view(np.int64)], 1)
 
 
-def _first_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        keys, texts = batch["row_key"].to_numpy(), batch["text"].tolist()
-        for start, end in slices(texts, 1 << 22):
-            parts = [text_parts(text) for text in texts[start:end]]
-            found = pd.DataFrame(np.concatenate(parts), columns=["start", "n", "trigger", "core", "full"])
-            found.insert(0, "row_key", np.repeat(keys[start:end], [len(p) for p in parts]))
-            yield found
+def _first_parts(length: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    def first_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            keys, texts = batch["row_key"].to_numpy(), batch["text"].tolist()
+            for start, end in slices(texts, 1 << 22):
+                parts = [text_parts(text, length) for text in texts[start:end]]
+                found = pd.DataFrame(np.concatenate(parts), columns=["start", "n", "trigger", "core", "full"])
+                found.insert(0, "row_key", np.repeat(keys[start:end], [len(p) for p in parts]))
+                yield found
+
+    return first_parts
+
 
+def _cut(length: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """A function that takes the bytes of the wanted parts from each text."""
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for key, text, starts, ns, places in batch[["row_key", "text", "starts", "ns", "triggers"]].itertuples(index=False):
+                data = text.encode()
+                pieces = [data[s : s + n - 1 + length] for s, n in zip(starts.tolist(), ns.tolist(), strict=True)]
+                yield pd.DataFrame({"row_key": key, "start": starts, "n": ns, "trigger": places, "data": pieces})
 
-def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The bytes of the wanted parts of each text."""
-    for batch in batches:
-        for key, text, starts, ns, places in batch[["row_key", "text", "starts", "ns", "triggers"]].itertuples(index=False):
-            data = text.encode()
-            pieces = [data[s : s + n - 1 + LENGTH] for s, n in zip(starts.tolist(), ns.tolist(), strict=True)]
-            yield pd.DataFrame({"row_key": key, "start": starts, "n": ns, "trigger": places, "data": pieces})
+    return cut
 
 
-def divided(step: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def divided(step: int, length: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """A function that divides parts into ones of up to ``step`` strings, counted from the
     trigger, so that equal strings fall into the same place of like parts."""
 
@@ -123,8 +131,8 @@ def divided(step: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFra
                         "start": part["start"].to_numpy()[owner] + at,
                         "n": count,
                         "trigger": place - at,
-                        "core": span_hashes(sums, core, core - (step - 1) + LENGTH).view(np.int64),
-                        "full": span_hashes(sums, full, full + count - 1 + LENGTH).view(np.int64),
+                        "core": span_hashes(sums, core, core - (step - 1) + length).view(np.int64),
+                        "full": span_hashes(sums, full, full + count - 1 + length).view(np.int64),
                     }
                 )
 
@@ -148,57 +156,59 @@ def _compared(parts: DataFrame) -> tuple[DataFrame, DataFrame]:
     return whole, texts.where("differ").select("one.*")
 
 
-def repeated_strings(keyed: DataFrame) -> DataFrame:
+def repeated_strings(keyed: DataFrame, length: int = LENGTH) -> DataFrame:
     """Where strings that repeat start in the texts (row_key, text): n starts from ``start``."""
-    parts = stored(keyed.mapInPandas(_first_parts, PART), "text-parts")
+    parts = stored(keyed.mapInPandas(_first_parts(length), PART), "text-parts")
     found, unsettled = _compared(parts)
     wanted = unsettled.groupBy("row_key").agg(F.collect_list(F.struct("start", "n", "trigger")).alias("parts"))
     wanted = wanted.select("row_key", F.col("parts.start").alias("starts"), F.col("parts.n").alias("ns"), F.col("parts.trigger").alias("triggers"))
     # Rows that agree in id and text have one key; one of them is enough here.
-    cut = keyed.join(wanted, "row_key").mapInPandas(_cut, "row_key bigint, start bigint, n bigint, trigger bigint, data binary")
+    cut = keyed.join(wanted, "row_key").mapInPandas(_cut(length), "row_key bigint, start bigint, n bigint, trigger bigint, data binary")
     pieces = stored(cut, "edge-parts")
     for step in STEPS:
-        whole, unsettled = _compared(pieces.mapInPandas(divided(step), PART))
+        whole, unsettled = _compared(pieces.mapInPandas(divided(step, length), PART))
         found = found.union(whole)
         if step > 1:
             left = unsettled.select("row_key", F.col("start").alias("_start"), F.col("n").alias("_n"), F.col("trigger").alias("_trigger"))
             inside = pieces.join(left, "row_key").where("_start >= start and _start + _n <= start + n")
-            data = F.substring("data", (F.col("_start") - F.col("start") + 1).cast("int"), (F.col("_n") - 1 + LENGTH).cast("int"))
+            data = F.substring("data", (F.col("_start") - F.col("start") + 1).cast("int"), (F.col("_n") - 1 + length).cast("int"))
             pieces = inside.select("row_key", F.col("_start").alias("start"), F.col("_n").alias("n"), F.col("_trigger").alias("trigger"), data.alias("data"))
     return found
 
 
 @pandas_udf(REMOVED)
-def _removed(texts: pd.Series, starts: pd.Series, ns: pd.Series) -> pd.DataFrame:
+def _removed(texts: pd.Series, starts: pd.Series, sizes: pd.Series) -> pd.DataFrame:
     rows = []
-    for text, start, n in zip(texts, starts, ns, strict=True):
+    for text, start, size in zip(texts, starts, sizes, strict=True):
         data = (text or "").encode()
         if start is None or not len(start):
             rows.append((len(data), 0, 0, data))
             continue
         change = np.zeros(len(data) + 1, np.int64)
         np.add.at(change, start, 1)
-        np.add.at(change, start + n - 1 + LENGTH, -1)
+        np.add.at(change, start + size, -1)
         kept = np.cumsum(change[:-1]) == 0
         spans = int(np.count_nonzero(np.diff(kept.astype(np.int8), prepend=1) == -1))
         rows.append((len(data), int(len(kept) - kept.sum()), spans, np.frombuffer(data, np.uint8)[kept].tobytes()))
     return pd.DataFrame(rows, columns=REMOVED.names)
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:
     """One row per document: ``doc`` (its columns as a struct) and ``repeats``, a struct of
     n_bytes, n_removed, n_spans (runs removed) and ``kept``, the bytes that are left."""
+    if length < TRIGGER:
+        raise ValueError(f"length must be at least {TRIGGER} bytes")
     key = F.xxhash64(id_col, text_col).alias("row_key")
-    found = repeated_strings(docs.select(key, F.col(text_col).alias("text")))
-    spans = found.groupBy("row_key").agg(F.collect_set(F.struct("start", "n")).alias("spans"))
+    found = repeated_strings(docs.select(key, F.col(text_col).alias("text")), length)
+    spans = found.groupBy("row_key").agg(F.collect_set(F.struct("start", (F.col("n") - 1 + length).alias("size"))).alias("spans"))
     whole = docs.select(key, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
     marked = whole.join(spans, "row_key", "left")
-    return marked.select("doc", _removed(f"doc.{text_col}", "spans.start", "spans.n").alias("repeats"))
+    return marked.select("doc", _removed(f"doc.{text_col}", "spans.start", "spans.size").alias("repeats"))
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated passages cut out of their texts."""
-    cut = remove_repeats(docs)
+def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """``docs`` with passages of ``length`` bytes or more that repeat cut out of their texts."""
+    cut = remove_repeats(docs, length=length)
     changed = F.when(F.col("repeats.n_removed") > 0, _readable("repeats.kept")).otherwise(F.col("doc.text"))
     return cut.select(*[changed.alias(c) if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns])
 
