@@ -150,6 +150,9 @@ def test_conversations_read_back_as_they_were(spark):
         ("GNU Lesser General Public License version 3", [(2, "gpl")], {"lgpl-3.0"}),
         ("a permit license", [], set()),
         ("Licensed under CC BY-NC 4.0.", [], {"cc-by-nc-4.0"}),
+        ("Released under CC BY-SA 4.0", [], {"cc-by-sa-4.0"}),
+        ("Distributed under Apache 2.0", [], {"apache-2.0"}),
+        ("CC0 1.0", [], {"cc0-1.0"}),
         (None, [], set()),
     ],
 )

@@ -1,7 +1,7 @@
 """Finding license notices in documents with ordered signature rules.
 
-A rule is a pattern over words with a rank and a label. Rules only run on documents that hold
-one of a few stems at all, and then only if the document holds the rule's own keyword. Every
+A rule is a pattern over words with a rank and a label. It only runs on documents that hold
+the rule's own keyword, a word without which it can't match. Every
 match is an interval of words. An interval that lies within one of the same or a better rank
 is dropped, so ``gnu lesser general public license`` isn't also reported as something weaker
 that its words contain. Base rules name a license by its plain name; all places where they
@@ -26,9 +26,6 @@ from towerlens.llm.tables import read_corpus
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
-# Documents without any of these stems can't match a rule.
-STEMS = ("licen", "redistribut", "waived", "permission", "reserved", "confidential", "domain")
-
 # Base rules: phrase -> label.
 BASE_PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
@@ -36,17 +33,19 @@ BASE_PHRASES = {"mit license": "mit", "apache license": "apache", "general publi
 NOTICE, GRANT, MENTION = 1, 2, 3
 SCORES = {NOTICE: 1.0, GRANT: 0.9, MENTION: 0.5}
 
-# Names of licenses as patterns over words: (label, keyword that every match holds, pattern).
+# Names of licenses as patterns over words: (label, word that every match holds, pattern).
 # "version" and "v" before a number are optional; "2 0" is how "2.0" reads as words.
 NAMES = (
-    ("0bsd", "bsd", r"(?:0bsd|zero clause bsd|bsd zero clause)"),
+    ("0bsd", "0bsd", r"0bsd"),
+    ("0bsd", "bsd", r"(?:zero clause bsd|bsd zero clause)"),
     ("afl", "academic", r"academic free"),
     ("agpl-3.0", "affero", r"(?:gnu )?affero general public(?: licen[sc]e)?"),
     ("apache-1.1", "apache", r"apache(?: software)?(?: licen[sc]e)?(?: version)? v?1 1"),
     ("apache-2.0", "apache", r"apache(?: software)?(?: licen[sc]e)?(?: version)? v?2(?: 0)?"),
     ("artistic-2.0", "artistic", r"(?:perl )?artistic(?: licen[sc]e)?(?: 2 0)?"),
     ("blueoak-1.0.0", "blue", r"blue oak model"),
-    ("bsd-2-clause", "bsd", r"(?:simplified bsd|freebsd|bsd 2 clause|2 clause bsd|two clause bsd)"),
+    ("bsd-2-clause", "bsd", r"(?:simplified bsd|bsd 2 clause|2 clause bsd|two clause bsd)"),
+    ("bsd-2-clause", "freebsd", r"freebsd"),
     ("bsd-3-clause", "bsd", r"(?:new bsd|modified bsd|revised bsd|bsd 3 clause|3 clause bsd|three clause bsd)"),
     ("bsd-4-clause", "bsd", r"(?:original bsd|bsd 4 clause|4 clause bsd)"),
     ("bsl-1.0", "boost", r"boost(?: software)?"),
@@ -85,7 +84,8 @@ NAMES = (
     ("ms-rl", "microsoft", r"microsoft reciprocal"),
     ("odbl-1.0", "database", r"open (?:data commons open )?database"),
     ("ofl-1.1", "font", r"(?:sil )?open font"),
-    ("openrail", "rail", r"open ?rail(?: m)?"),
+    ("openrail", "openrail", r"openrail(?: m)?"),
+    ("openrail", "rail", r"open rail(?: m)?"),
     ("osl-3.0", "open", r"open software"),
     ("postgresql", "postgresql", r"postgresql"),
     ("psf-2.0", "python", r"python software foundation"),
@@ -131,9 +131,9 @@ def signature_rules() -> list[tuple[str, int, str, str]]:
 
 
 def _rule_table(rules: list[tuple[str, int, str, str]]) -> Column:
-    fields = ("label", "rank", "keyword", "pattern")
-    columns = [F.array(*[F.lit(rule[i]) for rule in rules]).alias(name) for i, name in enumerate(fields)]
-    return F.arrays_zip(*columns)
+    # One literal for each field: building hundreds of them takes seconds.
+    label, rank, keyword, pattern = (F.split(F.lit("\n".join(map(str, field))), "\n") for field in zip(*rules, strict=True))
+    return F.arrays_zip(label.alias("label"), rank.cast("array<int>").alias("rank"), keyword.alias("keyword"), pattern.alias("pattern"))
 
 
 def _matches(words_text: Column, pattern: Column) -> Column:
@@ -174,17 +174,20 @@ def _labelled(label: str) -> Callable[[Column], Column]:
 def scan_licenses(docs: DataFrame, text_col: str = "text", out_col: str = "licenses") -> DataFrame:
     """``docs`` with ``out_col``: a struct of ``base`` (first, last, label; all places of base
     phrases, by words from 0) and ``found`` (first, last, rank, label; after suppression).
-    It is null where the text holds none of the stems."""
-    lowered = F.lower(F.col(text_col))
-    stemmed = F.lit(False)
-    for stem in STEMS:
-        stemmed = stemmed | F.contains(lowered, F.lit(stem))
+    It is null where the text holds no rule's keyword."""
+    signatures = signature_rules()
+    keywords = F.split(F.lit(" ".join(sorted({keyword for _, _, keyword, _ in signatures}))), " ")
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
     spaced = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.translate(F.col(text_col), upper, lower), BETWEEN_WORDS, " ")), F.lit(" "))
 
-    def scan(words_text: Column) -> Column:
-        base = F.flatten(F.array(*[F.transform(_matches(words_text, F.lit(phrase)), _labelled(label)) for phrase, label in BASE_PHRASES.items()]))
-        rules = F.filter(_rule_table(signature_rules()), lambda rule: F.contains(words_text, rule["keyword"]))
+    def base_places(words_text: Column, phrase: str, label: str) -> Column:
+        places = F.transform(_matches(words_text, F.lit(phrase)), _labelled(label))
+        return F.when(F.contains(words_text, F.lit(phrase)), places).otherwise(F.array().cast("array<struct<first:int,last:int,label:string>>"))
+
+    def scan(document: Column) -> Column:
+        words_text, held = document["words"], document["held"]
+        base = F.flatten(F.array(*[base_places(words_text, phrase, label) for phrase, label in BASE_PHRASES.items()]))
+        rules = F.filter(_rule_table(signatures), lambda rule: F.array_contains(held, rule["keyword"]))
         found = F.flatten(
             F.transform(
                 rules,
@@ -197,11 +200,11 @@ def scan_licenses(docs: DataFrame, text_col: str = "text", out_col: str = "licen
         kept = F.transform(
             _kept(F.array_sort(found)), lambda d: F.struct(d["first"].alias("first"), (-d["neg_last"]).alias("last"), d["rank"].alias("rank"), d["label"].alias("label"))
         )
-        return F.struct(base.alias("base"), kept.alias("found"))
+        return F.when(F.size(held) > 0, F.struct(base.alias("base"), kept.alias("found")))
 
-    # The one-element array computes the words once and hands them to the rules.
-    scanned = F.element_at(F.transform(F.array(spaced), scan), 1)
-    return docs.withColumn(out_col, F.when(stemmed, scanned))
+    # One-element arrays compute the words and the keywords among them once and hand them on.
+    held = F.transform(F.array(spaced), lambda words: F.struct(words.alias("words"), F.array_intersect(F.split(words, " "), keywords).alias("held")))
+    return docs.withColumn(out_col, F.element_at(F.transform(held, scan), 1))
 
 
 def license_report(spark: SparkSession, tables_dir: str) -> DataFrame:
