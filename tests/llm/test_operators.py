@@ -153,6 +153,13 @@ def test_conversations_read_back_as_they_were(spark):
         ("Released under CC BY-SA 4.0", [], {"cc-by-sa-4.0"}),
         ("Distributed under Apache 2.0", [], {"apache-2.0"}),
         ("CC0 1.0", [], {"cc0-1.0"}),
+        ("SPDX-License-Identifier: GPL-2.0-only", [], {"gpl-2.0"}),
+        ("licensed under the GNU GPL v3", [], {"gpl-3.0"}),
+        ("LGPL-2.1-or-later", [], {"lgpl-2.1"}),
+        ("Available under AGPLv3.", [], {"agpl-3.0"}),
+        ("MPL-2.0", [], {"mpl-2.0"}),
+        ("EPL-2.0", [], {"epl-2.0"}),
+        ("under the CDDL license", [], {"cddl"}),
         (None, [], set()),
     ],
 )

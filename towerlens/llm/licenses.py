@@ -98,6 +98,83 @@ NAMES = (
     ("zpl-2.1", "zope", r"zope public"),
 )
 
+# Short names and SPDX identifiers, in the same form.
+SHORT_NAMES = (
+    ("afl-2.1", "afl", r"afl(?: v?2 1)"),
+    ("afl-3.0", "afl", r"afl(?: v?3(?: 0)?)?"),
+    ("agpl-1.0", "agpl", r"agpl(?: version)? v?1(?: 0)?"),
+    ("agpl-3.0", "agpl", r"(?:gnu )?agpl(?:(?: version)? v?3(?: 0)?)?"),
+    ("agpl-3.0", "agplv3", r"(?:gnu )?agplv3(?: 0)?"),
+    ("apsl-1.0", "apsl", r"apsl 1 0"),
+    ("apsl-2.0", "apsl", r"apsl(?: 2 0)?"),
+    ("artistic-1.0", "artistic", r"artistic(?: licen[sc]e)? 1 0"),
+    ("blueoak-1.0.0", "blueoak", r"blueoak 1 0 0"),
+    ("bsl-1.0", "bsl", r"bsl 1 0"),
+    ("busl-1.1", "busl", r"busl(?: 1 1)?"),
+    ("cc-pddc", "pddc", r"cc pddc"),
+    ("cddl", "cddl", r"cddl"),
+    ("cddl-1.0", "cddl", r"cddl(?: version)? v?1(?: 0)?"),
+    ("cddl-1.1", "cddl", r"cddl(?: version)? v?1 1"),
+    ("cdla-permissive-2.0", "cdla", r"cdla permissive(?: 2 0)?"),
+    ("cdla-sharing-1.0", "cdla", r"cdla sharing(?: 1 0)?"),
+    ("cpal-1.0", "cpal", r"cpal(?: 1 0)?"),
+    ("cpl-1.0", "cpl", r"cpl 1 0"),
+    ("ecl-2.0", "ecl", r"ecl 2 0"),
+    ("efl-2.0", "efl", r"efl 2 0"),
+    ("elastic-2.0", "elastic", r"elastic(?: licen[sc]e)?(?: 2 0)"),
+    ("epl", "epl", r"epl"),
+    ("epl-1.0", "epl", r"epl(?: version)? v?1(?: 0)?"),
+    ("epl-2.0", "epl", r"epl(?: version)? v?2(?: 0)?"),
+    ("eupl-1.1", "eupl", r"eupl(?: version)? v?1 1"),
+    ("eupl-1.2", "eupl", r"eupl(?:(?: version)? v?1 2)?"),
+    ("gfdl", "gfdl", r"(?:gnu )?gfdl(?: v?1 [123])?"),
+    ("gpl", "gpl", r"(?:gnu )?gpl"),
+    ("gpl-1.0", "gpl", r"(?:gnu )?gpl(?: version)? v?1(?: 0)?"),
+    ("gpl-2.0", "gpl", r"(?:gnu )?gpl(?: version)? v?2(?: 0)?"),
+    ("gpl-3.0", "gpl", r"(?:gnu )?gpl(?: version)? v?3(?: 0)?"),
+    ("gpl-2.0", "gplv2", r"(?:gnu )?gplv2(?: 0)?"),
+    ("gpl-3.0", "gplv3", r"(?:gnu )?gplv3(?: 0)?"),
+    ("hpnd", "hpnd", r"hpnd"),
+    ("ijg", "ijg", r"ijg"),
+    ("ipl-1.0", "ipl", r"ipl 1 0"),
+    ("lgpl", "lgpl", r"(?:gnu )?lgpl"),
+    ("lgpl-2.0", "lgpl", r"(?:gnu )?lgpl(?: version)? v?2(?: 0)?"),
+    ("lgpl-2.1", "lgpl", r"(?:gnu )?lgpl(?: version)? v?2 1"),
+    ("lgpl-3.0", "lgpl", r"(?:gnu )?lgpl(?: version)? v?3(?: 0)?"),
+    ("lgpl-2.0", "lgplv2", r"(?:gnu )?lgplv2"),
+    ("lgpl-2.1", "lgplv2", r"(?:gnu )?lgplv2 1"),
+    ("lgpl-3.0", "lgplv3", r"(?:gnu )?lgplv3(?: 0)?"),
+    ("lppl-1.3c", "lppl", r"lppl(?: 1 3[ac]?)?"),
+    ("mpl", "mpl", r"mpl"),
+    ("mpl-1.0", "mpl", r"mpl(?: version)? v?1(?: 0)?"),
+    ("mpl-1.1", "mpl", r"mpl(?: version)? v?1 1"),
+    ("mpl-2.0", "mpl", r"mpl(?: version)? v?2(?: 0)?"),
+    ("mpl-2.0", "mplv2", r"mplv2(?: 0)?"),
+    ("ms-pl", "pl", r"ms pl"),
+    ("ms-rl", "rl", r"ms rl"),
+    ("mulanpsl-2.0", "mulanpsl", r"mulanpsl 2 0"),
+    ("ncsa", "ncsa", r"(?:university of illinois )?ncsa(?: open source)?"),
+    ("odbl-1.0", "odbl", r"odbl(?: v?1 0)?"),
+    ("odc-by-1.0", "odc", r"odc by(?: 1 0)?"),
+    ("ofl-1.1", "ofl", r"(?:sil )?ofl(?: 1 1)?"),
+    ("openssl", "openssl", r"openssl"),
+    ("osl-3.0", "osl", r"osl(?: v?3 0)?"),
+    ("pddl-1.0", "pddl", r"pddl(?: 1 0)?"),
+    ("php-3.01", "php", r"php"),
+    ("psf-2.0", "psf", r"psf(?: 2 0)?"),
+    ("qpl-1.0", "qpl", r"qpl(?: 1 0)?"),
+    ("rpl-1.5", "rpl", r"rpl 1 5"),
+    ("ruby", "ruby", r"ruby"),
+    ("sspl-1.0", "sspl", r"sspl(?: v?1(?: 0)?)?"),
+    ("unicode-3.0", "unicode", r"unicode"),
+    ("upl-1.0", "upl", r"upl(?: 1 0)?"),
+    ("vim", "vim", r"vim"),
+    ("w3c", "w3c", r"w3c(?: software)?"),
+    ("wtfpl", "wtfpl", r"wtfpl"),
+    ("x11", "x11", r"x11(?= licen[sc]e)"),
+    ("zpl-2.1", "zpl", r"zpl(?: 2 1)?"),
+)
+
 # Ways to speak of a named license: (rank, pattern around the name).
 PHRASINGS = (
     (GRANT, r"(?:dual )?licen[sc]ed under(?: the)?(?: terms of)?(?: the)? {name}(?: licen[sc]e)?"),
@@ -126,7 +203,7 @@ NOTICES = (
 def signature_rules() -> list[tuple[str, int, str, str]]:
     """All rules (label, rank, keyword, pattern over words); base rules are apart."""
     rules = [(label, NOTICE, keyword, pattern) for label, keyword, pattern in NOTICES]
-    rules += [(label, rank, keyword, phrase.format(name=name)) for label, keyword, name in NAMES for rank, phrase in PHRASINGS]
+    rules += [(label, rank, keyword, phrase.format(name=name)) for label, keyword, name in NAMES + SHORT_NAMES for rank, phrase in PHRASINGS]
     return rules
 
 
