@@ -61,16 +61,16 @@ def slices(texts: Sequence[str | None], chars: int = 1 << 19) -> Iterator[tuple[
         yield start, len(texts)
 
 
-def word_hashes(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of ``texts`` with A-Z lowered, and where each text's words begin
-    (one bound more than texts). ASCII white space separates words."""
+def word_hashes(texts: Sequence[str | None], values: np.ndarray = LOWERED_VALUES) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of ``texts``, by default with A-Z lowered, and where each text's words
+    begin (one bound more than texts). ASCII white space separates words."""
     parts = [(text or "").encode() for text in texts]
     data = np.frombuffer(b"\n" + b"\n".join(parts) + b"\n", np.uint8)
     space = IS_SPACE[data]
     edges = np.flatnonzero(space[1:] != space[:-1]) + 1
     starts, ends = edges[::2], edges[1::2]
     text_starts = np.cumsum([1, *(len(part) + 1 for part in parts)])
-    return span_hashes(running_sums(data, LOWERED_VALUES), starts, ends), np.searchsorted(starts, text_starts)
+    return span_hashes(running_sums(data, values), starts, ends), np.searchsorted(starts, text_starts)
 
 
 def distinct(values: np.ndarray) -> np.ndarray:
