@@ -232,6 +232,10 @@ def test_radius_join_wraps_at_180_degrees(spark):
         towers=[tower(1, "ATT HRR", 10.0, -179.999), tower(2, "ATT HRR", 10.0, 179.0), tower(3, "ATT HRR", None, 179.999)],
     )
     assert [r.tower_id for r in jobs.radius_join_job(spark, folder).collect()] == [1]
+    folder = write_exports(
+        spark, sites=[site("BEYOND", latitude=10.0, longitude=180.001)], towers=[tower(1, "ATT HRR", 10.0, -179.999), tower(2, "ATT HRR", 10.0, 179.999)]
+    )
+    assert sorted(r.tower_id for r in jobs.radius_join_job(spark, folder).collect()) == [1, 2]
 
 
 def test_newest_download_by_number(spark):

@@ -61,6 +61,21 @@ def test_radius_join_equals_brute_force(spark, seed, radius):
         assert got[k] == pytest.approx(want[k], abs=1e-9)
 
 
+def test_any_angles_meet_as_on_a_globe(spark):
+    rng = random.Random(9)
+    # Beyond 180 degrees, over the poles and several times round the earth.
+    centers = [(10.0, 180.0), (10.0, -180.0), (10.0, 540.0), (90.0, 30.0), (90.0, 210.0), (-90.001, -5.0), (170.0, 0.0), (370.0, 0.0)]
+    points = [(lat + rng.uniform(-0.004, 0.004), lon + rng.uniform(-0.004, 0.004)) for lat, lon in centers for _ in range(12)]
+    odd = [(None, 1.0), (1.0, None), (math.nan, 1.0), (1.0, math.inf), (-math.inf, 1.0)]
+    sites = [(f"S{i}", *p) for i, p in enumerate([*points[::2], *odd])]
+    towers = [(i, None, None, *p) for i, p in enumerate([*points[1::2], *odd])]
+    sdf = spark.createDataFrame(sites, "site_no string, latitude double, longitude double")
+    tdf = spark.createDataFrame(towers, "tower_id bigint, site_owner string, site_name string, latitude double, longitude double")
+    got = {(r.site_no, r.tower_id) for r in radius_join(sdf, tdf, 0.5).collect()}
+    want = {(s[0], t[0]) for s in sites[: -len(odd)] for t in towers[: -len(odd)] if haversine(s[1], s[2], t[3], t[4]) <= 0.5}
+    assert got == want and len(want) > 300
+
+
 @pytest.mark.parametrize("crowd", [1, 90])
 def test_radius_join_splits_crowded_cells(spark, crowd):
     rng = random.Random(7)
@@ -105,9 +120,10 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_radius_join_plans_an_equi_join(spark, small_dir):
+def test_radius_join_reads_each_table_once(spark, small_dir):
     plan = _plan(jobs.radius_join_job(spark, small_dir))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    assert plan.count("FileScan parquet") == 2
 
 
 def test_report_runs_without_python_and_pushes_the_export_filter(spark, small_dir):

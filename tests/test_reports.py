@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from tests.tables import decom, deal, financial, lease, site, ts, write_exports
 from towerlens import jobs
+from towerlens.config import FINANCIAL_MEASURES
 from towerlens.functions.dates import try_parse_mixed_timestamp
 from towerlens.functions.text import tidy_key
 from towerlens.operators.proximity import radius_join
 from towerlens.plans.history import vacancy_duration_bands
 from towerlens.sources import sinks
+from towerlens.sources.tables import REQUIRED_COLUMNS, MissingColumnsError, require_columns
 
 PREVIOUS = dt.date(2024, 8, 14)
 
@@ -86,10 +88,33 @@ def test_tidy_keys_lose_any_outer_white_space(spark):
 
 
 def test_search_requests_keep_names_byte_for_byte(spark, tmp_path):
-    names = [" lead and trail ", "", None, "\ttab", 'quo"te, comma', "two\nlines", "N"]
+    names = [" lead and trail ", "", None, "\ttab", 'quo"te, comma', "two\nlines", "N", "\\N", "\\\\N", "ends in \\", "\\", "a\r\nb\r", "\\r\\\r\\n", "\0"]
     rows = [(f" {i} ", name, 1.5, -2.5, 0.5) for i, name in enumerate(names)]
     path = sinks.write_search_requests(spark.createDataFrame(rows, sinks.SEARCH_REQUEST_SCHEMA), str(tmp_path), PREVIOUS)
-    assert sorted(map(tuple, sinks.read_search_requests(spark, path).collect())) == rows
+    assert {r["site_number"]: tuple(r) for r in sinks.read_search_requests(spark, path).collect()} == {r[0]: r for r in rows}
+
+
+@pytest.mark.parametrize("measure", FINANCIAL_MEASURES)
+def test_mistyped_measures_stop_the_report(spark, measure):
+    folder = write_exports(spark, sites=[site("A")])
+    exports = jobs.load_exports(spark, folder)
+    spoiled = exports.financials.withColumn(measure, F.lit("12.50"))
+    with pytest.raises(MissingColumnsError, match=measure):
+        require_columns(spoiled, "site_financials")
+    with pytest.raises(MissingColumnsError, match=f"missing {measure}"):
+        require_columns(exports.financials.drop(measure), "site_financials")
+
+
+def test_a_mistyped_table_fails_before_anything_is_written(spark, tmp_path):
+    folder = write_exports(spark, sites=[site("A")])
+    kept = [t for t in REQUIRED_COLUMNS if t != "site_financials"]
+    for table in kept:
+        spark.read.parquet(f"{folder}/{table}.parquet").write.parquet(f"{tmp_path}/{table}.parquet")
+    spark.read.parquet(f"{folder}/site_financials.parquet").withColumn("gross_monthly_rent", F.lit("12.50")).write.parquet(f"{tmp_path}/site_financials.parquet")
+    with pytest.raises(MissingColumnsError, match="gross_monthly_rent is string, expected decimal"):
+        jobs.vacancy_report_job(spark, str(tmp_path))
+    written = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(jobs.output_path(spark, str(tmp_path), "vacancy_report"))
+    assert not written.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(written)
 
 
 def test_building_a_radius_join_starts_no_job(spark):

@@ -90,6 +90,9 @@ FINANCIAL_MEASURES: tuple[str, ...] = (
     "monthly_site_tcf_incl_cam",
 )
 
+# Those of them that are shares, not amounts of money.
+SHARE_MEASURES: tuple[str, ...] = ("site_monthly_percentage_rev_share",)
+
 # Carrier demand columns carried into the report.
 DEMAND_COLUMNS: tuple[str, ...] = (
     "att_tlup",

@@ -31,6 +31,19 @@ def usable_coordinates(lat: Column, lon: Column) -> Column:
     )
 
 
+def usual_coordinates(lat: Column, lon: Column) -> tuple[Column, Column]:
+    """The same point with latitude in -90..90 and longitude in -180..180.
+
+    Ordinary coordinates stay as they are. A latitude that passes a pole comes down on the
+    other side of the earth. Infinite coordinates become NaN.
+    """
+    turned = F.pmod(lat + 90.0, F.lit(360.0))
+    over_pole = ~lat.between(-90.0, 90.0) & (turned > 180.0)
+    inside = F.when(lat.between(-90.0, 90.0), lat).when(over_pole, 270.0 - turned).otherwise(turned - 90.0)
+    lon = F.when(over_pole, lon + 180.0).otherwise(lon)
+    return inside, F.when(lon.between(-180.0, 180.0), lon).otherwise(F.pmod(lon + 180.0, F.lit(360.0)) - 180.0)
+
+
 def lat_cell(lat: Column, cell_deg: float) -> Column:
     return F.floor(lat / F.lit(cell_deg)).cast("int")
 

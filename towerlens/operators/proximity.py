@@ -1,17 +1,15 @@
-"""Nearby high-rent towers: a grid equi-join instead of comparing every site with every tower.
-
-Towers are bucketed into grid cells one search radius wide. Each site lists the cells
-its search box touches (wider in longitude away from the equator, wrapped at 180
-degrees), and the two sides meet in an equi-join on the cell key. The haversine filter
-then keeps the pairs within the radius. Candidate pairs per true pair stay bounded
-because a cell is as wide as the radius.
-
-Dense metro cells are the skew risk: a cell may hold a large share of all towers and of
-all sites. A cell whose towers times searching sites exceed the square of
-``block_rows`` is split into blocks of up to ``block_rows`` towers by as many sites:
-each tower goes to one row of blocks and each site to one column, so no key of the join
-stands for more comparisons than that. Other cells are one block. All of it is one lazy
-plan, the same for every input.
+"""Nearby high-rent towers: a grid instead of comparing every site with every tower.
+
+Towers are bucketed into grid cells one search radius wide, and each site lists the cells its search
+box touches (wider in longitude away from the equator, wrapped at 180 degrees). Both sides are shuffled
+once, together, by cell. There each cell's towers and searching sites are counted; cells that lack one of
+the two go. Candidate pairs per true pair stay bounded because a cell is as wide as the radius.
+
+Dense metro cells are the skew risk: a cell may hold a large share of all towers and of all sites. It is
+dealt into blocks of about ``block_rows`` towers by as many sites: each tower goes to one row of blocks
+and each site to one column, so every pair meets in one block, and no task compares more than a few
+blocks. Within a block the haversine filter keeps the pairs within the radius. All of it is one lazy
+plan that reads each table once, the same for every input.
 """
 
 from __future__ import annotations
@@ -19,17 +17,17 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from towerlens.config import EARTH_RADIUS_MILES, NEARBY_OWNER_COLUMNS, SEARCH_RADIUS_MILES
-from towerlens.functions.geo import haversine_miles, lat_cell, lon_cell, search_cells, usable_coordinates
+from towerlens.functions.geo import haversine_miles, lat_cell, lon_cell, search_cells, usual_coordinates
 from towerlens.functions.text import owner_group
 from towerlens.operators.dedup import first_per_key
 from towerlens.sources.tables import ORDER_COL
 
-# Towers and sites that meet in one block of a crowded grid cell.
-BLOCK_ROWS = 5_000
+# Towers and sites that meet in one block of a grid cell.
+BLOCK_ROWS = 2_000
 
 
 def search_requests(sites: DataFrame, radius_miles: float = SEARCH_RADIUS_MILES, keys: Sequence[str] = ("site_no",)) -> DataFrame:
@@ -53,51 +51,43 @@ def radius_join(
     """All (site, tower) pairs within ``radius_miles``, with their haversine distance.
 
     ``requests`` needs site_no, latitude, longitude; ``towers`` needs tower_id,
-    site_owner, site_name, latitude, longitude. Sites or towers with an unusable
-    coordinate pair with nothing. Output: site_no, tower_id, site_owner, site_name,
-    distance_miles.
+    site_owner, site_name, latitude, longitude. Sites or towers with a null coordinate
+    pair with nothing; angles beyond 180 or 90 degrees go round the earth. Output: site_no,
+    tower_id, site_owner, site_name, distance_miles.
     """
     cell_deg = math.degrees(radius_miles / earth_radius)
+    cell = ["lat_cell", "lon_cell"]
 
-    band = lat_cell(F.col("latitude"), cell_deg)
-    t = towers.where(usable_coordinates(F.col("latitude"), F.col("longitude"))).select(
-        "tower_id",
-        "site_owner",
-        "site_name",
-        F.col("latitude").alias("t_lat"),
-        F.col("longitude").alias("t_lon"),
-        band.alias("lat_cell"),
-        lon_cell(F.col("longitude"), band, cell_deg).alias("lon_cell"),
+    placed = with_place(towers)
+    band = lat_cell(F.col("lat"), cell_deg)
+    t = placed.select(
+        band.alias("lat_cell"), lon_cell(F.col("lon"), band, cell_deg).alias("lon_cell"), F.struct("tower_id", "site_owner", "site_name", "lat", "lon").alias("tower")
     )
-    s = requests.where(usable_coordinates(F.col("latitude"), F.col("longitude"))).select(
-        "site_no",
-        F.col("latitude").alias("s_lat"),
-        F.col("longitude").alias("s_lon"),
-        F.explode(search_cells(F.col("latitude"), F.col("longitude"), radius_miles, cell_deg, earth_radius)).alias("cell"),
-    ).select("site_no", "s_lat", "s_lon", F.col("cell.lat_cell").alias("lat_cell"), F.col("cell.lon_cell").alias("lon_cell"))
-
-    cell = ["lat_cell", "lon_cell"]
-    crowded = (
-        t.groupBy(*cell)
-        .agg(F.count(F.lit(1)).alias("_towers"))
-        .join(s.groupBy(*cell).agg(F.count(F.lit(1)).alias("_sites")), cell)
-        .where(F.col("_towers") * F.col("_sites") > F.lit(block_rows * block_rows))
-        .select(*cell, F.ceil(F.col("_towers") / block_rows).alias("_rows"), F.ceil(F.col("_sites") / block_rows).alias("_columns"))
+    touched = F.explode(search_cells(F.col("lat"), F.col("lon"), radius_miles, cell_deg, earth_radius)).alias("cell")
+    s = with_place(requests).select(F.struct("site_no", "lat", "lon").alias("site"), touched).select("cell.*", "site")
+
+    def blocks(column: str) -> Column:
+        return F.ceil(F.count(column).over(Window.partitionBy(*cell)) / block_rows)
+
+    def dealt(column: str, n: str) -> Column:
+        """One of ``n`` blocks for rows that have ``column``, all of them for the others."""
+        own = F.array(F.pmod(F.xxhash64(column), F.col(n)))
+        return F.explode(F.when(F.col(column).isNotNull(), own).otherwise(F.sequence(F.lit(0).cast("bigint"), F.col(n) - 1)))
+
+    met = t.unionByName(s, allowMissingColumns=True).withColumns({"rows": blocks("tower"), "columns": blocks("site")}).where("rows > 0 and columns > 0")
+    met = met.withColumn("row", dealt("tower", "rows")).withColumn("column", dealt("site", "columns")).repartition(*cell, "row", "column")
+    block = met.groupBy(*cell, "row", "column").agg(F.collect_list("site").alias("sites"), F.collect_list("tower").alias("towers"))
+    pairs = block.select(F.explode("sites").alias("site"), "towers").select("site", F.explode("towers").alias("tower"))
+    dist = haversine_miles(F.col("site.lat"), F.col("site.lon"), F.col("tower.lat"), F.col("tower.lon"), earth_radius)
+    return pairs.withColumn("distance_miles", dist).where(F.col("distance_miles") <= F.lit(float(radius_miles))).select(
+        "site.site_no", "tower.tower_id", "tower.site_owner", "tower.site_name", "distance_miles"
     )
-    rows, columns = F.coalesce(F.col("_rows"), F.lit(1)), F.coalesce(F.col("_columns"), F.lit(1))
 
-    def every(n: Column) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("bigint"), n - 1))
 
-    t = t.join(crowded, cell, "left").withColumn("_row", F.pmod(F.xxhash64("tower_id"), rows)).withColumn("_column", every(columns))
-    s = s.join(crowded, cell, "left").withColumn("_column", F.pmod(F.xxhash64("site_no"), columns)).withColumn("_row", every(rows))
-
-    pairs = s.drop("_rows", "_columns").join(t.drop("_rows", "_columns"), [*cell, "_row", "_column"], "inner")
-    dist = haversine_miles(F.col("s_lat"), F.col("s_lon"), F.col("t_lat"), F.col("t_lon"), earth_radius)
-    return (
-        pairs.select("site_no", "tower_id", "site_owner", "site_name", dist.alias("distance_miles"))
-        .where(F.col("distance_miles") <= F.lit(float(radius_miles)))
-    )
+def with_place(located: DataFrame) -> DataFrame:
+    """Rows that have both coordinates, with ``lat`` and ``lon`` inside the usual degree ranges."""
+    lat, lon = usual_coordinates(F.col("latitude"), F.col("longitude"))
+    return located.where("latitude is not null and longitude is not null").withColumns({"lat": lat, "lon": lon}).where("not isnan(lat) and not isnan(lon)")
 
 
 def with_owner_group(pairs: DataFrame) -> DataFrame:

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import csv
 import io
+from collections.abc import Iterator
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
 
 from towerlens.config import NULL_TOKENS
 from towerlens.functions.text import nullify_tokens
@@ -31,27 +31,33 @@ HEADERS = {
 DEAL_COLUMNS = ("file_id", "record_no", "file_name", "export_date", "deal_number", "site_no", "deal_status", "reporting_relationship", "created_at", "comments")
 
 
-@F.udf(ArrayType(ArrayType(StringType())), useArrow=False)
-def csv_records(content: str | None) -> list[list[str]]:
-    """The records of one CSV file, header first, without empty lines."""
-    csv.field_size_limit(1 << 31)
-    return [record for record in csv.reader(io.StringIO(content or "", newline="")) if record]
+@F.udtf(returnType="record_no bigint, problem string, fields array<string>, " + ", ".join(f"{c} string" for c in HEADERS))
+class CsvDeals:
+    """A table function over one CSV file: a row for each deal record with its fields by name, or a
+    single row if the file lacks a column. ``problem`` tells why a row can't be used.
+
+    Records are handed on one by one, so a file of any length takes little more memory than its text.
+    """
+
+    def eval(self, content: str | None) -> Iterator[tuple]:
+        csv.field_size_limit(1 << 31)
+        records = filter(None, csv.reader(io.StringIO(content or "", newline="")))
+        header = next(records, [])
+        if not set(HEADERS.values()) <= set(header):
+            yield (None, "a column is missing", None, *[None] * len(HEADERS))
+            return
+        places = [header.index(name) for name in HEADERS.values()]
+        for record_no, fields in enumerate(records, 1):
+            problem = None if len(fields) == len(header) else "wrong number of fields"
+            yield (record_no, problem, fields, *[fields[at] if at < len(fields) else None for at in places])
 
 
 def deal_records(downloads: DataFrame) -> DataFrame:
-    """One row per deal record with its fields by name, and one per file that lacks a column.
-    ``problem`` tells why a row can't be used."""
+    """One row per deal record of the downloads, and one per file that lacks a column."""
     day = F.regexp_extract("file_name", "([0-9]{1,2}_[0-9]{1,2}_[0-9]{4})", 1)
-    files = downloads.select(
-        "file_id", "file_name", F.try_to_timestamp(day, F.lit("M_d_yyyy")).cast("date").alias("export_date"), csv_records("content").alias("records")
-    ).withColumn("header", F.coalesce(F.get("records", F.lit(0)), F.array().cast("array<string>")))
-    complete = F.size(F.array_except(F.array(*map(F.lit, HEADERS.values())), "header")) == 0
-    records = F.when(complete, F.slice("records", 2, F.greatest(F.size("records") - 1, F.lit(0)))).otherwise(F.array(F.lit(None).cast("array<string>")))
-    rows = files.select("file_id", "file_name", "export_date", "header", F.posexplode(records).alias("place", "fields"))
-    problem = F.when(F.col("fields").isNull(), "a column is missing").when(F.size("fields") != F.size("header"), "wrong number of fields")
-    named = [F.get("fields", F.array_position("header", F.lit(h)).cast("int") - 1).alias(c) for c, h in HEADERS.items()]
-    record_no = F.when(F.col("fields").isNotNull(), F.col("place").cast("bigint") + 1).alias("record_no")
-    return rows.select("file_id", "file_name", "export_date", record_no, problem.alias("problem"), "fields", *named)
+    export_date = F.try_to_timestamp(day, F.lit("M_d_yyyy")).cast("date").alias("export_date")
+    records = downloads.select("file_id", "file_name", "content").lateralJoin(CsvDeals(F.col("content").outer()))
+    return records.select("file_id", "file_name", export_date, "record_no", "problem", "fields", *HEADERS)
 
 
 def ingest_deal_exports(

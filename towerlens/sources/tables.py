@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from towerlens.config import FINANCIAL_MEASURES, SHARE_MEASURES
+
 # Name of the hidden storage-order column: struct<file: string, row: bigint>.
 ORDER_COL = "_storage_order"
 
@@ -26,11 +28,14 @@ FINANCIALS = "site_financials"
 HRR_TOWERS = "hrr_towers"
 TRACKER_DOWNLOADS = "tracker_downloads"
 
-# Columns each rule needs, with their type.
+# Columns the rules and the report need, with their type. Other columns of the site export only pass
+# through, so any may be missing.
 REQUIRED_COLUMNS: dict[str, dict[str, T.DataType]] = {
     SITES: {
         "site_no": T.StringType(),
         "export_date": T.DateType(),
+        "site_name": T.StringType(),
+        "state_province": T.StringType(),
         "status_of_progress": T.StringType(),
         "site_cluster_name": T.StringType(),
         "display_on_web": T.StringType(),
@@ -76,9 +81,7 @@ REQUIRED_COLUMNS: dict[str, dict[str, T.DataType]] = {
         "source_file": T.StringType(),
         "tower_number": T.StringType(),
         "tcf_status": T.StringType(),
-        "site_monthly_percentage_rev_share": T.DoubleType(),
-        "monthly_site_operating_expenses": T.DecimalType(18, 2),
-        "monthly_site_tcf": T.DecimalType(18, 2),
+        **{measure: T.DoubleType() if measure in SHARE_MEASURES else T.DecimalType(18, 2) for measure in FINANCIAL_MEASURES},
     },
     HRR_TOWERS: {
         "tower_id": T.LongType(),
