@@ -1,4 +1,8 @@
-"""Great-circle distance and the grid cells used to find nearby towers."""
+"""Great-circle distance and the grid cells used to find nearby towers.
+
+Expressions are written as SQL text over column names: one call to Spark builds each of them, however
+many operations it has.
+"""
 
 from __future__ import annotations
 
@@ -10,94 +14,68 @@ from pyspark.sql import functions as F
 from towerlens.config import EARTH_RADIUS_MILES
 
 
-def haversine_miles(lat1: Column, lon1: Column, lat2: Column, lon2: Column, radius: float = EARTH_RADIUS_MILES) -> Column:
+def haversine_miles(lat1: str, lon1: str, lat2: str, lon2: str, radius: float = EARTH_RADIUS_MILES) -> Column:
     """Haversine distance in miles between two points given in degrees."""
-    p1, p2 = F.radians(lat1), F.radians(lat2)
-    dlat = p2 - p1
-    dlon = F.radians(lon2) - F.radians(lon1)
-    a = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlon / 2), 2)
-    # Clamp against rounding just above 1 for antipodal points.
-    a = F.least(F.greatest(a, F.lit(0.0)), F.lit(1.0))
-    return F.lit(2.0 * radius) * F.asin(F.sqrt(a))
+    apart = f"pow(sin((radians({lat2}) - radians({lat1})) / 2), 2) + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin((radians({lon2}) - radians({lon1})) / 2), 2)"
+    # Held to 1 against rounding just above it for opposite points.
+    return F.expr(f"{2 * radius!r}D * asin(sqrt(least(greatest({apart}, 0D), 1D)))")
 
 
 def usable_coordinates(lat: Column, lon: Column) -> Column:
     """Both coordinates present and inside the valid degree ranges."""
-    return (
-        lat.isNotNull()
-        & lon.isNotNull()
-        & lat.between(-90.0, 90.0)
-        & lon.between(-180.0, 180.0)
-    )
+    return lat.isNotNull() & lon.isNotNull() & lat.between(-90.0, 90.0) & lon.between(-180.0, 180.0)
 
 
-def usual_coordinates(lat: Column, lon: Column) -> tuple[Column, Column]:
+def usual_coordinates(lat: str, lon: str) -> tuple[Column, Column]:
     """The same point with latitude in -90..90 and longitude in -180..180.
 
     Ordinary coordinates stay as they are. A latitude that passes a pole comes down on the
     other side of the earth. Infinite coordinates become NaN.
     """
-    turned = F.pmod(lat + 90.0, F.lit(360.0))
-    over_pole = ~lat.between(-90.0, 90.0) & (turned > 180.0)
-    inside = F.when(lat.between(-90.0, 90.0), lat).when(over_pole, 270.0 - turned).otherwise(turned - 90.0)
-    lon = F.when(over_pole, lon + 180.0).otherwise(lon)
-    return inside, F.when(lon.between(-180.0, 180.0), lon).otherwise(F.pmod(lon + 180.0, F.lit(360.0)) - 180.0)
+    turned = f"pmod({lat} + 90D, 360D)"
+    over_pole = f"({lat} not between -90D and 90D and {turned} > 180D)"
+    inside = f"case when {lat} between -90D and 90D then {lat} when {over_pole} then 270D - {turned} else {turned} - 90D end"
+    round_earth = f"if({over_pole}, {lon} + 180D, {lon})"
+    return F.expr(inside), F.expr(f"if({round_earth} between -180D and 180D, {round_earth}, pmod({round_earth} + 180D, 360D) - 180D)")
 
 
-def lat_cell(lat: Column, cell_deg: float) -> Column:
-    return F.floor(lat / F.lit(cell_deg)).cast("int")
+def _lat_cell(lat: str, cell_deg: float) -> str:
+    return f"cast(floor({lat} / {cell_deg!r}D) as int)"
 
 
-def band_lon_cells(band: Column, cell_deg: float) -> Column:
+def _band_lon_cells(band: str, cell_deg: float) -> str:
     """Number of longitude cells in a latitude band: about 360 * cos(lat) / cell, at least 1.
 
     Cells stay roughly square in miles, so a search touches a few cells at any latitude,
     and each band's cells tile 360 degrees exactly.
     """
-    edge = F.least(F.greatest(F.abs(band * F.lit(cell_deg)), F.abs((band + 1) * F.lit(cell_deg))), F.lit(90.0))
-    return F.greatest(F.floor(F.lit(360.0 / cell_deg) * F.cos(F.radians(edge))), F.lit(1)).cast("int")
+    edge = f"least(greatest(abs({band} * {cell_deg!r}D), abs(({band} + 1) * {cell_deg!r}D)), 90D)"
+    return f"cast(greatest(floor({360.0 / cell_deg!r}D * cos(radians({edge}))), 1) as int)"
 
 
-def lon_cell(lon: Column, band: Column, cell_deg: float) -> Column:
-    """Longitude cell of a point in its latitude band's grid."""
-    n = band_lon_cells(band, cell_deg)
-    return F.pmod(F.floor((lon + F.lit(180.0)) / (F.lit(360.0) / n)).cast("int"), n)
+def grid_cell(lat: str, lon: str, cell_deg: float) -> Column:
+    """The cell (lat_cell, lon_cell) of a point; each latitude band has its own longitude grid."""
+    n = _band_lon_cells(_lat_cell(lat, cell_deg), cell_deg)
+    lon_cell = f"pmod(cast(floor(({lon} + 180D) / (360D / {n})) as int), {n})"
+    return F.expr(f"named_struct('lat_cell', {_lat_cell(lat, cell_deg)}, 'lon_cell', {lon_cell})")
 
 
-def search_cells(
-    lat: Column,
-    lon: Column,
-    radius_miles: float,
-    cell_deg: float,
-    earth_radius: float = EARTH_RADIUS_MILES,
-) -> Column:
-    """Array of (lat_cell, lon_cell) structs every point within the radius can fall in.
+def search_cells(lat: str, lon: str, radius_miles: float, cell_deg: float, earth_radius: float = EARTH_RADIUS_MILES) -> Column:
+    """Array of the cells that points within the radius can fall in.
 
-    Latitude cells are ``cell_deg`` tall; each latitude band has its own longitude grid
-    (:func:`band_lon_cells`). The latitude span is the radius in degrees; the longitude
-    span is asin(sin(d) / cos(lat)) taken at the box's most poleward latitude, wrapped at
+    The latitude span is the radius in degrees; the longitude span is
+    asin(sin(d) / cos(lat)) taken at the box's most poleward latitude, wrapped at
     180 degrees. A box that reaches a pole covers its bands' whole circles, which near
     the pole hold a single cell or a few.
     """
     d = radius_miles / earth_radius  # angular radius, radians
-    dlat_deg = math.degrees(d) * (1 + 1e-9) + 1e-12
-    lat_lo = lat - F.lit(dlat_deg)
-    lat_hi = lat + F.lit(dlat_deg)
-    reaches_pole = (lat_hi >= 90.0) | (lat_lo <= -90.0)
-    far_lat = F.radians(F.least(F.greatest(F.abs(lat_lo), F.abs(lat_hi)), F.lit(90.0)))
-    ratio = F.lit(math.sin(d)) / F.cos(far_lat)
-    full_circle = reaches_pole | (ratio >= 1.0)
-    dlon_deg = F.degrees(F.asin(F.least(ratio, F.lit(1.0)))) * F.lit(1 + 1e-9) + F.lit(1e-12)
-    first_band = lat_cell(F.greatest(lat_lo, F.lit(-90.0)), cell_deg)
-    last_band = lat_cell(F.least(lat_hi, F.lit(90.0)), cell_deg)
-
-    def cells_of(band: Column) -> Column:
-        n = band_lon_cells(band, cell_deg)
-        width = F.lit(360.0) / n
-        first = F.floor((lon - dlon_deg + F.lit(180.0)) / width).cast("int")
-        last = F.floor((lon + dlon_deg + F.lit(180.0)) / width).cast("int")
-        raw = F.when(full_circle, F.sequence(F.lit(0), n - 1)).otherwise(F.sequence(first, F.least(last, first + n - 1)))
-        lon_cells = F.array_distinct(F.transform(raw, lambda c: F.pmod(c, n)))
-        return F.transform(lon_cells, lambda lo: F.struct(band.alias("lat_cell"), lo.alias("lon_cell")))
-
-    return F.flatten(F.transform(F.sequence(first_band, last_band), cells_of))
+    dlat = math.degrees(d) * (1 + 1e-9) + 1e-12
+    low, high = f"({lat} - {dlat!r}D)", f"({lat} + {dlat!r}D)"
+    ratio = f"({math.sin(d)!r}D / cos(radians(least(greatest(abs({low}), abs({high})), 90D))))"
+    dlon = f"(degrees(asin(least({ratio}, 1D))) * {1 + 1e-9!r}D + 1e-12D)"
+    n = _band_lon_cells("band", cell_deg)
+    first, last = (f"cast(floor(({lon} {sign} {dlon} + 180D) / (360D / {n})) as int)" for sign in "-+")
+    columns = f"if({high} >= 90D or {low} <= -90D or {ratio} >= 1D, sequence(0, {n} - 1), sequence({first}, least({last}, {first} + {n} - 1)))"
+    cells = f"transform(array_distinct(transform({columns}, c -> pmod(c, {n}))), c -> named_struct('lat_cell', band, 'lon_cell', c))"
+    bands = f"sequence({_lat_cell(f'greatest({low}, -90D)', cell_deg)}, {_lat_cell(f'least({high}, 90D)', cell_deg)})"
+    return F.expr(f"flatten(transform({bands}, band -> {cells}))")

@@ -17,11 +17,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from towerlens.config import EARTH_RADIUS_MILES, NEARBY_OWNER_COLUMNS, SEARCH_RADIUS_MILES
-from towerlens.functions.geo import haversine_miles, lat_cell, lon_cell, search_cells, usual_coordinates
+from towerlens.functions.geo import grid_cell, haversine_miles, search_cells, usual_coordinates
 from towerlens.functions.text import owner_group
 from towerlens.operators.dedup import first_per_key
 from towerlens.sources.tables import ORDER_COL
@@ -56,29 +56,20 @@ def radius_join(
     tower_id, site_owner, site_name, distance_miles.
     """
     cell_deg = math.degrees(radius_miles / earth_radius)
-    cell = ["lat_cell", "lon_cell"]
-
-    placed = with_place(towers)
-    band = lat_cell(F.col("lat"), cell_deg)
-    t = placed.select(
-        band.alias("lat_cell"), lon_cell(F.col("lon"), band, cell_deg).alias("lon_cell"), F.struct("tower_id", "site_owner", "site_name", "lat", "lon").alias("tower")
-    )
-    touched = F.explode(search_cells(F.col("lat"), F.col("lon"), radius_miles, cell_deg, earth_radius)).alias("cell")
-    s = with_place(requests).select(F.struct("site_no", "lat", "lon").alias("site"), touched).select("cell.*", "site")
-
-    def blocks(column: str) -> Column:
-        return F.ceil(F.count(column).over(Window.partitionBy(*cell)) / block_rows)
+    t = with_place(towers).select(grid_cell("lat", "lon", cell_deg).alias("cell"), F.struct("tower_id", "site_owner", "site_name", "lat", "lon").alias("tower"))
+    touched = F.explode(search_cells("lat", "lon", radius_miles, cell_deg, earth_radius)).alias("cell")
+    s = with_place(requests).select(touched, F.struct("site_no", "lat", "lon").alias("site"))
 
     def dealt(column: str, n: str) -> Column:
         """One of ``n`` blocks for rows that have ``column``, all of them for the others."""
-        own = F.array(F.pmod(F.xxhash64(column), F.col(n)))
-        return F.explode(F.when(F.col(column).isNotNull(), own).otherwise(F.sequence(F.lit(0).cast("bigint"), F.col(n) - 1)))
+        return F.expr(f"explode(if({column} is not null, array(pmod(xxhash64({column}), {n})), sequence(0L, {n} - 1)))")
 
-    met = t.unionByName(s, allowMissingColumns=True).withColumns({"rows": blocks("tower"), "columns": blocks("site")}).where("rows > 0 and columns > 0")
-    met = met.withColumn("row", dealt("tower", "rows")).withColumn("column", dealt("site", "columns")).repartition(*cell, "row", "column")
-    block = met.groupBy(*cell, "row", "column").agg(F.collect_list("site").alias("sites"), F.collect_list("tower").alias("towers"))
+    in_cell = "ceil(count({}) over (partition by cell) / {})"
+    met = t.unionByName(s, allowMissingColumns=True).selectExpr("*", f"{in_cell.format('tower', block_rows)} as rows", f"{in_cell.format('site', block_rows)} as columns")
+    met = met.where("rows > 0 and columns > 0").withColumn("row", dealt("tower", "rows")).withColumn("column", dealt("site", "columns"))
+    block = met.repartition("cell", "row", "column").groupBy("cell", "row", "column").agg(F.collect_list("site").alias("sites"), F.collect_list("tower").alias("towers"))
     pairs = block.select(F.explode("sites").alias("site"), "towers").select("site", F.explode("towers").alias("tower"))
-    dist = haversine_miles(F.col("site.lat"), F.col("site.lon"), F.col("tower.lat"), F.col("tower.lon"), earth_radius)
+    dist = haversine_miles("site.lat", "site.lon", "tower.lat", "tower.lon", earth_radius)
     return pairs.withColumn("distance_miles", dist).where(F.col("distance_miles") <= F.lit(float(radius_miles))).select(
         "site.site_no", "tower.tower_id", "tower.site_owner", "tower.site_name", "distance_miles"
     )
@@ -86,7 +77,7 @@ def radius_join(
 
 def with_place(located: DataFrame) -> DataFrame:
     """Rows that have both coordinates, with ``lat`` and ``lon`` inside the usual degree ranges."""
-    lat, lon = usual_coordinates(F.col("latitude"), F.col("longitude"))
+    lat, lon = usual_coordinates("latitude", "longitude")
     return located.where("latitude is not null and longitude is not null").withColumns({"lat": lat, "lon": lon}).where("not isnan(lat) and not isnan(lon)")
 
 
