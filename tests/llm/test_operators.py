@@ -215,6 +215,21 @@ def test_repeats_match_brute_force(spark, odd_documents, length):
         assert row["repeats"]["n_spans"] == np.count_nonzero(gone[:-1] > np.concatenate([[False], gone[:-1]])[: len(text)])
 
 
+def test_longer_repeats_are_found_inside_shorter_ones(spark, tmp_path):
+    long, short = prose(3, 90), prose(4, 51)
+    texts = [f"{prose(10)} {long} {short} x", f"é{prose(11)} {long} y {short}", f"{prose(12)}", short + "!", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r["doc_id"]: r for r in repeats.repeats_report(spark, str(tmp_path)).collect()}
+    for row in repeats.remove_repeats(docs).collect():
+        report, cut = found[row["doc"]["doc_id"]], row["repeats"]
+        assert (report["n_bytes"], report["n_removed"], report["n_spans"]) == (cut["n_bytes"], cut["n_removed"], cut["n_spans"])
+        assert report["kept_sha256"] == hashlib.sha256(cut["kept"]).hexdigest()
+    assert len(short) > repeats.PASSAGE_LENGTH and len(long) > repeats.LENGTH
+    assert [found[i]["n_removed"] >= len(long) for i in range(5)] == [True, True, False, False, False]
+    assert [found[i]["passage_bytes"] > 0 for i in range(5)] == [True, True, False, True, False]
+
+
 def test_pipeline_cuts_repeated_passages_of_51_words(spark):
     passage = prose(3, 51)
     assert len(passage) < 400

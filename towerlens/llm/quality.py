@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -188,19 +187,21 @@ def judge_quality(docs: DataFrame, trees: Trees | None, text_col: str = "text")
     """``docs`` with ``quality``: a struct of the counts, ``base_failed``, ``probability`` (of
     good quality; null without trees) and ``kept``."""
 
-    @pandas_udf("double")
-    def probability(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for features in batches:
-            yield pd.Series(trees.probability(np.stack(features)) if len(features) else [], dtype=float)
-
-    described = docs.withColumn("quality", text_statistics(text_col))
-    counts = [F.col(f"quality.{c}").alias(c) for c in COUNTS]
-    n, repeated = F.col("quality.n_words"), F.col("quality.n_repeat_words")
-    failed = (n < MIN_WORDS) | (100 * repeated > MOST_REPEATED_PERCENT * n)
-    trust = F.lit(None).cast("double") if trees is None else probability("quality.features")
-    kept = ~F.col("_failed") & F.coalesce(F.col("_trust") >= LEAST_QUALITY, F.lit(True))
-    judged = described.withColumns({"_failed": failed, "_trust": trust})
-    return judged.withColumn("quality", F.struct(*counts, F.col("_failed").alias("base_failed"), F.col("_trust").alias("probability"), kept.alias("kept"))).drop("_failed", "_trust")
+    # One function describes texts and judges them, so that a task needs one Python worker.
+    @pandas_udf(StructType([*STATISTICS.fields[:-1], StructField("probability", DoubleType())]))
+    def judged(texts: pd.Series) -> pd.DataFrame:
+        described = pd.DataFrame([describe(text) for text in texts], columns=[*COUNTS, "features"])
+        features = described.pop("features")
+        described["probability"] = trees.probability(np.stack(features)) if trees is not None and len(features) else None
+        return described
+
+    words, repeated, trust = (F.col("quality")[c] for c in ("n_words", "n_repeat_words", "probability"))
+    failed = (words < MIN_WORDS) | (100 * repeated > MOST_REPEATED_PERCENT * words)
+    kept = ~failed & F.coalesce(trust >= LEAST_QUALITY, F.lit(True))
+    counts = [F.col("quality")[c].alias(c) for c in COUNTS]
+    return docs.withColumn("quality", judged(text_col)).withColumn(
+        "quality", F.struct(*counts, failed.alias("base_failed"), trust.alias("probability"), kept.alias("kept"))
+    )
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -39,13 +39,16 @@ from towerlens.llm.text_hashes import INVERSE, powers, running_sums, slices, spa
 
 # Bytes of a repeated string, unless another length is given.
 LENGTH = 400
+# Bytes of a passage of about 50 words.
+PASSAGE_LENGTH = 250
 # Bytes that the rolling hash spans.
 TRIGGER = 64
 # Strings in a part at the second and third level; the first has one part for each trigger.
 STEPS = (16, 1)
 
-PART = "row_key bigint, start bigint, n bigint, trigger bigint, core bigint, full bigint"
-REMOVED = StructType([*(StructField(c, LongType()) for c in ("n_bytes", "n_removed", "n_spans")), StructField("kept", BinaryType())])
+# ``within`` is the start of the larger part that a part was divided from.
+PART = "row_key bigint, within bigint, start bigint, n bigint, trigger bigint, core bigint, full bigint"
+REMOVED = StructType([StructField("n_removed", LongType()), StructField("n_spans", LongType()), StructField("kept", BinaryType()), StructField("text", StringType())])
 
 
 def triggers(sums: np.ndarray, length: int) -> np.ndarray:
@@ -65,9 +68,13 @@ def triggers(sums: np.ndarray, length: int) -> np.ndarray:
     return 0xFFFFFFFF - (np.minimum(from_left, from_right) & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
 
-def text_parts(text: str | None, length: int) -> np.ndarray:
+def bytes_of(text: str | bytes | None) -> bytes:
+    return text if isinstance(text, bytes) else (text or "").encode()
+
+
+def text_parts(text: str | bytes | None, length: int) -> np.ndarray:
     """The first parts of a text: rows of start, n, trigger (from the start), core and full."""
-    data = np.frombuffer((text or "").encode(), np.uint8)
+    data = np.frombuffer(bytes_of(text), np.uint8)
     if len(data) < length:
         return np.empty((0, 5), np.int64)
     sums = running_sums(data)
@@ -87,6 +94,7 @@ def _first_parts(length: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.
                 parts = [text_parts(text, length) for text in texts[start:end]]
                 found = pd.DataFrame(np.concatenate(parts), columns=["start", "n", "trigger", "core", "full"])
                 found.insert(0, "row_key", np.repeat(keys[start:end], [len(p) for p in parts]))
+                found.insert(1, "within", found["start"])
                 yield found
 
     return first_parts
@@ -98,7 +106,7 @@ def _cut(length: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFram
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for key, text, starts, ns, places in batch[["row_key", "text", "starts", "ns", "triggers"]].itertuples(index=False):
-                data = text.encode()
+                data = bytes_of(text)
                 pieces = [data[s : s + n - 1 + length] for s, n in zip(starts.tolist(), ns.tolist(), strict=True)]
                 yield pd.DataFrame({"row_key": key, "start": starts, "n": ns, "trigger": places, "data": pieces})
 
@@ -128,6 +136,7 @@ def divided(step: int, length: int) -> Callable[[Iterator[pd.DataFrame]], Iterat
                 yield pd.DataFrame(
                     {
                         "row_key": part["row_key"].to_numpy()[owner],
+                        "within": part["start"].to_numpy()[owner],
                         "start": part["start"].to_numpy()[owner] + at,
                         "n": count,
                         "trigger": place - at,
@@ -147,9 +156,9 @@ def _compared(parts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     cores = parts.groupBy("core").agg(F.count(F.lit(1)).alias("times"), F.min("full").alias("_f1"), F.max("full").alias("_f2")).where("times > 1")
     repeated = parts.join(stored(cores, "repeated-cores"), "core")
-    repeated = stored(repeated.select("row_key", "start", "n", "trigger", "full", (F.col("_f1") != F.col("_f2")).alias("differ")), "repeated-parts")
+    repeated = stored(repeated.select("row_key", "within", "start", "n", "trigger", "full", (F.col("_f1") != F.col("_f2")).alias("differ")), "repeated-parts")
     texts = repeated.groupBy("full").agg(
-        F.count(F.lit(1)).alias("times"), F.min(F.struct("row_key", "start", "n", "trigger")).alias("one"), F.max("differ").alias("differ")
+        F.count(F.lit(1)).alias("times"), F.min(F.struct("row_key", "within", "start", "n", "trigger")).alias("one"), F.max("differ").alias("differ")
     )
     texts = stored(texts, "repeated-texts")
     whole = repeated.join(texts.where("times > 1").select("full"), "full").select("row_key", "start", "n")
@@ -157,7 +166,8 @@ def _compared(parts: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def repeated_strings(keyed: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Where strings that repeat start in the texts (row_key, text): n starts from ``start``."""
+    """Where strings that repeat start in the texts (row_key, text), which may be binary: n starts
+    from ``start``."""
     parts = stored(keyed.mapInPandas(_first_parts(length), PART), "text-parts")
     found, unsettled = _compared(parts)
     wanted = unsettled.groupBy("row_key").agg(F.collect_list(F.struct("start", "n", "trigger")).alias("parts"))
@@ -169,56 +179,127 @@ def repeated_strings(keyed: DataFrame, length: int = LENGTH) -> DataFrame:
         whole, unsettled = _compared(pieces.mapInPandas(divided(step, length), PART))
         found = found.union(whole)
         if step > 1:
-            left = unsettled.select("row_key", F.col("start").alias("_start"), F.col("n").alias("_n"), F.col("trigger").alias("_trigger"))
-            inside = pieces.join(left, "row_key").where("_start >= start and _start + _n <= start + n")
+            left = unsettled.select("row_key", F.col("within").alias("start"), F.col("start").alias("_start"), F.col("n").alias("_n"), F.col("trigger").alias("_trigger"))
+            inside = pieces.join(left, ["row_key", "start"])
             data = F.substring("data", (F.col("_start") - F.col("start") + 1).cast("int"), (F.col("_n") - 1 + length).cast("int"))
             pieces = inside.select("row_key", F.col("_start").alias("start"), F.col("_n").alias("n"), F.col("_trigger").alias("trigger"), data.alias("data"))
     return found
 
 
+def _covered(size: int, spans: np.ndarray | None) -> np.ndarray:
+    """Which of ``size`` bytes lie in ``spans`` (structs of start and size)."""
+    change = np.zeros(size + 1, np.int64)
+    for span in () if spans is None else spans:
+        change[span["start"]] += 1
+        change[span["start"] + span["size"]] -= 1
+    return np.cumsum(change[:-1]) > 0
+
+
 @pandas_udf(REMOVED)
-def _removed(texts: pd.Series, starts: pd.Series, sizes: pd.Series) -> pd.DataFrame:
+def _removed(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
+    """What is left of texts without their spans. Texts without any aren't sent here."""
     rows = []
-    for text, start, size in zip(texts, starts, sizes, strict=True):
-        data = (text or "").encode()
-        if start is None or not len(start):
-            rows.append((len(data), 0, 0, data))
+    for text, found in zip(texts, spans, strict=True):
+        if text is None:
+            rows.append((None, None, None, None))
             continue
-        change = np.zeros(len(data) + 1, np.int64)
-        np.add.at(change, start, 1)
-        np.add.at(change, start + size, -1)
-        kept = np.cumsum(change[:-1]) == 0
-        spans = int(np.count_nonzero(np.diff(kept.astype(np.int8), prepend=1) == -1))
-        rows.append((len(data), int(len(kept) - kept.sum()), spans, np.frombuffer(data, np.uint8)[kept].tobytes()))
-    return pd.DataFrame(rows, columns=REMOVED.names)
+        data = text.encode()
+        gone = _covered(len(data), found)
+        runs = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
+        kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
+        rows.append((int(gone.sum()), runs, kept, kept.decode(errors="ignore")))
+    return pd.DataFrame(rows, columns=REMOVED.names).astype({"n_removed": "Int64", "n_spans": "Int64"})
+
+
+def _spans(found: DataFrame, length: int) -> DataFrame:
+    """(row_key, spans): the repeated bytes of each text that has any."""
+    return found.groupBy("row_key").agg(F.collect_set(F.struct("start", (F.col("n") - 1 + length).alias("size"))).alias("spans"))
+
+
+def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return docs.select(F.xxhash64(id_col, text_col).alias("row_key"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.col(text_col).alias("text"))
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:
     """One row per document: ``doc`` (its columns as a struct) and ``repeats``, a struct of
-    n_bytes, n_removed, n_spans (runs removed) and ``kept``, the bytes that are left."""
+    n_bytes, n_removed, n_spans (runs removed), ``kept``, the bytes that are left, and ``text``,
+    the same without characters cut in two."""
     if length < TRIGGER:
         raise ValueError(f"length must be at least {TRIGGER} bytes")
-    key = F.xxhash64(id_col, text_col).alias("row_key")
-    found = repeated_strings(docs.select(key, F.col(text_col).alias("text")), length)
-    spans = found.groupBy("row_key").agg(F.collect_set(F.struct("start", (F.col("n") - 1 + length).alias("size"))).alias("spans"))
-    whole = docs.select(key, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
-    marked = whole.join(spans, "row_key", "left")
-    return marked.select("doc", _removed(f"doc.{text_col}", "spans.start", "spans.size").alias("repeats"))
+    keyed = _keyed(docs, id_col, text_col)
+    return _without_spans(keyed, _spans(repeated_strings(keyed.select("row_key", "text"), length), length)).select("doc", "repeats")
+
+
+def _without_spans(keyed: DataFrame, spans: DataFrame) -> DataFrame:
+    marked = keyed.join(spans, "row_key", "left").withColumn("cut", _removed(F.when(F.col("spans").isNotNull(), F.col("text")), "spans"))
+    zero = F.lit(0).cast("bigint")
+    return marked.withColumn(
+        "repeats",
+        F.struct(
+            F.coalesce(F.octet_length("text").cast("bigint"), zero).alias("n_bytes"),
+            F.coalesce("cut.n_removed", zero).alias("n_removed"),
+            F.coalesce("cut.n_spans", zero).alias("n_spans"),
+            F.coalesce("cut.kept", F.col("text").cast("binary"), F.lit(b"")).alias("kept"),
+            F.coalesce("cut.text", "text").alias("text"),
+        ),
+    )
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``docs`` with passages of ``length`` bytes or more that repeat cut out of their texts."""
     cut = remove_repeats(docs, length=length)
-    changed = F.when(F.col("repeats.n_removed") > 0, _readable("repeats.kept")).otherwise(F.col("doc.text"))
-    return cut.select(*[changed.alias(c) if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns])
+    return cut.select(*[F.col("repeats.text") if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns])
+
 
+def _merged(spans: np.ndarray) -> list[list[int]]:
+    """[start, end] of the stretches that overlapping spans form."""
+    stretches: list[list[int]] = []
+    for start, size in sorted((span["start"], span["size"]) for span in spans):
+        if stretches and start <= stretches[-1][1]:
+            stretches[-1][1] = max(stretches[-1][1], start + size)
+        else:
+            stretches.append([start, start + size])
+    return stretches
 
-@pandas_udf(StringType())
-def _readable(data: pd.Series) -> pd.Series:
-    return data.map(lambda kept: kept.decode(errors="ignore"))
+
+def _long_stretches(length: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    def long_stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for key, text, spans in batch[["row_key", "text", "spans"]].itertuples(index=False):
+                data = bytes_of(text)
+                rows += [(key, start, data[start:end]) for start, end in _merged(spans) if end - start >= length]
+            yield pd.DataFrame(rows, columns=["whole_key", "offset", "text"]).astype({"whole_key": "int64", "offset": "int64"})
+
+    return long_stretches
+
+
+def longer_strings(keyed: DataFrame, spans: DataFrame, length: int) -> DataFrame:
+    """What ``repeated_strings`` finds for ``length``, given the ``spans`` that repeat at a shorter one.
+
+    Every part of a repeated string repeats too, so only stretches covered by those spans are searched.
+    """
+    cut = keyed.join(spans, "row_key").mapInPandas(_long_stretches(length), "whole_key bigint, offset bigint, text binary")
+    cut = stored(cut.withColumn("row_key", F.xxhash64("whole_key", "offset")), "repeated-stretches")
+    found = repeated_strings(cut.select("row_key", "text"), length)
+    places = cut.select("row_key", "whole_key", "offset").distinct()
+    return found.join(places, "row_key").select(F.col("whole_key").alias("row_key"), (F.col("start") + F.col("offset")).alias("start"), "n")
+
+
+@pandas_udf(LongType())
+def _covered_bytes(spans: pd.Series) -> pd.Series:
+    return spans.map(lambda found: 0 if found is None else sum(end - start for start, end in _merged(found)), na_action=None).astype("int64")
 
 
 def repeats_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What is removed from each document of the corpus, and a digest of what is left."""
-    cut = remove_repeats(read_corpus(spark, tables_dir, "documents").select("doc_id", "text"))
-    return cut.select("doc.doc_id", "repeats.n_bytes", "repeats.n_removed", "repeats.n_spans", F.sha2("repeats.kept", 256).alias("kept_sha256"))
+    """What is removed from each document of the corpus, and a digest of what is left;
+    ``passage_bytes`` also counts shorter passages that repeat."""
+    keyed = _keyed(read_corpus(spark, tables_dir, "documents").select("doc_id", "text"), "doc_id", "text")
+    texts = keyed.select("row_key", "text")
+    passages = stored(_spans(repeated_strings(texts, PASSAGE_LENGTH), PASSAGE_LENGTH), "passages")
+    spans = _spans(longer_strings(texts, passages, LENGTH), LENGTH)
+    both = passages.withColumnRenamed("spans", "passages").join(spans, "row_key", "left")
+    cut = _without_spans(keyed, both).withColumn("passage_bytes", _covered_bytes("passages"))
+    return cut.select(
+        "doc.doc_id", "repeats.n_bytes", "repeats.n_removed", "repeats.n_spans", F.sha2("repeats.kept", 256).alias("kept_sha256"), "passage_bytes"
+    )
