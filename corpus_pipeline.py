@@ -16,12 +16,9 @@ from towerlens.llm.bpe import encoded_documents
 from towerlens.llm.mixing import mixed_documents
 from towerlens.llm.near_duplicates import without_near_duplicates
 from towerlens.llm.quality import good_documents
-from towerlens.llm.repeats import without_repeats
+from towerlens.llm.repeats import PASSAGE_LENGTH, without_repeats
 from towerlens.llm.tables import read_corpus, stored
 
-# Passages of over 50 words that repeat are cut out; ones of 51 words start at about this length.
-PASSAGE_BYTES = 250
-
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return good_documents(docs, read_corpus(spark, sf_dir, "labels"))
@@ -32,7 +29,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return without_repeats(docs, PASSAGE_BYTES)
+    return without_repeats(docs, PASSAGE_LENGTH)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
