@@ -276,7 +276,7 @@ def test_vector_links_match_brute_force(spark):
     base = random.normal(size=(40, 16))
     near = [base[i % 8] + 0.04 * random.normal(size=16) for i in range(60)]
     rows = [(i, [float(x) for x in v], i % 2) for i, v in enumerate([*base, *near, base[0], base[0]])]
-    odd = [(900, None, 1), (901, [0.0] * 16, 1), (902, [math.nan] * 16, 1), (903, [None] * 16, 1), (904, rows[0][1], None), (905, [1.0], 0), (906, [], 0)]
+    odd = [(900, None, 1), (901, [0.0] * 16, 1), (902, [math.nan] * 16, 1), (903, [None] * 16, 1), (904, rows[0][1], None), (905, [1.0], 0), (906, [], 0), (907, [-1.0], 0)]
     found = {r["id"]: r for r in embeddings.duplicate_vectors(spark.createDataFrame(rows + odd, "vec_id bigint, embedding array<double>, label int")).collect()}
     unit = {i: np.array(v) / np.linalg.norm(v) for i, v, _ in rows}
     links = [(a, b) for a, _, x in rows for b, _, y in rows if a < b and x == y and unit[a] @ unit[b] >= 0.93]
@@ -285,6 +285,29 @@ def test_vector_links_match_brute_force(spark):
     assert {i: r["component_id"] for i, r in found.items()} == groups_of(found, links)
 
 
+@pytest.mark.parametrize("common", [0.0, 0.5, 0.75])
+def test_vectors_with_a_common_direction_are_found(spark, common):
+    random, direction = np.random.default_rng(6), np.eye(64)[0]
+
+    def drawn(n):
+        own = random.normal(size=(n, 64))
+        own[:, 0] = 0
+        return common**0.5 * direction + (1 - common) ** 0.5 * own / np.linalg.norm(own, axis=1, keepdims=True)
+
+    base = drawn(1500)
+    # Partners at a cosine between 0.93 and 0.95.
+    towards = drawn(500)
+    aside = towards - np.einsum("ij,ij->i", towards, base[:500])[:, None] * base[:500]
+    cosine = random.uniform(0.931, 0.95, (500, 1))
+    partners = cosine * base[:500] + (1 - cosine**2) ** 0.5 * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    rows = [(i, [float(x) for x in v], 1) for i, v in enumerate([*base, *partners])]
+    # Vectors of a second length, of which all have one direction.
+    rows += [(9000 + i, [1.0 + i, 2.0 + 2 * i, 0.1 + 0.1 * i], 1) for i in range(3)]
+    found = {r["id"]: r for r in embeddings.duplicate_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")).collect()}
+    assert sum(found[1500 + i]["component_id"] == found[i]["component_id"] for i in range(500)) >= 470
+    assert [(found[9000 + i]["n_links"], found[9000 + i]["component_id"]) for i in range(3)] == [(2, 9000)] * 3
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(300)] + [(1000, i) for i in range(1001, 1100)] + [(5000, 5000), (7, 7)]
     found = connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()
