@@ -35,7 +35,7 @@ from towerlens.operators.proximity import (
     radius_join,
     search_requests,
 )
-from towerlens.plans import audits, changes, history, leasing, report, stats, vacancy
+from towerlens.plans import audits, changes, history, leasing, occupancy, outlook, report, stats, vacancy
 from towerlens.session import ensure_checkpoint_dir
 from towerlens.sources import deal_exports, ingest, sinks
 from towerlens.sources.snapshots import dated_snapshot, latest_snapshot
@@ -524,6 +524,55 @@ def relocation_leads_job(spark: SparkSession, tables_dir: str, export_date: dt.d
     )
 
 
+def _report_sites(spark, tables_dir, export_date) -> DataFrame:
+    """The vacancy report's rows before anything is attached to them."""
+    return report.report_rows(_vacancies(spark, tables_dir, export_date))
+
+
+def cluster_vacancy_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
+    """Whether the other towers of each vacant site's cluster still have tenants."""
+    roots = cluster_roots_job(spark, tables_dir, export_date)
+    return occupancy.cluster_vacancy(_report_sites(spark, tables_dir, export_date), roots, _leases(spark, tables_dir, export_date))
+
+
+def monthly_occupancy_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
+    """Towers standing and let at the end of every month, years further back than any export."""
+    return occupancy.monthly_occupancy(_sites(spark, tables_dir, export_date), _leases(spark, tables_dir, export_date), export_date)
+
+
+def removed_sites_still_costing_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
+    """Removed towers whose land still has operating expenses."""
+    newest = latest_snapshot(read_table(spark, tables_dir, FINANCIALS))
+    return report.removed_sites_still_costing(latest_decom_job(spark, tables_dir), newest, _leases(spark, tables_dir, export_date), export_date)
+
+
+def second_tracker_deals_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
+    """Vacant sites with open deals in the second tracker, which the vacancy report doesn't count."""
+    open_rows = deal_ops.open_deals(read_table(spark, tables_dir, DEALS), export_date, columns=deal_ops.COUNTED_COLUMNS)
+    rows = report.attach_deals(_report_sites(spark, tables_dir, export_date).select("site_no"), deal_ops.deal_summary(open_rows))
+    return report.second_tracker_deals(rows, ingest_deal_exports_job(spark, tables_dir), export_date)
+
+
+def deal_forecast_job(
+    spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE, forecast_day: dt.date = outlook.FORECAST_DAY
+) -> DataFrame:
+    """The chance of a new leasing deal at every site in the 90 days from the forecast day."""
+    return outlook.deal_forecast(_sites(spark, tables_dir, export_date), read_table(spark, tables_dir, DEALS), forecast_day)
+
+
+def deal_outlook_job(spark: SparkSession, tables_dir: str, export_date: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
+    """How past deals at the stage of each open deal on a vacant site ended."""
+    return outlook.deal_outlook(_report_sites(spark, tables_dir, export_date), read_table(spark, tables_dir, DEALS), export_date)
+
+
+def demand_score_check_job(
+    spark: SparkSession, tables_dir: str, since: dt.date = outlook.SCORES_SINCE, export_date: dt.date = DEFAULT_EXPORT_DATE
+) -> DataFrame:
+    """Whether the pre-screening scores foretold new deals, per carrier and tenth of the score."""
+    demand = report.first_demand_per_site(read_table(spark, tables_dir, DEMAND))
+    return outlook.demand_score_check(demand, read_table(spark, tables_dir, DEALS), since, export_date)
+
+
 # Changes and audits ------------------------------------------------------------------
 
 

@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from towerlens.config import (
+    ACTIVE_FLAG,
     CARRIER_DEAL_FLAGS,
+    CLOSED_DEAL_STATUSES,
     DEFAULT_EXPORT_DATE,
     DEMAND_COLUMNS,
     FINANCIAL_MEASURES,
@@ -29,7 +31,7 @@ from towerlens.functions.text import carriers_with_need, shows_need
 from towerlens.operators.deals import COUNTED_COLUMNS, deal_summary, open_deals
 from towerlens.operators.decom import latest_decom
 from towerlens.operators.dedup import first_per_key
-from towerlens.operators.filters import require_start_date
+from towerlens.operators.filters import is_open_deal, require_start_date
 from towerlens.operators.proximity import nearest_per_owner, pivot_nearby, radius_join, search_requests
 from towerlens.plans.vacancy import vacancy_list
 from towerlens.sources.snapshots import latest_snapshot
@@ -244,6 +246,42 @@ def decommission_prospects(report: DataFrame, projects: DataFrame, least_years:
     )
 
 
+def removed_sites_still_costing(latest: DataFrame, latest_download: DataFrame, leases: DataFrame, as_of: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
+    """Sites whose land was restored by ``as_of`` after their latest decommission project, but which
+    still have operating expenses: contracts to end. ``latest`` has one project for each site."""
+    restored = latest.withColumn("restored_date", F.to_date("decom_date")).where(F.col("restored_date") <= F.lit(as_of))
+    costs = first_financials_per_site(latest_download).where("monthly_site_operating_expenses > 0")
+    active = leases.where(F.col("is_active") == F.lit(ACTIVE_FLAG)).groupBy("site_no").agg(F.count_distinct("lease_no").alias("active"))
+    return restored.join(costs, "site_no").join(active, "site_no", "left").select(
+        "site_no",
+        "project_id",
+        "restored_date",
+        F.datediff(F.lit(as_of), "restored_date").cast("bigint").alias("days_since_restored"),
+        "monthly_site_operating_expenses",
+        "monthly_ground_rent",
+        F.coalesce("active", F.lit(0).cast("bigint")).alias("active_leases"),
+    )
+
+
+def second_tracker_deals(report: DataFrame, tracked: DataFrame, as_of: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:
+    """Vacant sites of ``report`` with open deals in the second tracker's downloads (``tracked``, of
+    :func:`towerlens.sources.deal_exports.ingest_deal_exports`), beside the report's own count.
+
+    A deal listed in several downloads counts as in the newest; one without a number is its own.
+    """
+    moment = F.regexp_extract("file_name", "([0-9]{1,2}_[0-9]{1,2}_[0-9]{4}, [0-9]{1,2}_[0-9]{1,2}_[0-9]{1,2} [AP]M)", 1)
+    taken_at = F.coalesce(F.try_to_timestamp(moment, F.lit("M_d_yyyy, h_m_s a")).cast("timestamp_ntz"), F.col("export_date").cast("timestamp_ntz"))
+    known = tracked.where(F.col("export_date") <= F.lit(as_of))
+    # Deals without a number are told apart by where they stand.
+    own = F.when(F.col("deal_number").isNull(), F.struct("file_id", "record_no"))
+    deal = F.struct(F.col("site_no").alias("site_number"), "deal_status", "reporting_relationship")
+    newest = known.groupBy("deal_number", own.alias("own")).agg(F.max_by(deal, F.struct(taken_at.alias("at"), "file_id", "record_no")).alias("deal")).select("deal.*")
+    summary = deal_summary(newest.where(is_open_deal(F.col("deal_status"), CLOSED_DEAL_STATUSES)))
+    flags = [F.col(f"tracked.{name}").alias(name.replace("in_progress", "tracker")) for name, _ in CARRIER_DEAL_FLAGS]
+    joined = report.select("site_no", "deals_in_progress").join(summary.select("site_no", F.struct("*").alias("tracked")), "site_no")
+    return joined.select("site_no", "deals_in_progress", F.col("tracked.deals_in_progress").alias("tracker_deals"), *flags)
+
+
 def vacant_cost_by_market(report: DataFrame) -> DataFrame:
     """Monthly operating cost and cash flow tied up in vacant sites, per state or province."""
     opex = F.col("monthly_site_operating_expenses")
