@@ -56,9 +56,8 @@ def test_deal_feed_stream_in_batches_equals_one_merge(spark, odd_dir, work):
     feed = f"{odd_dir}/leasing_deals.parquet"
     split_feed(feed, 5, f"{work}/feed")
     stream = streams.read_deal_stream(spark, f"{work}/feed", max_files_per_trigger=1)
-    streams.deal_feed_stream(spark, stream, f"{work}/table", f"{work}/ckpt", compact_every=2)
+    streams.deal_feed_stream(spark, stream, f"{work}/table", f"{work}/ckpt")
     assert len([p for p in os.listdir(f"{work}/table") if p.startswith("batch=")]) == 5
-    assert sorted(os.listdir(f"{work}/table/_compacted")) == ["upto=1", "upto=3"]
     result = deal_log.read_current(spark, f"{work}/table")
     assert_same_rows(result, duck_connection(odd_dir).sql(reference_sql("deal_feed_stream")), "deal_feed_stream")
 
@@ -77,23 +76,55 @@ def test_deal_feed_stream_resumes_after_a_stop(spark, odd_dir, work):
 
 def test_merge_does_not_depend_on_batches_or_repeats(spark, odd_dir, work):
     feed = spark.read.parquet(f"{odd_dir}/leasing_deals.parquet")
-    whole = deal_log.merge_deal_updates(spark, feed, f"{work}/one", 0)
+    whole = deal_log.merge_deal_updates(spark, feed, f"{work}/one", 0, f"{work}/whole")
     a, b = feed.randomSplit([0.5, 0.5], seed=3)
-    deal_log.merge_deal_updates(spark, b, f"{work}/two", 0)
-    deal_log.merge_deal_updates(spark, a, f"{work}/two", 1)
-    twice = deal_log.merge_deal_updates(spark, a, f"{work}/two", 1)
-    assert rows_of(whole.collect()) == rows_of(twice.collect())
+    deal_log.merge_deal_updates(spark, b, f"{work}/two", 0, f"{work}/first")
+    once = deal_log.merge_deal_updates(spark, a, f"{work}/two", 1, f"{work}/once")
+    twice = deal_log.merge_deal_updates(spark, a, f"{work}/two", 1, f"{work}/twice")
+    # The earlier result stays readable after the rerun.
+    assert rows_of(whole.collect()) == rows_of(twice.collect()) == rows_of(once.collect())
 
 
-def test_open_deal_summary_stream_in_batches(spark, odd_dir, work):
-    split_feed(f"{odd_dir}/leasing_deals.parquet", 4, f"{work}/feed")
-    stream = streams.read_deal_stream(spark, f"{work}/feed", max_files_per_trigger=1)
-    streams.open_deal_summary_stream(spark, stream, f"{work}/deals", f"{work}/summary", f"{work}/ckpt")
+def test_saved_deals_start_a_new_series_of_batches(spark, odd_dir, work):
+    feed = spark.read.parquet(f"{odd_dir}/leasing_deals.parquet")
+    old, new = feed.randomSplit([0.7, 0.3], seed=11)
+    saved = deal_log.merge_deal_updates(spark, old, f"{work}/old", 0, f"{work}/saved")
+    deal_log.append_batch(saved, f"{work}/new", 0)
+    merged = deal_log.merge_deal_updates(spark, new, f"{work}/new", 1, f"{work}/merged")
+    assert rows_of(merged.collect()) == rows_of(current_deals(feed).collect())
+
+
+def test_open_deal_summary_stream_resumes_after_a_stop(spark, odd_dir, work):
+    paths, table, cuts = split_feed(f"{odd_dir}/leasing_deals.parquet", 4, f"{work}/feed", first=2)
+    for more in (False, True):
+        if more:
+            add_remaining(table, cuts, paths, 2)
+        stream = streams.read_deal_stream(spark, f"{work}/feed", max_files_per_trigger=1)
+        streams.open_deal_summary_stream(spark, stream, f"{work}/summary", f"{work}/ckpt")
     result = streams.read_summary(spark, f"{work}/summary")
     assert_same_rows(result, duck_connection(odd_dir).sql(reference_sql("open_deal_summary_stream")), "summary")
     feed = spark.read.parquet(f"{odd_dir}/leasing_deals.parquet")
-    direct = deal_summary(open_deals(feed))
-    assert rows_of(result.collect()) == rows_of(direct.collect())
+    assert rows_of(result.collect()) == rows_of(deal_summary(open_deals(feed)).collect())
+
+
+def test_deals_leave_the_summary_when_they_close_or_move(spark, work):
+    from tests.tables import DEAL_SCHEMA, deal, ts
+
+    # Made-up versions: deal 1 closes, deal 2 changes its carrier, an older version of deal 3 comes late.
+    arrivals = [
+        [deal(1, "A"), deal(2, "B"), deal(3, "B", modified_at=ts("2024-03-01"), deal_status="Dead Deal"), deal(4, None)],
+        [
+            deal(1, "A", modified_at=ts("2024-04-01"), deal_status="Dead Deal"),
+            deal(2, "B", modified_at=ts("2024-04-01"), reporting_relationship="Dish"),
+            deal(3, "B", modified_at=ts("2024-01-01")),
+        ],
+    ]
+    for k, rows in enumerate(arrivals):
+        spark.createDataFrame(rows, DEAL_SCHEMA).coalesce(1).write.mode("append").parquet(f"{work}/feed")
+        stream = streams.read_deal_stream(spark, f"{work}/feed")
+        streams.open_deal_summary_stream(spark, stream, f"{work}/summary", f"{work}/ckpt")
+        found = sorted((r.site_no, r.deals_in_progress, r.att_in_progress_deal, r.dish_in_progress_deal) for r in streams.read_summary(spark, f"{work}/summary").collect())
+        assert found == ([("A", 1, True, False), ("B", 1, True, False)], [("B", 1, False, True)])[k]
 
 
 def test_deal_activity_stream_in_batches(spark, odd_dir, work):
@@ -145,22 +176,3 @@ def test_current_deals_ignore_arrival_order(spark, odd_dir):
     a = current_deals(feed)
     b = current_deals(feed.orderBy("ingested_at", ascending=False).repartition(5))
     assert rows_of(a.collect()) == rows_of(b.collect())
-
-
-def test_compaction_keeps_the_table_and_becomes_the_read_base(spark, odd_dir, work):
-    feed = spark.read.parquet(f"{odd_dir}/leasing_deals.parquet")
-    parts = feed.randomSplit([0.2] * 5, seed=11)
-    table = f"{work}/deals"
-    for k, part in enumerate(parts[:3]):
-        deal_log.merge_deal_updates(spark, part, table, k)
-    assert deal_log.compact(spark, table, 2)
-    assert not deal_log.compact(spark, table, 2)
-    for k, part in enumerate(parts[3:], start=3):
-        deal_log.merge_deal_updates(spark, part, table, k)
-    merged = deal_log.read_current(spark, table)
-    assert rows_of(merged.collect()) == rows_of(current_deals(feed).collect())
-    log = deal_log.read_log(spark, table)
-    assert sorted({r.batch for r in log.select("batch").distinct().collect()}) == [2, 3, 4]
-    # Reads before the compaction still see only their own batches.
-    early = deal_log.read_current(spark, table, upto_batch=1)
-    assert rows_of(early.collect()) == rows_of(current_deals(parts[0].unionByName(parts[1])).collect())

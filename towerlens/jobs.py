@@ -702,7 +702,7 @@ def ingest_hrr_towers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Deal feed: batch upsert and streams -------------------------------------------------
 
-_STREAM_LAYOUT = "v2"  # bump when a stream's output layout changes, so old state is not resumed
+_STREAM_LAYOUT = "v3"  # bump when a stream's output layout changes, so old state is not resumed
 
 
 def _stream_paths(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
@@ -716,7 +716,8 @@ def merge_deal_updates_job(spark: SparkSession, tables_dir: str, export_date: dt
 
     feed = deal_ops.versions_until(read_table(spark, tables_dir, DEALS).drop(ORDER_COL), export_date)
     batch_id = int(export_date.strftime("%Y%m%d"))
-    return deal_log.merge_deal_updates(spark, feed, output_path(spark, tables_dir, "current_deals"), batch_id)
+    batches, table = output_path(spark, tables_dir, "deal_batches"), _fresh(spark, tables_dir, "current_deals")
+    return deal_log.merge_deal_updates(spark, feed, batches, batch_id, table)
 
 
 def deal_feed_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -728,7 +729,7 @@ def deal_feed_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     table, checkpoint = _stream_paths(spark, tables_dir, "current_deals")
     stream = streams.read_deal_stream(spark, f"{tables_dir.rstrip('/')}/{DEALS}.parquet")
     streams.deal_feed_stream(spark, stream, table, checkpoint)
-    return deal_log.read_current(spark, table, schema=stream.schema)
+    return deal_log.write_current(deal_log.read_current(spark, table), _fresh(spark, tables_dir, "streamed_deals"))
 
 
 def open_deal_summary_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -738,8 +739,8 @@ def open_deal_summary_stream_job(spark: SparkSession, tables_dir: str) -> DataFr
     ensure_checkpoint_dir(spark)
     base, checkpoint = _stream_paths(spark, tables_dir, "open_deal_summary")
     stream = streams.read_deal_stream(spark, f"{tables_dir.rstrip('/')}/{DEALS}.parquet")
-    streams.open_deal_summary_stream(spark, stream, f"{base}/deals", f"{base}/summary", checkpoint)
-    return streams.read_summary(spark, f"{base}/summary")
+    streams.open_deal_summary_stream(spark, stream, base, checkpoint)
+    return streams.read_summary(spark, base)
 
 
 def deal_activity_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:

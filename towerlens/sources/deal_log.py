@@ -1,120 +1,46 @@
-"""The current-deals table, kept as a log of reduced batches and merged on read.
+"""The current deals, merged from batches of the deal feed.
 
-Each upsert batch is reduced to the newest version per deal and written as its own
-folder ``batch=<id>``, replacing any earlier attempt of the same batch. Reading takes,
-per deal, the version with the greatest modified_at over all batches. So:
+Each batch is reduced to the newest version per deal and written to a folder of its own,
+``batch=<id>``, in place of any earlier attempt. The current deals are the newest version of each deal
+over all batches. So an older version that arrives after a newer one never wins, whatever the order of
+the batches, and running a batch again changes nothing.
 
-* an older version arriving after a newer one never wins, whatever the batch order;
-* rerunning a batch (after a stop) rewrites the same folder, so the table is unchanged;
-* an upsert writes only the batch's own deals, not the whole table.
-
-Tables like this grow with every batch; :func:`compact` writes the merged state of all
-batches up to an id under ``_compacted/upto=<id>`` (a folder Spark's partition discovery
-skips). Reads start from the newest such base and add only later batches, so read cost
-stops growing with the table's age. Earlier folders are left in place.
+``write_current`` saves them as an ordinary table, which readers use and which may start a new series of
+batches once the old one has become long.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from towerlens.operators.deals import DEAL_COLUMNS, current_deals
 
 BATCH_COL = "batch"
-# Folder of compacted bases; the leading underscore keeps it out of partition discovery.
-COMPACTED = "_compacted"
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(p))
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
-
-
-def append_batch(versions: DataFrame, table_path: str, batch_id: int) -> None:
-    """Reduce a batch of deal versions to the newest per deal and write it as ``batch=<id>``."""
+def append_batch(versions: DataFrame, batches_path: str, batch_id: int) -> None:
+    """Write the newest version of each deal of a batch as ``batch=<id>``."""
     reduced = current_deals(versions).select(*DEAL_COLUMNS)
-    reduced.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/{BATCH_COL}={int(batch_id)}")
-
-
-def _compactions(spark: SparkSession, table_path: str) -> list[int]:
-    """Batch ids of the finished compactions of a table, ascending."""
-    jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(f"{table_path.rstrip('/')}/{COMPACTED}")
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(base):
-        return []
-    ids = []
-    for status in fs.listStatus(base):
-        name = status.getPath().getName()
-        done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        if name.startswith("upto=") and fs.exists(done):
-            ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
-
-
-def read_log(spark: SparkSession, table_path: str, upto_batch: int | None = None, before_batch: int | None = None) -> DataFrame | None:
-    """Logged versions of batches up to or before an id (all when None); None when empty.
-
-    The newest compaction within the range replaces the batches it covers.
-    """
-    if not path_exists(spark, table_path):
-        return None
-    limit = upto_batch if upto_batch is not None else (None if before_batch is None else before_batch - 1)
-    bases = [k for k in _compactions(spark, table_path) if limit is None or k <= limit]
-    try:
-        log = spark.read.parquet(table_path)
-    except AnalysisException:
-        log = None
-    if log is not None:
-        if limit is not None:
-            log = log.where(F.col(BATCH_COL) <= F.lit(int(limit)))
-        if bases:
-            log = log.where(F.col(BATCH_COL) > F.lit(bases[-1]))
-    if bases:
-        base = spark.read.parquet(f"{table_path.rstrip('/')}/{COMPACTED}/upto={bases[-1]}").withColumn(
-            BATCH_COL, F.lit(bases[-1])
-        )
-        log = base if log is None else base.unionByName(log.select(*base.columns))
-    return log
-
+    reduced.write.mode("overwrite").parquet(f"{batches_path.rstrip('/')}/{BATCH_COL}={int(batch_id)}")
 
-def read_current(spark: SparkSession, table_path: str, upto_batch: int | None = None, schema=None) -> DataFrame:
-    """The current-deals table: per deal, the newest version over the logged batches."""
-    log = read_log(spark, table_path, upto_batch=upto_batch)
-    if log is None:
-        if schema is None:
-            raise FileNotFoundError(f"no current-deals table at {table_path}")
-        return spark.createDataFrame([], schema).select(*DEAL_COLUMNS)
-    return current_deals(log.drop(BATCH_COL)).select(*DEAL_COLUMNS)
 
+def read_current(spark: SparkSession, batches_path: str, upto_batch: int | None = None) -> DataFrame:
+    """The newest version of each deal over the batches, or over those up to an id."""
+    batches = spark.read.parquet(batches_path)
+    if upto_batch is not None:
+        batches = batches.where(F.col(BATCH_COL) <= F.lit(int(upto_batch)))
+    return current_deals(batches.drop(BATCH_COL)).select(*DEAL_COLUMNS)
 
-def merge_deal_updates(spark: SparkSession, updates: DataFrame, table_path: str, batch_id: int) -> DataFrame:
-    """Upsert a batch of deal versions into the current-deals table; returns the table as of
-    that batch, so batches may arrive in any order."""
-    append_batch(updates, table_path, batch_id)
-    return read_current(spark, table_path, upto_batch=batch_id)
 
+def write_current(current: DataFrame, table_path: str) -> DataFrame:
+    """Save the current deals as a table in a folder not used before; returns it read back."""
+    current.write.mode("errorifexists").parquet(table_path)
+    return current.sparkSession.read.parquet(table_path)
 
-def compact(spark: SparkSession, table_path: str, batch_id: int) -> bool:
-    """Write the merged state of all batches up to ``batch_id`` as a new read base.
 
-    Returns False when that compaction already exists; a half-written attempt (no
-    ``_SUCCESS`` marker) is ignored by readers.
-    """
-    if int(batch_id) in _compactions(spark, table_path):
-        return False
-    merged = read_current(spark, table_path, upto_batch=batch_id)
-    target = f"{table_path.rstrip('/')}/{COMPACTED}/upto={int(batch_id)}"
-    merged.write.mode("overwrite").parquet(target)
-    return True
+def merge_deal_updates(spark: SparkSession, updates: DataFrame, batches_path: str, batch_id: int, table_path: str) -> DataFrame:
+    """Merge a batch of deal versions into the current deals and save them, as of that batch, as a
+    table of their own. Batches may come in any order, and earlier tables stay as they are."""
+    append_batch(updates, batches_path, batch_id)
+    return write_current(read_current(spark, batches_path, upto_batch=batch_id), table_path)

@@ -151,6 +151,13 @@ def _path_stamp(spark: SparkSession, path: str) -> tuple[int, int] | None:
     return int(status.getModificationTime()), int(fs.getContentSummary(p).getLength())
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a single file, in whatever store it lies."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
+
+
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Read Parquet, reusing the schema inferred earlier for the same unchanged path."""
     stamp = _path_stamp(spark, path)

@@ -9,16 +9,21 @@ is retried, which makes each batch's output exactly-once.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
+import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from towerlens.config import CLOSED_DEAL_STATUSES
-from towerlens.operators.deals import DEAL_COLUMNS, SUMMARY_COLUMNS, current_deals, deal_summary
+from towerlens.config import CARRIER_DEAL_FLAGS, CLOSED_DEAL_STATUSES
+from towerlens.operators.deals import DEAL_COLUMNS
 from towerlens.operators.filters import is_open_deal
 from towerlens.operators.scan import exclusive_running_max
-from towerlens.sources.deal_log import BATCH_COL, append_batch, compact, is_file, read_current, read_log
+from towerlens.sources.deal_log import BATCH_COL, append_batch
+from towerlens.sources.tables import is_file
 
 # A version is late when an earlier-arrived version is this much newer.
 LATE_AFTER = dt.timedelta(days=31)
@@ -43,8 +48,8 @@ def _run(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _start(stream: DataFrame, handler, checkpoint: str, once: bool = True) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+def _start(stream: DataFrame, handler, checkpoint: str, once: bool = True, output_mode: str = "append") -> StreamingQuery:
+    writer = stream.writeStream.foreachBatch(handler).outputMode(output_mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer
     return writer.start()
 
@@ -52,26 +57,9 @@ def _start(stream: DataFrame, handler, checkpoint: str, once: bool = True) -> St
 # Current deals ----------------------------------------------------------------------
 
 
-# The current-deals log is compacted after every this many micro-batches.
-COMPACT_EVERY = 50
-
-
-def deal_feed_stream(
-    spark: SparkSession,
-    stream: DataFrame,
-    table_path: str,
-    checkpoint: str,
-    once: bool = True,
-    compact_every: int = COMPACT_EVERY,
-) -> StreamingQuery:
-    """Keep the current-deals table up to date from the streamed feed, compacting it now and then."""
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, table_path, batch_id)
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            compact(spark, table_path, batch_id)
-
-    query = _start(stream, upsert, checkpoint, once)
+def deal_feed_stream(spark: SparkSession, stream: DataFrame, batches_path: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Merge the streamed feed into the current deals, batch by batch."""
+    query = _start(stream, lambda batch, batch_id: append_batch(batch, batches_path, batch_id), checkpoint, once)
     if once:
         _run(query)
     return query
@@ -79,60 +67,55 @@ def deal_feed_stream(
 
 # Open-deal summary ------------------------------------------------------------------
 
+_COUNTED = "site_no string, reporting_relationship string"
+
 
-def read_summary(spark: SparkSession, summary_path: str) -> DataFrame:
-    """Per site, the summary row of the latest batch that touched it; closed-out sites dropped."""
-    log = spark.read.parquet(summary_path)
-    payload = [c for c in log.columns if c not in ("site_no", BATCH_COL)]
-    latest = log.groupBy("site_no").agg(F.max_by(F.struct(*payload), F.col(BATCH_COL)).alias("_v"))
-    return latest.select("site_no", *[F.col("_v").getField(c).alias(c) for c in payload]).where(
-        F.col("deals_in_progress") > 0
-    ).select("site_no", *SUMMARY_COLUMNS)
+def _changed_counts(key: tuple, versions: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """What new versions of one deal change: where it no longer counts as open, and where it now does."""
+    held = state.get if state.exists else (None, None, None, False)
+    newest = held
+    for batch in versions:
+        for version in batch[["version", "site_no", "reporting_relationship", "is_open"]].itertuples(index=False, name=None):
+            if newest[0] is None or version[0] > newest[0]:
+                newest = (int(version[0]), version[1], version[2], bool(version[3]))
+    state.update(newest)
+    changes = [(*where[1:3], change) for where, change in ((held, -1), (newest, 1)) if where[3]]
+    if held[1:] != newest[1:] and changes:
+        yield pd.DataFrame(changes, columns=["site_no", "reporting_relationship", "change"])
 
 
 def open_deal_summary_stream(
-    spark: SparkSession,
-    stream: DataFrame,
-    deals_path: str,
-    summary_path: str,
-    checkpoint: str,
-    once: bool = True,
-    closed: tuple[str, ...] = CLOSED_DEAL_STATUSES,
+    spark: SparkSession, stream: DataFrame, changes_path: str, checkpoint: str, once: bool = True, closed: tuple[str, ...] = CLOSED_DEAL_STATUSES
 ) -> StreamingQuery:
-    """Maintain per-site open-deal counts and carrier flags as deal versions arrive.
+    """Keep count of each site's open deals as deal versions arrive.
 
-    Each batch updates the current-deals log, then re-summarises only the sites it
-    touched: the sites of the batch's deals before and after the batch. Sites left with
-    no open deal get a row with deals_in_progress 0, which readers drop.
+    The stream's state holds the newest version of every deal, so a batch costs as much as it has rows,
+    however old the stream is. Each batch writes by how much the open deals of its sites and carriers
+    changed; :func:`read_summary` adds the changes up.
     """
+    version = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("modified_at"))
+    versions = stream.select("deal_id", version.alias("version"), F.col("site_number").alias("site_no"), "reporting_relationship", is_open_deal(F.col("deal_status"), closed).alias("is_open"))
+    changes = versions.groupBy("deal_id").applyInPandasWithState(
+        _changed_counts, f"{_COUNTED}, change bigint", f"version bigint, {_COUNTED}, is_open boolean", "update", GroupStateTimeout.NoTimeout
+    )
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        touched = current_deals(batch).select("deal_id", "site_number")
-        before = read_log(spark, deals_path, before_batch=batch_id)
-        sites = touched.select("site_number")
-        if before is not None:
-            old = current_deals(before.drop(BATCH_COL)).join(touched.select("deal_id"), "deal_id", "left_semi")
-            sites = sites.unionByName(old.select("site_number"))
-        affected = sites.where(F.col("site_number").isNotNull()).distinct().select(F.col("site_number").alias("site_no"))
-        append_batch(batch, deals_path, batch_id)
-        after = read_current(spark, deals_path, upto_batch=batch_id)
-        open_rows = after.where(is_open_deal(F.col("deal_status"), closed)).join(
-            affected.select(F.col("site_no").alias("site_number")), "site_number", "left_semi"
-        )
-        summary = deal_summary(open_rows)
-        rows = affected.join(summary, "site_no", "left").select(
-            "site_no",
-            F.coalesce(F.col("deals_in_progress"), F.lit(0).cast("bigint")).alias("deals_in_progress"),
-            *[F.coalesce(F.col(c), F.lit(False)).alias(c) for c in SUMMARY_COLUMNS[1:]],
-        )
-        rows.write.mode("overwrite").parquet(f"{summary_path.rstrip('/')}/{BATCH_COL}={int(batch_id)}")
+    def write(batch: DataFrame, batch_id: int) -> None:
+        summed = batch.groupBy("site_no", "reporting_relationship").agg(F.sum("change").alias("change")).where("change != 0")
+        summed.write.mode("overwrite").parquet(f"{changes_path.rstrip('/')}/{BATCH_COL}={int(batch_id)}")
 
-    query = _start(stream, update, checkpoint, once)
+    query = _start(changes, write, checkpoint, once, "update")
     if once:
         _run(query)
     return query
 
 
+def read_summary(spark: SparkSession, changes_path: str) -> DataFrame:
+    """Per site with open deals: their number and which major carriers have one."""
+    counts = spark.read.parquet(changes_path).where("site_no is not null").groupBy("site_no", "reporting_relationship").agg(F.sum("change").alias("deals"))
+    flags = [F.coalesce(F.bool_or(F.col("reporting_relationship").isin(*values)), F.lit(False)).alias(name) for name, values in CARRIER_DEAL_FLAGS]
+    return counts.where("deals > 0").groupBy("site_no").agg(F.sum("deals").alias("deals_in_progress"), *flags)
+
+
 # Daily activity with late versions set aside ----------------------------------------
 
 
@@ -166,9 +149,12 @@ def deal_activity_stream(
     late_seconds = int(late_after.total_seconds())
 
     def judge(batch: DataFrame, batch_id: int) -> None:
-        prior = read_log(spark, progress_path, before_batch=batch_id)
-        # One value: the newest version time of all earlier batches.
-        prior_max = prior.agg(F.max("max_modified")).first()[0] if prior is not None else None
+        # One value: the newest version time of all earlier batches. The first batch has none.
+        prior_max = None
+        if batch_id:
+            prior = spark.read.parquet(progress_path).where(F.col(BATCH_COL) < F.lit(int(batch_id)))
+            prior_max = prior.agg(F.max("max_modified")).first()[0]
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         earlier = exclusive_running_max(batch, "ingested_at", "modified_at", "_before")
         judged = (
             batch.join(earlier, "ingested_at", "left")
@@ -180,6 +166,7 @@ def deal_activity_stream(
             .select(*DEAL_COLUMNS, "late")
             .checkpoint(eager=True)
         )
+        batch.unpersist()
         suffix = f"{BATCH_COL}={int(batch_id)}"
         judged.where("late").drop("late").write.mode("overwrite").parquet(f"{late_path}/{suffix}")
         judged.where("NOT late").groupBy(
