@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
-from towerlens.llm.tables import read_corpus, stored
+from towerlens.llm.tables import discard, read_corpus, stored
 from towerlens.llm.text_hashes import INVERSE, powers, running_sums, slices, span_hashes
 
 # Bytes of a repeated string, unless another length is given.
@@ -46,8 +46,7 @@ TRIGGER = 64
 # Strings in a part at the second and third level; the first has one part for each trigger.
 STEPS = (16, 1)
 
-# ``within`` is the start of the larger part that a part was divided from.
-PART = "row_key bigint, within bigint, start bigint, n bigint, trigger bigint, core bigint, full bigint"
+PART = "row_key bigint, start bigint, n bigint, trigger bigint, core bigint, full bigint"
 REMOVED = StructType([StructField("n_removed", LongType()), StructField("n_spans", LongType()), StructField("kept", BinaryType()), StructField("text", StringType())])
 
 
@@ -94,7 +93,6 @@ def _first_parts(length: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.
                 parts = [text_parts(text, length) for text in texts[start:end]]
                 found = pd.DataFrame(np.concatenate(parts), columns=["start", "n", "trigger", "core", "full"])
                 found.insert(0, "row_key", np.repeat(keys[start:end], [len(p) for p in parts]))
-                found.insert(1, "within", found["start"])
                 yield found
 
     return first_parts
@@ -155,8 +153,10 @@ def _compared(parts: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows of a core or text that very many documents share.
     """
     cores = parts.groupBy("core").agg(F.count(F.lit(1)).alias("times"), F.min("full").alias("_f1"), F.max("full").alias("_f2")).where("times > 1")
-    repeated = parts.join(stored(cores, "repeated-cores"), "core")
+    cores = stored(cores, "repeated-cores")
+    repeated = parts.join(cores, "core")
     repeated = stored(repeated.select("row_key", "within", "start", "n", "trigger", "full", (F.col("_f1") != F.col("_f2")).alias("differ")), "repeated-parts")
+    discard(cores)
     texts = repeated.groupBy("full").agg(
         F.count(F.lit(1)).alias("times"), F.min(F.struct("row_key", "within", "start", "n", "trigger")).alias("one"), F.max("differ").alias("differ")
     )
@@ -169,14 +169,16 @@ def repeated_strings(keyed: DataFrame, length: int = LENGTH) -> DataFrame:
     """Where strings that repeat start in the texts (row_key, text), which may be binary: n starts
     from ``start``."""
     parts = stored(keyed.mapInPandas(_first_parts(length), PART), "text-parts")
-    found, unsettled = _compared(parts)
+    found, unsettled = _compared(parts.withColumn("within", F.col("start")))
+    discard(parts)
     wanted = unsettled.groupBy("row_key").agg(F.collect_list(F.struct("start", "n", "trigger")).alias("parts"))
     wanted = wanted.select("row_key", F.col("parts.start").alias("starts"), F.col("parts.n").alias("ns"), F.col("parts.trigger").alias("triggers"))
     # Rows that agree in id and text have one key; one of them is enough here.
     cut = keyed.join(wanted, "row_key").mapInPandas(_cut(length), "row_key bigint, start bigint, n bigint, trigger bigint, data binary")
     pieces = stored(cut, "edge-parts")
     for step in STEPS:
-        whole, unsettled = _compared(pieces.mapInPandas(divided(step, length), PART))
+        # ``within`` is the start of the piece that a part was divided from.
+        whole, unsettled = _compared(pieces.mapInPandas(divided(step, length), f"{PART}, within bigint"))
         found = found.union(whole)
         if step > 1:
             left = unsettled.select("row_key", F.col("within").alias("start"), F.col("start").alias("_start"), F.col("n").alias("_n"), F.col("trigger").alias("_trigger"))
