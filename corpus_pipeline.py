@@ -4,6 +4,9 @@ Each stage takes the documents that the one before kept, and its decisions hold
 documents of poor quality go, one document of each group of near duplicates stays, passages that
 repeat are cut out, sources are mixed to their target weights (a document may then appear twice),
 and what is left is encoded.
+
+Defined results: null and empty texts have no words and go in the first stage; of repeated rows one
+stays; an empty table gives an empty result; further columns pass through to the last stage but one.
 """
 
 from __future__ import annotations

@@ -26,12 +26,6 @@ COMPARED_SITE_COLUMNS: tuple[str, ...] = (
 COMPARED_LEASE_COLUMNS: tuple[str, ...] = ("is_active", "commencement_date", "termination_date")
 
 
-def key_difference(left: DataFrame, right: DataFrame, key: str = "site_no") -> DataFrame:
-    """Rows of ``left`` whose key is absent from ``right``; repeats kept, null matches null."""
-    right_keys = right.select(F.col(key).alias("_rk")).distinct()
-    return left.join(right_keys, left[key].eqNullSafe(right_keys["_rk"]), "left_anti")
-
-
 def vacancy_changes(vacancies: DataFrame, previous_date: dt.date, current_date: dt.date, date_col: str = "export_date") -> DataFrame:
     """(site_no, change): 'New naked site' for rows of the current date whose site was not vacant
     before, 'No longer naked' for rows of the previous date whose site is no longer vacant.
