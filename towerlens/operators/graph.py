@@ -2,7 +2,7 @@
 
 Pointer jumping: every round each unresolved site replaces its pointer by its pointer's
 pointer and adds up the hops, so a chain of length L resolves in about log2(L) rounds,
-each one equi-join on the pointer. A round in which no site resolves means the rest
+each one equi-join of the unresolved sites on the pointer. A round in which no site resolves means the rest
 never reaches a root (a cycle without one), and those sites get null. Each round's
 state is checkpointed to the shared checkpoint folder, which keeps the plan short and
 lets a lost executor recompute one round only.
@@ -47,23 +47,18 @@ def cluster_roots(sites: DataFrame) -> DataFrame:
         )
         .checkpoint()
     )
-    pending = state.where(F.col("state") == _PENDING).count()
+    is_pending = F.col("state") == _PENDING
+    pending = state.where(is_pending).count()
     while pending:
-        look = state.select(
-            F.col("site_no").alias("_t"),
-            F.col("target").alias("_t_target"),
-            F.col("hops").alias("_t_hops"),
-            F.col("state").alias("_t_state"),
+        # A pending site points to a known one, so the inner join keeps them all.
+        look = state.select(F.col("site_no").alias("_site"), F.col("target").alias("_target"), F.col("hops").alias("_hops"), F.col("state").alias("_state"))
+        stepped = (
+            state.where(is_pending)
+            .join(look, F.col("target") == F.col("_site"))
+            .select("site_no", F.col("_target").alias("target"), (F.col("hops") + F.col("_hops")).alias("hops"), F.col("_state").alias("state"))
         )
-        stepped = state.join(look, state["target"] == look["_t"], "left")
-        is_pending = F.col("state") == _PENDING
-        state = stepped.select(
-            "site_no",
-            F.when(is_pending, F.col("_t_target")).otherwise(F.col("target")).alias("target"),
-            F.when(is_pending, F.col("hops") + F.col("_t_hops")).otherwise(F.col("hops")).alias("hops"),
-            F.when(is_pending, F.col("_t_state")).otherwise(F.col("state")).alias("state"),
-        ).checkpoint()
-        still = state.where(F.col("state") == _PENDING).count()
+        state = state.where(~is_pending).union(stepped).checkpoint()
+        still = state.where(is_pending).count()
         if still == pending:
             break
         pending = still

@@ -1,4 +1,4 @@
-"""Running maxima in a global order, computed in parallel.
+"""Running maxima, ranks and predecessors in a global order, computed in parallel.
 
 The rows are range-partitioned on the order column, each range computes its own
 running maximum, and a small table of per-range maxima (one row per range) carries the
@@ -67,3 +67,38 @@ def previous_in_group(df: DataFrame, group_col: str, order_col: str, value_col:
         F.when(from_carry, F.col("_carry_value")).otherwise(F.col("_prev")).alias(out_col),
         (~F.col("_first_in_range") | from_carry).alias("has_previous"),
     )
+
+
+def rank_in_group(df: DataFrame, group_col: str, value_col: str, out_col: str, ranges: int | None = None) -> DataFrame:
+    """Add ``out_col``: 1 plus the rows of the same group with a greater ``value_col``; null values
+    rank last, and a null group is a group of its own.
+
+    Rows are counted per distinct value first. These counts are range-partitioned and added up
+    inside each range; what earlier ranges hold of a group is carried in from one row for each
+    range and group. No group is ever sorted in one task.
+    """
+    ranges = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    value = F.col("_value")
+    ranged = (
+        df.groupBy(F.col(group_col).alias("_group"), F.col(value_col).alias("_value"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .repartitionByRange(ranges, F.col("_group"), value.desc_nulls_last())
+        .withColumn("_range", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    greater = Window.partitionBy("_range", "_group").orderBy(value.desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("_carry_group").orderBy("_carry_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        ranged.groupBy(F.col("_range").alias("_carry_range"), F.col("_group").alias("_carry_group"))
+        .agg(F.sum("_n").alias("_sum"))
+        .withColumn("_carry", F.sum("_sum").over(earlier))
+    )
+    same_range = (F.col("_range") == F.col("_carry_range")) & F.col("_group").eqNullSafe(F.col("_carry_group"))
+    before = F.coalesce(F.sum("_n").over(greater), F.lit(0))
+    ranks = (
+        ranged.withColumn("_before", before)
+        .join(carried, same_range)
+        .select("_group", "_value", (F.col("_before") + F.coalesce("_carry", F.lit(0)) + 1).alias(out_col))
+    )
+    same_value = F.col(group_col).eqNullSafe(F.col("_group")) & F.col(value_col).eqNullSafe(value)
+    return df.join(ranks, same_value).select(*df.columns, out_col)

@@ -6,12 +6,14 @@ change results silently. These audits count them so a data team can see them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from towerlens.config import ACTIVE_FLAG, BUILT_STATUS, INACTIVE_FLAG, WEB_LISTED
 from towerlens.functions.text import normalized_flag, tidy_key
-from towerlens.sources.tables import ORDER_COL
+from towerlens.sources.tables import LEASES, ORDER_COL, SITES
 
 # Feeds whose site key should name a known site: table -> key column.
 FEED_KEYS: tuple[tuple[str, str], ...] = (
@@ -39,94 +41,62 @@ def duplicate_site_audit(sites: DataFrame) -> DataFrame:
 def orphan_reference_audit(sites: DataFrame, feeds: dict[str, DataFrame]) -> DataFrame:
     """(table_name, key_value) of feed keys matching no site, with the row count and whether
     the tidied key (trimmed, upper-cased) would match."""
-    site_keys = sites.select(F.col("site_no").alias("key_value")).distinct()
-    tidy_keys = site_keys.select(F.col("key_value").alias("_tidy"), F.lit(True).alias("tidy_match"))
-    parts = []
-    for table, key in FEED_KEYS:
-        if table not in feeds:
-            continue
-        counts = (
-            feeds[table]
-            .where(F.col(key).isNotNull())
-            .groupBy(F.col(key).alias("key_value"))
-            .agg(F.count(F.lit(1)).alias("rows"))
-        )
-        orphans = counts.join(site_keys, "key_value", "left_anti")
-        parts.append(
-            orphans.withColumn("_tidy", tidy_key(F.col("key_value")))
-            .join(tidy_keys, "_tidy", "left")
-            .select(
-                F.lit(table).alias("table_name"),
-                "key_value",
-                "rows",
-                F.coalesce(F.col("tidy_match"), F.lit(False)).alias("tidy_match"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def _check_counts(table: str, df: DataFrame, checks: list[tuple[str, object]]) -> DataFrame:
-    """One row per check, even when its count is 0: a global aggregate, then unpivot."""
-    agg = df.agg(*[F.count(F.when(cond, F.lit(1))).alias(name) for name, cond in checks])
-    entries = F.array(*[F.struct(F.lit(name).alias("check_name"), F.col(name).alias("bad_rows")) for name, _ in checks])
-    return agg.select(F.lit(table).alias("table_name"), F.explode(entries).alias("e")).select(
-        "table_name", "e.check_name", F.col("e.bad_rows").cast("bigint").alias("bad_rows")
+    keys = [feeds[table].select(F.lit(table).alias("table_name"), F.col(key).alias("key_value")) for table, key in FEED_KEYS if table in feeds]
+    # Keys of all feeds are counted together before they meet the sites, so a key with a large
+    # share of a feed reaches the joins as one row.
+    counts = reduce(DataFrame.union, keys).where(F.col("key_value").isNotNull()).groupBy("table_name", "key_value").agg(F.count(F.lit(1)).alias("rows"))
+    known = sites.select(F.col("site_no").alias("_known")).distinct()
+    orphans = counts.join(known, F.col("key_value") == F.col("_known"), "left_anti")
+    return orphans.join(known, tidy_key(F.col("key_value")) == F.col("_known"), "left").select(
+        "table_name", "key_value", "rows", F.col("_known").isNotNull().alias("tidy_match")
     )
 
 
-def _weighted_check_counts(table: str, df: DataFrame, checks: list[tuple[str, object]]) -> DataFrame:
-    """Like :func:`_check_counts` over pre-counted rows: each row stands for ``_rows`` input rows."""
-    agg = df.agg(*[F.coalesce(F.sum(F.when(cond, F.col("_rows"))), F.lit(0)).alias(name) for name, cond in checks])
-    entries = F.array(*[F.struct(F.lit(name).alias("check_name"), F.col(name).alias("bad_rows")) for name, _ in checks])
-    return agg.select(F.lit(table).alias("table_name"), F.explode(entries).alias("e")).select(
-        "table_name", "e.check_name", F.col("e.bad_rows").cast("bigint").alias("bad_rows")
-    )
+def _near(text: Column, exact: str) -> Column:
+    """Text that is not exactly ``exact`` but would be after trimming and lower-casing."""
+    return ~text.eqNullSafe(F.lit(exact)) & (normalized_flag(text) == F.lit(exact.lower()))
 
 
 def validate_exports(sites: DataFrame, leases: DataFrame, feeds: dict[str, DataFrame]) -> DataFrame:
-    """Rows each export holds that the exact-match rules would silently mishandle."""
-    keys = ["export_date", "site_no"]
-    site_counts = sites.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    status, web = F.col("status_of_progress"), F.col("display_on_web")
+    """Rows each export holds that the exact-match rules would silently mishandle: one row for
+    each check, even when its count is 0.
+
+    Every table is read once. Its rows are counted per key, together with those of all other
+    tables, so that one aggregate finds both repeated sites and keys without a site. Leases look
+    for a site of their own export, the other feeds for one of any export.
+    """
     lat, lon = F.col("latitude"), F.col("longitude")
-    parts = [
-        _weighted_check_counts("tower_sites", site_counts, [("duplicate_site_rows", F.col("_rows") > 1)]),
-        _check_counts(
-            "tower_sites",
-            sites,
-            [
-                ("near_built_status", ~status.eqNullSafe(F.lit(BUILT_STATUS)) & (normalized_flag(status) == F.lit(BUILT_STATUS.lower()))),
-                ("near_yes_web_flag", ~web.eqNullSafe(F.lit(WEB_LISTED)) & (normalized_flag(web) == F.lit(WEB_LISTED.lower()))),
-                ("missing_coordinates", lat.isNull() | lon.isNull() | ((lat == 0) & (lon == 0))),
-            ],
+    no_coordinates = lat.isNull() | lon.isNull() | ((lat == 0) & (lon == 0))
+    site_flags = {
+        "near_built_status": _near(F.col("status_of_progress"), BUILT_STATUS),
+        "near_yes_web_flag": _near(F.col("display_on_web"), WEB_LISTED),
+        "missing_coordinates": no_coordinates,
+    }
+    nonstandard = ~F.coalesce(F.col("is_active").isin(ACTIVE_FLAG, INACTIVE_FLAG), F.lit(False))
+    # A row: table, whether its key is looked up in one export, that export, the key, and flags of the row.
+    # A site stands for its own export and once more for any.
+    no_date = F.lit(None).cast("date")
+    no_flags = [F.lit(False).alias(name) for name in site_flags]
+    of_site = sites.select(F.explode(F.array(F.lit(True), F.lit(False))).alias("dated"), "export_date", F.col("site_no").alias("key"), *[c.alias(n) for n, c in site_flags.items()])
+    rows = [
+        of_site.select(
+            F.lit(SITES).alias("table"), "dated", F.when(F.col("dated"), F.col("export_date")).alias("export_date"), "key", *site_flags, F.lit(False).alias("nonstandard_active_flag")
         ),
+        leases.select(F.lit(LEASES), F.lit(True), "export_date", "site_no", *no_flags, nonstandard),
     ]
-    # Feeds are counted per key first (a map-side combine), so a key carrying a large share
-    # of a feed reaches the join as one row per task, not as all of its rows.
-    export_keys = sites.select(*keys).distinct().withColumn("_known", F.lit(True))
-    lease_counts = leases.groupBy(*keys, "is_active").agg(F.count(F.lit(1)).alias("_rows"))
-    l = lease_counts.join(export_keys, keys, "left")
-    parts.append(
-        _weighted_check_counts(
-            "tenant_leases",
-            l,
-            [
-                ("nonstandard_active_flag", ~F.coalesce(F.col("is_active").isin(ACTIVE_FLAG, INACTIVE_FLAG), F.lit(False))),
-                ("unknown_site", F.col("_known").isNull()),
-            ],
-        )
+    others = [(table, key) for table, key in FEED_KEYS if table != LEASES and table in feeds]
+    rows += [feeds[table].select(F.lit(table), F.lit(False), no_date, key, *no_flags, F.lit(False)) for table, key in others]
+    flags = [*site_flags, "nonstandard_active_flag"]
+    tables = [SITES, LEASES, *[table for table, _ in others]]
+    per_key = reduce(DataFrame.union, rows).groupBy("dated", "export_date", "key").agg(
+        *[F.count_if(F.col("table") == table).alias(table) for table in tables], *[F.count_if(flag).alias(flag) for flag in flags]
     )
-    known = sites.select(F.col("site_no").alias("_key")).distinct().withColumn("_known", F.lit(True))
-    for table, key in FEED_KEYS[1:]:
-        if table not in feeds:
-            continue
-        counts = feeds[table].groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_rows"))
-        f = counts.join(known, "_key", "left")
-        parts.append(_weighted_check_counts(table, f, [("unknown_site", F.col("_key").isNull() | F.col("_known").isNull())]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    dated, listed = F.col("dated"), F.col(SITES)
+    without_site = F.col("key").isNull() | (dated & F.col("export_date").isNull()) | (listed == 0)
+    checks = [(SITES, "duplicate_site_rows", F.when(dated & (listed > 1), listed))]
+    checks += [(SITES, flag, F.when(dated, F.col(flag))) for flag in site_flags]
+    checks += [(LEASES, "nonstandard_active_flag", F.col("nonstandard_active_flag"))]
+    checks += [(table, "unknown_site", F.when(without_site, F.col(table))) for table in tables[1:]]
+    totals = per_key.agg(*[F.coalesce(F.sum(count), F.lit(0)).alias(f"c{i}") for i, (_, _, count) in enumerate(checks)])
+    entries = [F.struct(F.lit(table).alias("table_name"), F.lit(check).alias("check_name"), F.col(f"c{i}").alias("bad_rows")) for i, (table, check, _) in enumerate(checks)]
+    return totals.select(F.inline(F.array(*entries)))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from towerlens.config import (
@@ -33,6 +33,7 @@ from towerlens.operators.decom import latest_decom
 from towerlens.operators.dedup import first_per_key
 from towerlens.operators.filters import is_open_deal, require_start_date
 from towerlens.operators.proximity import nearest_per_owner, pivot_nearby, radius_join, search_requests
+from towerlens.operators.scan import rank_in_group
 from towerlens.plans.vacancy import vacancy_list
 from towerlens.sources.snapshots import latest_snapshot
 from towerlens.sources.tables import ORDER_COL, for_export
@@ -235,15 +236,11 @@ def decommission_prospects(report: DataFrame, projects: DataFrame, least_years:
     of any status, ranked by monthly operating cost within their state (unknown cost last)."""
     known = projects.select(F.col("site_number").alias("site_no")).distinct()
     idle = report.where((F.col("vacancy_years") >= least_years) & (F.col("deals_in_progress") == 0) & (F.col("carriers_with_need") == 0))
-    by_cost = Window.partitionBy("state_province").orderBy(F.col("monthly_site_operating_expenses").desc_nulls_last())
-    return idle.join(known, "site_no", "left_anti").select(
-        "state_province",
-        F.rank().over(by_cost).cast("bigint").alias("cost_rank"),
-        "site_no",
-        "monthly_site_operating_expenses",
-        "vacancy_date",
-        "vacancy_years",
+    prospects = idle.join(known, "site_no", "left_anti").select(
+        "state_province", "site_no", "monthly_site_operating_expenses", "vacancy_date", "vacancy_years"
     )
+    ranked = rank_in_group(prospects, "state_province", "monthly_site_operating_expenses", "cost_rank")
+    return ranked.select("state_province", "cost_rank", "site_no", "monthly_site_operating_expenses", "vacancy_date", "vacancy_years")
 
 
 def removed_sites_still_costing(latest: DataFrame, latest_download: DataFrame, leases: DataFrame, as_of: dt.date = DEFAULT_EXPORT_DATE) -> DataFrame:

@@ -47,11 +47,17 @@ def conform(df: DataFrame, tokens: tuple[str, ...] = NULL_TOKENS, mode: str = "e
     return with_positions(cleaned).drop(ORDER_COL)
 
 
+def by_export_date(df: DataFrame) -> DataFrame:
+    """Rows brought together by export date before a partitioned write, so that not every task writes
+    a file for each date. Adaptive execution splits a date that is too large for one task."""
+    return df.hint("rebalance", F.col("export_date"))
+
+
 def ingest_sites(spark: SparkSession, tables_dir: str, out_path: str, tokens: tuple[str, ...] = NULL_TOKENS, mode: str = "errorifexists") -> DataFrame:
     """Conformed site table, partitioned by export_date; returns the table read back."""
     raw = read_table(spark, tables_dir, SITES, validate=False)
     require_columns(raw, SITES, _required(SITES, (*SITE_REQUIRED, "export_date")))
-    conform(raw, tokens).write.mode(mode).partitionBy("export_date").parquet(out_path)
+    by_export_date(conform(raw, tokens)).write.mode(mode).partitionBy("export_date").parquet(out_path)
     back = spark.read.parquet(out_path)
     return back.select(*[c for c in raw.columns if c != ORDER_COL], "src_ord")
 
@@ -60,7 +66,7 @@ def ingest_leases(spark: SparkSession, tables_dir: str, out_path: str, tokens: t
     """Conformed lease table, partitioned by export_date; exact repeats kept."""
     raw = read_table(spark, tables_dir, LEASES, validate=False)
     require_columns(raw, LEASES, _required(LEASES, (*LEASE_REQUIRED, "export_date")))
-    conform(raw, tokens).write.mode(mode).partitionBy("export_date").parquet(out_path)
+    by_export_date(conform(raw, tokens)).write.mode(mode).partitionBy("export_date").parquet(out_path)
     back = spark.read.parquet(out_path)
     return back.select(*[c for c in raw.columns if c != ORDER_COL], "src_ord")
 
