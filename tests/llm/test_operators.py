@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -160,6 +161,14 @@ def test_conversations_read_back_as_they_were(spark):
         ("MPL-2.0", [], {"mpl-2.0"}),
         ("EPL-2.0", [], {"epl-2.0"}),
         ("under the CDDL license", [], {"cddl"}),
+        ("the BSD License", [], {"bsd"}),
+        ("the Expat licence", [], {"mit"}),
+        ("Two Apache 2 helicopters", [], set()),
+        ("released under Apache 2", [], {"apache-2.0"}),
+        ("Copyright. All rights reserved.", [], set()),
+        ("The origin of this software must not be misrepresented;", [], {"zlib"}),
+        ("Permission to use, copy, modify and distribute this software and its documentation for any purpose and without fee is hereby granted", [], {"hpnd"}),
+        ("Neither the name of the Example Institute nor the names of its contributors may be used to endorse or promote products", [], {"bsd-3-clause"}),
         (None, [], set()),
     ],
 )
@@ -169,6 +178,24 @@ def test_license_rules(spark, text, base, found):
     assert {f["label"] for f in (row["found"] if row else [])} == found
 
 
+def test_license_scan_matches_brute_force(spark):
+    # Texts made up of pieces of notices, so that detections overlap and nest.
+    rng = random.Random(11)
+    pieces = "gnu|lesser|general public license|version 3|v2|apache|2.0|released under the|mit|license|licensed under|bsd|3 clause|permission|MPL|tree".split("|")
+    texts = [" ".join(rng.choices(pieces, k=rng.randrange(1, 25))) for _ in range(60)]
+    rules = [(label, rank, re.compile(f"(?= ({pattern}) )")) for label, rank, _, pattern in licenses.signature_rules()]
+    for row in licenses.scan_licenses(spark.createDataFrame([(t,) for t in texts], "text string")).collect():
+        words = " " + " ".join(re.findall("[a-z0-9]+", row["text"].lower())) + " "
+        every = set()
+        for label, rank, pattern in rules:
+            for match in pattern.finditer(words):
+                first = words[: match.start()].count(" ")
+                every.add((first, -(first + match[1].count(" ")), rank, label))
+        kept = {d for d in every if not any(e < d and e[1] <= d[1] and e[2] <= d[2] for e in every)}
+        found = row["licenses"]["found"] if row["licenses"] else []
+        assert {(f["first"], -f["last"], f["rank"], f["label"]) for f in found} == kept
+
+
 def test_license_scan_keeps_all_rows(odd_documents):
     assert licenses.scan_licenses(odd_documents).count() == odd_documents.count()
 
