@@ -127,6 +127,18 @@ def test_deals_leave_the_summary_when_they_close_or_move(spark, work):
         assert found == ([("A", 1, True, False), ("B", 1, True, False)], [("B", 1, False, True)])[k]
 
 
+def test_open_deal_summary_costs_no_python_call_or_state_per_deal(spark, work):
+    from tests.tables import DEAL_SCHEMA, deal
+
+    # Made-up deals, one on each of 50 sites.
+    spark.createDataFrame([deal(i, f"S{i}") for i in range(50)], DEAL_SCHEMA).write.parquet(f"{work}/feed")
+    query = streams.open_deal_summary_stream(spark, streams.read_deal_stream(spark, f"{work}/feed"), f"{work}/summary", f"{work}/ckpt")
+    assert query.recentProgress and not any(batch["stateOperators"] for batch in query.recentProgress)
+    plan = query._jsq.explainInternal(False)
+    assert "parquet" in plan.lower() and "Pandas" not in plan and "Python" not in plan
+    assert streams.read_summary(spark, f"{work}/summary").count() == 50
+
+
 def test_deal_activity_stream_in_batches(spark, odd_dir, work):
     split_feed(f"{odd_dir}/leasing_deals.parquet", 3, f"{work}/feed")
     stream = streams.read_deal_stream(spark, f"{work}/feed", max_files_per_trigger=1)

@@ -702,7 +702,7 @@ def ingest_hrr_towers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Deal feed: batch upsert and streams -------------------------------------------------
 
-_STREAM_LAYOUT = "v3"  # bump when a stream's output layout changes, so old state is not resumed
+_STREAM_LAYOUT = "v4"  # bump when a stream's output layout changes, so old state is not resumed
 
 
 def _stream_paths(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:

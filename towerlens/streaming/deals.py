@@ -9,17 +9,14 @@ is retried, which makes each batch's output exactly-once.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from towerlens.config import CARRIER_DEAL_FLAGS, CLOSED_DEAL_STATUSES
-from towerlens.operators.deals import DEAL_COLUMNS
+from towerlens.config import CLOSED_DEAL_STATUSES
+from towerlens.operators.deals import DEAL_COLUMNS, current_deals, deal_summary
 from towerlens.operators.filters import is_open_deal
 from towerlens.operators.scan import exclusive_running_max
 from towerlens.sources.deal_log import BATCH_COL, append_batch
@@ -48,8 +45,8 @@ def _run(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _start(stream: DataFrame, handler, checkpoint: str, once: bool = True, output_mode: str = "append") -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(handler).outputMode(output_mode).option("checkpointLocation", checkpoint)
+def _start(stream: DataFrame, handler, checkpoint: str, once: bool = True) -> StreamingQuery:
+    writer = stream.writeStream.foreachBatch(handler).outputMode("append").option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer
     return writer.start()
 
@@ -67,53 +64,31 @@ def deal_feed_stream(spark: SparkSession, stream: DataFrame, batches_path: str,
 
 # Open-deal summary ------------------------------------------------------------------
 
-_COUNTED = "site_no string, reporting_relationship string"
-
-
-def _changed_counts(key: tuple, versions: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What new versions of one deal change: where it no longer counts as open, and where it now does."""
-    held = state.get if state.exists else (None, None, None, False)
-    newest = held
-    for batch in versions:
-        for version in batch[["version", "site_no", "reporting_relationship", "is_open"]].itertuples(index=False, name=None):
-            if newest[0] is None or version[0] > newest[0]:
-                newest = (int(version[0]), version[1], version[2], bool(version[3]))
-    state.update(newest)
-    changes = [(*where[1:3], change) for where, change in ((held, -1), (newest, 1)) if where[3]]
-    if held[1:] != newest[1:] and changes:
-        yield pd.DataFrame(changes, columns=["site_no", "reporting_relationship", "change"])
-
 
 def open_deal_summary_stream(
-    spark: SparkSession, stream: DataFrame, changes_path: str, checkpoint: str, once: bool = True, closed: tuple[str, ...] = CLOSED_DEAL_STATUSES
+    spark: SparkSession, stream: DataFrame, versions_path: str, checkpoint: str, once: bool = True, closed: tuple[str, ...] = CLOSED_DEAL_STATUSES
 ) -> StreamingQuery:
-    """Keep count of each site's open deals as deal versions arrive.
+    """Keep track of each site's open deals as deal versions arrive.
 
-    The stream's state holds the newest version of every deal, so a batch costs as much as it has rows,
-    however old the stream is. Each batch writes by how much the open deals of its sites and carriers
-    changed; :func:`read_summary` adds the changes up.
+    Each batch writes the newest version of its deals, with only what the summary needs: the site, the
+    carrier and whether the deal is open. So a batch costs as much as it has rows, however old the stream
+    is. :func:`read_summary` counts the deals whose newest version over all batches is open.
     """
-    version = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("modified_at"))
-    versions = stream.select("deal_id", version.alias("version"), F.col("site_number").alias("site_no"), "reporting_relationship", is_open_deal(F.col("deal_status"), closed).alias("is_open"))
-    changes = versions.groupBy("deal_id").applyInPandasWithState(
-        _changed_counts, f"{_COUNTED}, change bigint", f"version bigint, {_COUNTED}, is_open boolean", "update", GroupStateTimeout.NoTimeout
-    )
+    versions = stream.select("deal_id", "site_number", "reporting_relationship", "modified_at", is_open_deal(F.col("deal_status"), closed).alias("is_open"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        summed = batch.groupBy("site_no", "reporting_relationship").agg(F.sum("change").alias("change")).where("change != 0")
-        summed.write.mode("overwrite").parquet(f"{changes_path.rstrip('/')}/{BATCH_COL}={int(batch_id)}")
+        current_deals(batch).write.mode("overwrite").parquet(f"{versions_path.rstrip('/')}/{BATCH_COL}={int(batch_id)}")
 
-    query = _start(changes, write, checkpoint, once, "update")
+    query = _start(versions, write, checkpoint, once)
     if once:
         _run(query)
     return query
 
 
-def read_summary(spark: SparkSession, changes_path: str) -> DataFrame:
+def read_summary(spark: SparkSession, versions_path: str) -> DataFrame:
     """Per site with open deals: their number and which major carriers have one."""
-    counts = spark.read.parquet(changes_path).where("site_no is not null").groupBy("site_no", "reporting_relationship").agg(F.sum("change").alias("deals"))
-    flags = [F.coalesce(F.bool_or(F.col("reporting_relationship").isin(*values)), F.lit(False)).alias(name) for name, values in CARRIER_DEAL_FLAGS]
-    return counts.where("deals > 0").groupBy("site_no").agg(F.sum("deals").alias("deals_in_progress"), *flags)
+    newest = current_deals(spark.read.parquet(versions_path).drop(BATCH_COL))
+    return deal_summary(newest.where("is_open"))
 
 
 # Daily activity with late versions set aside ----------------------------------------
