@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_root
 from towerlens import jobs
+from towerlens.plans.stats import approx_distinct_deal_sites
 
 
 def test_vacancy_day_quantiles_are_values_within_one_percent_of_rank(spark):
@@ -41,3 +42,14 @@ def test_distinct_deal_sites_within_five_percent(spark):
         assert r.deals == deals and r.sites <= r.deals
         close += abs(r.sites - sites) <= 0.05 * sites
     assert close >= 0.95 * len(rows)
+
+
+def test_no_deal_carries_a_sketch_of_its_own(spark):
+    from tests.tables import DEAL_SCHEMA, deal
+
+    # Made-up deals: three on two sites for one carrier, one without carrier and site.
+    rows = [deal(1, "A"), deal(2, "A"), deal(3, "B"), deal(3, "B"), deal(4, None, reporting_relationship=None)]
+    counted = approx_distinct_deal_sites(spark.createDataFrame(rows, DEAL_SCHEMA))
+    sketches = [line for line in counted._jdf.queryExecution().executedPlan().toString().splitlines() if "approx_count_distinct" in line]
+    assert sketches and not any("deal_id" in line for line in sketches)
+    assert {(r.reporting_relationship, r.deals, r.sites) for r in counted.collect()} == {("AT&T", 3, 2), (None, 1, 0)}

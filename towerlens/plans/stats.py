@@ -25,11 +25,12 @@ def approx_distinct_deal_sites(deals: DataFrame, rsd: float = 0.01) -> DataFrame
     """Per (creation month, carrier): exact distinct deals and approximate distinct sites.
 
     Sites come from a HyperLogLog++ sketch with relative standard deviation ``rsd`` and
-    never exceed the deal count.
+    never exceed the deal count. Deals are counted apart from the sketches: an exact distinct
+    count groups by deal first, and in the same aggregate each deal would carry a sketch.
     """
     month = F.trunc(F.to_date("created_at"), "month").alias("month")
-    grouped = deals.groupBy(month, "reporting_relationship").agg(
-        F.count_distinct("deal_id").alias("deals"),
-        F.approx_count_distinct("site_number", rsd).alias("_sites"),
-    )
-    return grouped.select("month", "reporting_relationship", "deals", F.least(F.col("_sites"), F.col("deals")).alias("sites"))
+    grouped = deals.groupBy(month, "reporting_relationship")
+    counted = grouped.agg(F.count_distinct("deal_id").alias("deals")).alias("counted")
+    sketched = grouped.agg(F.approx_count_distinct("site_number", rsd).alias("_sites")).alias("sketched")
+    same_group = F.expr("counted.month <=> sketched.month AND counted.reporting_relationship <=> sketched.reporting_relationship")
+    return counted.join(sketched, same_group).select("counted.month", "counted.reporting_relationship", "deals", F.least("_sites", "deals").alias("sites"))
